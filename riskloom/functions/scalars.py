@@ -60,12 +60,6 @@ def monomials(inputs: Sequence[Column], degree: int, prefix: str = "poly_") -> d
     return products
 
 
-def keep_leading_bits(value: Column, bits: int) -> Column:
-    """A finite double rounded to ``bits`` significant bits by Veltkamp's splitting; the order of values is kept."""
-    magnified = value * float(2 ** (53 - bits) + 1)
-    return F.when(F.abs(value) < 1e290, magnified - (magnified - value)).otherwise(value)
-
-
 def as_percent(fraction: Column) -> Column:
     """A fraction as text such as ``67.40%``, with exact halves rounded to even."""
     return F.concat((F.bround(fraction, 4) * 100).cast("decimal(12,2)").cast("string"), F.lit("%"))

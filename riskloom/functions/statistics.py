@@ -47,3 +47,18 @@ def pearson(a: str, b: str) -> str:
     y = f"IF({a} IS NOT NULL, double({b}), NULL)"
     quotient = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
     return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1D, least(1D, {quotient})), NULL)"
+
+
+def equal_values(count: str, value: str) -> str:
+    """The moments of ``count`` copies of one value, as ``pooled_moments`` takes them."""
+    return f"named_struct('n', double({count}), 'mean', double({value}), 'squares', 0D)"
+
+
+def pooled_moments(parts: str) -> str:
+    """Merge an array of ``(n, mean, squares)``, the last being the sum of squared deviations, by Chan's formula."""
+    share, distance = "try_divide(b.n, a.n + b.n)", "(b.mean - a.mean)"
+    merged = (
+        f"named_struct('n', a.n + b.n, 'mean', a.mean + {distance} * {share},"
+        f" 'squares', a.squares + b.squares + a.n * {share} * {distance} * {distance})"
+    )
+    return f"aggregate({parts}, {equal_values('0', '0')}, (a, b) -> IF(b.n > 0, {merged}, a))"

@@ -1 +1 @@
-"""Binary classifiers, with their validation and tuning."""
+"""Training, validating and tuning binary classifiers on MLlib. Every model adds a default probability as ``score``."""

@@ -9,7 +9,7 @@ from riskloom.functions import sql
 from riskloom.functions.sql import literal, quoted
 from riskloom.functions.statistics import steady_mean
 from riskloom.operators.columns import melt, with_expressions
-from riskloom.operators.distributions import Distributions
+from riskloom.operators.distributions import quantiles
 from riskloom.operators.encoding import count_levels
 from riskloom.operators.fitted import FittedStep
 
@@ -20,8 +20,7 @@ class Fill(FittedStep):
     @classmethod
     def with_medians(cls, rows: DataFrame, columns: Sequence[str]):
         """Fill numeric columns with their exact medians, and make them double."""
-        medians = Distributions.exact(rows, columns).quantiles(0.5)
-        return cls({name: medians[name][0] if name in medians else None for name in columns})
+        return cls({name: median for name, (median,) in quantiles(rows, columns, 0.5).items()})
 
     @classmethod
     def with_modes(cls, rows: DataFrame, columns: Sequence[str]):
@@ -46,10 +45,9 @@ class Clip(FittedStep):
     """Nulls NaN and infinities, and moves other outliers to a bound. State: ``{column: [low, high]}``."""
 
     @classmethod
-    def to_quantiles(cls, distributions: Distributions, low: float, high: float):
+    def to_quantiles(cls, rows: DataFrame, columns: Sequence[str], low: float, high: float):
         """Winsorize at two exact quantiles. A column without training values is not clipped."""
-        bounds = distributions.quantiles(low, high)
-        return cls({name: bounds.get(name, [None, None]) for name in distributions.columns})
+        return cls(quantiles(rows, columns, low, high))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return with_expressions(

@@ -1,5 +1,6 @@
 """Choosing, reshaping and aligning columns."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from riskloom.functions.sql import quoted
 
 ORIGIN = "origin"
 
+# Spark reads up to 100 columns in batches and with whole-stage code generation, and wider scans several times slower.
+_COLUMNS_PER_SCAN = 80
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """Names of the numeric columns, in table order. Booleans count as 0 and 1."""
@@ -66,6 +70,24 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], data_type
     return packed.select(*keep, F.posexplode("_cells").alias("position", "value"))
 
 
+def column_groups(columns: Sequence[str]) -> list[tuple[int, Sequence[str]]]:
+    """The columns in evenly sized groups that are narrow enough to scan quickly, each with its first position.
+
+    Columnar files are read only once in all, as every scan skips the other groups. A wide table that is computed
+    should be written first, or each group will compute it again.
+    """
+    if len(columns) <= _COLUMNS_PER_SCAN:
+        return [(0, columns)]
+    size = math.ceil(len(columns) / math.ceil(len(columns) / _COLUMNS_PER_SCAN))
+    return [(first, columns[first : first + size]) for first in range(0, len(columns), size)]
+
+
+def with_every_position(cells: DataFrame, n_positions: int) -> DataFrame:
+    """Add a row of nulls for each ``position``, so that a report by position is complete even for an empty table."""
+    blanks = cells.sparkSession.range(n_positions, numPartitions=1).selectExpr("int(id) AS position")
+    return cells.unionByName(blanks, allowMissingColumns=True)
+
+
 def name_at(names: Sequence[str], position: str = "position") -> Column:
     """The name that belongs to a position given by ``melt``."""
     return F.expr(sql.lookup(names, position)).cast("string")

@@ -1,210 +1,196 @@
-"""Cumulative distributions of whole columns, from which quantiles, moments and class separation all follow.
+"""Statistics that need whole columns in order: exact quantiles, class medians and class separation.
 
-One scan reduces the table to counts per distinct value and class. Everything else is computed from those counts, so a
-chain such as "clip, rank, fill, standardize" learns all it needs without reading the wide table again.
+Spark's exact ``percentile`` gathers a column in one task, and a window per column sorts it in one. Here each range of
+values is measured on its own and the measures are added up, so a column may be of any length.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from decimal import Decimal
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.scalars import keep_leading_bits
-from riskloom.operators.columns import melt, name_at
-from riskloom.operators.ordering import median, quantile, quantile_position, running_totals, weighted_moments, with_place
-from riskloom.sources.folders import checkpointed
-from riskloom.sources.tables import small_table
+from riskloom.functions.sql import quoted
+from riskloom.functions.statistics import equal_values, pooled_moments
+from riskloom.operators.columns import column_groups, with_every_position
+from riskloom.operators.ordering import with_place
+from riskloom.operators.value_ranges import Series, ValueRange
+
+_MOMENTS = "struct<n: double, mean: double, squares: double>"
+_MEASURES = f"""
+    rows array<bigint>, present array<bigint>, picks array<struct<lower: double, upper: double, fraction: double>>,
+    negatives {_MOMENTS}, positives {_MOMENTS}, inside {_MOMENTS}, n_low bigint, n_high bigint,
+    gap decimal(38, 0), gap_present decimal(38, 0), auc double
+"""
 
-_COUNTS = "position int, value double, n_rows bigint, n_positive bigint"
+# The first picks of every range: the two clipping bounds and the median of each class.
+_LOW, _HIGH, _MEDIAN_NEGATIVE, _MEDIAN_POSITIVE, _FIRST_QUANTILE = range(5)
 
 
-def count_values(
-    rows: DataFrame, columns: Sequence[str], label: str | None = None, decimals: int | None = None
+def column_statistics(
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str | None = None,
+    probabilities: Sequence[float] = (),
+    clip_at: tuple[float, float] = (0, 1),
+    decimals: int | None = None,
+    error: float | None = None,
 ) -> DataFrame:
-    """Rows and positive labels per column ``position`` and distinct ``value``; null stands for every missing value.
-
-    NaN and infinities are missing. With ``decimals``, values that round to the same number are one value.
-    """
-    counts = _add_up(_cells(rows, columns, label), "value")
-    if decimals is None:
-        return counts
-    return _add_up(counts.withColumn("value", F.round("value", decimals)), "value")
-
-
-def count_value_ranges(rows: DataFrame, columns: Sequence[str], label: str | None, error: float) -> DataFrame:
-    """Like ``count_values``, but neighbouring values are counted together under the largest of them.
-
-    A range marked ``mixed`` holds several distinct values and never more than the share ``error`` of its column's
-    values. Ranges start as values with the same leading bits, so a task shuffles at most a few thousand rows per column
-    and power of two. Those that turn out too full are counted value by value in a second scan of their columns.
-    """
-    if not 0 < error < 1:
-        raise ValueError(f"The error must lie between 0 and 1, not {error}")
-    bucket = keep_leading_bits(F.col("value"), bits=min(int(4 / error).bit_length(), 40))
-    extremes = F.max("value").alias("value"), (F.min("value") < F.max("value")).alias("mixed")
-    ranges = _add_up(_cells(rows, columns, label).withColumn("bucket", bucket), "bucket", *extremes)
-    ranges = checkpointed(ranges)
-    sizes = ranges.where("value IS NOT NULL").groupBy("position").agg(F.expr("sum(n_rows)"), F.expr("max(n_rows * int(mixed))"))
-    limits = {position: error * total for position, total, fullest in sizes.collect() if fullest > error * total}
-    if not limits:
-        return ranges.drop("bucket")
-
-    limit = F.expr(sql.lookup((limits.get(position) for position in range(len(columns))), "position"))
-    too_full = F.coalesce(F.col("mixed") & (F.col("n_rows") > limit), F.lit(False))
-    again = sorted(limits)
-    cells = _cells(rows, [columns[position] for position in again], label).withColumns(
-        {"position": F.expr(sql.lookup(again, "position")), "bucket": bucket}
-    )
-    # A column has fewer than 1 / error ranges that are too full, which bounds the broadcast.
-    opened = cells.join(F.broadcast(ranges.where(too_full).select("position", "bucket")), ["position", "bucket"], "semi")
-    return ranges.where(~too_full).drop("bucket").unionByName(_add_up(opened, "value").withColumn("mixed", F.lit(False)))
-
-
-def _cells(rows: DataFrame, columns: Sequence[str], label: str | None) -> DataFrame:
-    cells = melt(rows, [label] if label else [], columns)
-    return cells.select(
-        "position",
-        F.expr(sql.finite("value")).alias("value"),
-        F.lit(1).alias("n_rows"),
-        (F.col(label).cast("int") if label else F.lit(0)).alias("n_positive"),
-    )
-
-
-def _add_up(counts: DataFrame, by: str, *more: Column) -> DataFrame:
-    totals = F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")
-    return counts.groupBy("position", by).agg(*totals, *more)
-
+    """One row per column, named in ``feature``, from one scan and one shuffle. Null, NaN and infinities are missing.
 
-@dataclass(frozen=True)
-class Distributions:
-    """The cumulative counts of several columns. Reports have one row per column, named in ``feature``.
+    - ``n_rows``, ``n_values``, ``mean`` and the sample ``std``.
+    - ``quantiles`` at the probabilities, interpolated linearly, and ``lower_quantiles``, which are actual values.
+    - ``low`` and ``high``, the quantiles at ``clip_at``, and ``clipped``, the moments after clipping to them.
+    - With a 0/1 label: ``n_negative``, ``n_positive``, ``median_negative``, ``median_positive``, Pearson's ``r``,
+      ``auc``, and the two-sample Kolmogorov-Smirnov statistic after clipping. In ``ks``, missing is one value above
+      all others; ``ks_present`` leaves it out. ``ks_gap`` is the whole-number numerator of ``ks``.
 
-    In ``table``, ``n``, ``pos`` and ``neg`` count the rows that have the value, and are 0 where it is missing;
-    ``n_rows`` and ``n_positive`` count missing values too. Each comes with its running total and its total.
+    With ``decimals``, values are rounded first. With ``error``, the shuffle shrinks to a sketch per task, counts stay
+    exact, and ranks, ``ks`` and ``auc`` are surely within that error.
     """
-
-    columns: Sequence[str]
-    table: DataFrame
-
-    @classmethod
-    def exact(
-        cls, rows: DataFrame, columns: Sequence[str], label: str | None = None, decimals: int | None = None
-    ) -> Distributions:
-        """The exact distributions. With a label, which must be 0 or 1 in every row, also those of each class."""
-        return cls._accumulate(count_values(rows, columns, label, decimals), columns)
-
-    @classmethod
-    def approximate(cls, rows: DataFrame, columns: Sequence[str], label: str | None, error: float) -> Distributions:
-        """Distributions whose ranks, and whose Kolmogorov-Smirnov statistics, are surely within ``error``."""
-        return cls._accumulate(count_value_ranges(rows, columns, label, error).drop("mixed"), columns)
-
-    @classmethod
-    def _accumulate(cls, counts: DataFrame, columns: Sequence[str]) -> Distributions:
-        # An empty count per column keeps every column in the reports even if the table has no rows.
-        blanks = small_table(counts.sparkSession, [(index, None, 0, 0) for index in range(len(columns))], _COUNTS)
-        amounts = counts.unionByName(blanks).selectExpr(
-            "*",
-            "IF(value IS NULL, 0, n_rows) AS n",
-            "IF(value IS NULL, 0, n_positive) AS pos",
-            "IF(value IS NULL, 0, n_rows - n_positive) AS neg",
-            "coalesce(n_rows * value, 0D) AS mass",
-        )
-        names = ["n_rows", "n_positive", "n", "pos", "neg", "mass"]
-        return cls(list(columns), running_totals(amounts, ["position"], "value", names))
-
-    def report(self, **aggregates: Column) -> DataFrame:
-        """The given aggregates of ``table`` for each column."""
-        grouped = self.table.groupBy("position").agg(*(column.alias(name) for name, column in aggregates.items()))
-        return grouped.select(name_at(self.columns).alias("feature"), *aggregates)
-
-    def quantiles(self, *probabilities: float) -> dict[str, list[float]]:
-        """The interpolated quantiles of every column that has values."""
-        found = self.report(quantiles=F.array(*map(quantile, probabilities))).collect()
-        by_name = {name: values for name, values in found if values[0] is not None}
-        return {name: by_name[name] for name in self.columns if name in by_name}
-
-    def describe(self) -> DataFrame:
-        """Count, mean, sample deviation, extremes and quartiles."""
-        moments = weighted_moments()
-        return self.report(
-            value_count=moments["count"],
-            value_mean=moments["mean"],
-            value_std=moments["std"],
-            value_min=moments["min"],
-            q25=quantile(0.25),
-            q50=median(),
-            q75=quantile(0.75),
-            value_max=moments["max"],
-        )
-
-    def label_summary(self) -> DataFrame:
-        """Number of values, their correlation ``r`` with the label, and their median in each class."""
-        deviation = "(value - try_divide(mass_total, n_total))"
-        covariation = f"sum((pos - n * try_divide(pos_total, n_total)) * {deviation})"
-        variation = f"sum(n * pow({deviation}, 2)) * try_divide(double(sum(pos)) * sum(neg), sum(n))"
-        return self.report(
-            n_rows=F.sum("n"),
-            r=F.expr(f"IF(min(value) < max(value), try_divide({covariation}, sqrt({variation})), NULL)"),
-            median_repaid=median("neg"),
-            median_default=median("pos"),
-        )
-
-    def ks_ranking(self, clip_at: tuple[float, float] | None = None) -> DataFrame:
-        """The two-sample Kolmogorov-Smirnov statistic between the classes, and each column's ``place`` by it.
-
-        In ``ks``, missing is one value above all others; ``ks_present`` leaves missing values out. With ``clip_at``, the
-        statistics are those the columns would have after clipping to these two quantiles. Gaps are compared as whole
-        numbers over a common denominator, so equal fractions tie, and ties go by name.
-        """
-        is_step = "true"
-        if clip_at is not None:
-            # Clipping merges the distribution's steps outside the bounds into its first and its last step.
-            low, high = (quantile_position(probability, "n_total") for probability in clip_at)
-            is_step = f"n_upto = n_total OR (n_upto > floor({low}) AND n_upto <= ceil({high}))"
-
-        def widest_gap(positives: str, negatives: str) -> Column:
-            gap = f"CAST(neg_upto AS DECIMAL(18)) * {positives} - CAST(pos_upto AS DECIMAL(18)) * {negatives}"
-            return F.expr(f"max(IF({is_step}, abs({gap}), 0))")
-
-        gaps = self.report(
-            gap=widest_gap("n_positive_total", "(n_rows_total - n_positive_total)"),
-            pairs=F.expr("double(sum(n_positive)) * sum(n_rows - n_positive)"),
-            gap_present=widest_gap("pos_total", "neg_total"),
-            pairs_present=F.expr("double(sum(pos)) * sum(neg)"),
-        )
-        return with_place(gaps, [F.desc("gap"), "feature"]).selectExpr(
-            "feature",
-            "try_divide(double(gap), pairs) AS ks",
-            "try_divide(double(gap_present), pairs_present) AS ks_present",
-            "place",
+    if not all(0 <= probability <= 1 for probability in (*probabilities, *clip_at)):
+        raise ValueError(f"Probabilities must lie between 0 and 1: {[*probabilities, *clip_at]}")
+    labels = f"int({quoted(label) if label else 0}) AS _label"
+    scans = [
+        (
+            rows.selectExpr(labels, *(f"double({quoted(name)}) AS _{index}" for index, name in enumerate(names))),
+            partial(_read_columns, first, decimals),
         )
-
-    def best_by_ks(self, count: int, clip_at: tuple[float, float] | None = None) -> list[str]:
-        """Names of the ``count`` columns that separate the classes best, the best first."""
-        return [row.feature for row in self.ks_ranking(clip_at).orderBy("place").limit(count).collect()]
-
-    def moments_after(
-        self, bounds: Mapping[str, Sequence[float]], medians: Mapping[str, float]
-    ) -> dict[str, tuple[float, float]]:
-        """Mean and population deviation that the columns in ``medians`` would have once clipped and median-filled."""
-
-        def per_column(values: Mapping[str, float]) -> str:
-            return "double(" + sql.lookup((values.get(name) for name in self.columns), "position") + ")"
-
-        low, high = (per_column({name: pair[end] for name, pair in bounds.items()}) for end in (0, 1))
-        # A median is within one deviation of the mean, so sums around it lose no accuracy. Filled gaps add 0 to them.
-        offset = f"coalesce({sql.clipped('value', low, high)} - {per_column(medians)}, 0D)"
-        sums = self.report(
-            first=F.expr(f"try_divide(sum(n_rows * {offset}), sum(n_rows))"),
-            second=F.expr(f"try_divide(sum(n_rows * pow({offset}, 2)), sum(n_rows))"),
-        )
-        return {
-            name: (medians[name] + first, math.sqrt(max(second - first**2, 0.0)))
-            for name, first, second in sums.collect()
-            if name in medians
-        }
+        for first, names in column_groups(columns)
+    ]
+    series = Series(scans, len(columns), rows.count())
+    ranges = series.measure(partial(_measure, probabilities, clip_at), _MEASURES, error)
+    return _add_up(with_every_position(ranges, len(columns)), columns, len(probabilities))
+
+
+def quantiles(rows: DataFrame, columns: Sequence[str], *probabilities: float) -> dict[str, list[float | None]]:
+    """The exact, interpolated quantiles of each column; all None for a column without values."""
+    found = dict(column_statistics(rows, columns, probabilities=probabilities).select("feature", "quantiles").collect())
+    return {name: found[name] for name in columns}
+
+
+def rank_by_ks(statistics: DataFrame) -> DataFrame:
+    """Add each column's ``place`` by ``ks``, the highest first. Equal fractions tie exactly, and ties go by name."""
+    return with_place(statistics, [F.desc_nulls_last("ks_gap"), "feature"])
+
+
+def best_by_ks(rows: DataFrame, columns: Sequence[str], label: str, count: int, **options) -> list[str]:
+    """The ``count`` columns that separate the classes best, the best first. Options as in ``column_statistics``."""
+    ranking = rank_by_ks(column_statistics(rows, columns, label, **options)).where(F.col("place") <= count)
+    return [name for _, name in sorted(ranking.select("place", "feature").collect())]
+
+
+def _read_columns(first: int, decimals: int | None, chunk: pa.Table):
+    labels = chunk["_label"].to_numpy()
+    for position, column in enumerate(chunk.columns[1:], first):
+        values = column.to_numpy()
+        if decimals is not None:
+            scaled = np.minimum(np.abs(values), 2.0**52) * 10.0**decimals
+            rounded = np.copysign(np.floor(scaled + 0.5), values) / 10.0**decimals
+            values = np.where(np.abs(values) < 2.0**52, rounded, values)
+        yield position, values, labels
+
+
+def _measure(probabilities: Sequence[float], clip_at: tuple[float, float], part: ValueRange) -> dict:
+    """What one range contributes to each statistic of its column."""
+    by_class = part.upto()
+    counts, upto, n_values = part.counts.sum(axis=0), by_class.sum(axis=0), int(part.present.sum())
+
+    def rank(probability: float, size: int) -> Fraction:
+        return Fraction(str(probability)) * (int(size) - 1)
+
+    def pick(at: Fraction, below: int, running: np.ndarray) -> tuple:
+        def value_at(whole: int) -> float | None:
+            place = np.searchsorted(running, whole, "right")
+            return float(part.values[place]) if whole >= below and place < len(running) else None
+
+        return value_at(math.floor(at)), value_at(math.ceil(at)), float(at % 1)
+
+    low, high = (rank(probability, n_values) for probability in clip_at)
+    picks = [
+        *(pick(at, part.below.sum(), upto) for at in (low, high)),
+        *(pick(rank(0.5, part.present[label]), part.below[label], by_class[label]) for label in (0, 1)),
+        *(pick(rank(probability, n_values), part.below.sum(), upto) for probability in probabilities),
+    ]
+
+    # Clipping moves the ranks outside the bounds onto them, and merges their steps into the first and the last step.
+    raised = np.clip(math.ceil(low) - (upto - counts), 0, counts)
+    lowered = np.clip(upto - math.floor(high) - 1, 0, counts)
+    steps = by_class[:, (upto == n_values) | ((upto > math.floor(low)) & (upto <= math.ceil(high)))]
+    return {
+        "rows": part.rows,
+        "present": part.present,
+        "picks": picks,
+        "negatives": _moments(part.values, part.counts[0]),
+        "positives": _moments(part.values, part.counts[1]),
+        "inside": _moments(part.values, counts - raised - lowered),
+        "n_low": raised.sum(),
+        "n_high": lowered.sum(),
+        "gap": _widest_gap(steps, *map(int, part.rows)),
+        "gap_present": _widest_gap(steps, *map(int, part.present)),
+        "auc": part.auc_share(),
+    }
+
+
+def _moments(values: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
+    """Count, mean and sum of squared deviations. Summing around the commonest value keeps a constant exact."""
+    if not counts.any():
+        return 0.0, 0.0, 0.0
+    centre = values[counts.argmax()]
+    mean = centre + np.average(values - centre, weights=counts)
+    return float(counts.sum()), float(mean), float(np.sum(counts * (values - mean) * (values - mean)))
+
+
+def _widest_gap(steps: np.ndarray, n_negative: int, n_positive: int) -> Decimal:
+    """The largest difference between the classes' shares, times both class sizes, which makes it a whole number."""
+    if not steps.size:
+        return Decimal(0)
+    negatives, positives = steps[:, np.abs(steps[0] * float(n_positive) - steps[1] * float(n_negative)).argmax()]
+    return Decimal(abs(int(negatives) * n_positive - int(positives) * n_negative))
+
+
+def _add_up(ranges: DataFrame, columns: Sequence[str], n_quantiles: int) -> DataFrame:
+    def lower(index: int) -> str:
+        return f"max(picks[{index}].lower)"
+
+    def between(index: int) -> str:
+        return f"{lower(index)} + (max(picks[{index}].upper) - {lower(index)}) * max(picks[{index}].fraction)"
+
+    asked = range(_FIRST_QUANTILE, _FIRST_QUANTILE + n_quantiles)
+    totals = {
+        "n_rows": "coalesce(max(rows[0] + rows[1]), 0)",
+        "n_negative": "coalesce(max(present[0]), 0)",
+        "n_positive": "coalesce(max(present[1]), 0)",
+        "quantiles": f"CAST({sql.array(map(between, asked))} AS array<double>)",
+        "lower_quantiles": f"CAST({sql.array(map(lower, asked))} AS array<double>)",
+        "low": between(_LOW),
+        "high": between(_HIGH),
+        "median_negative": between(_MEDIAN_NEGATIVE),
+        "median_positive": between(_MEDIAN_POSITIVE),
+        "ks_gap": "max(gap)",
+        "ks": "try_divide(double(max(gap)), max(double(rows[0]) * rows[1]))",
+        "ks_present": "try_divide(double(max(gap_present)), max(double(present[0]) * present[1]))",
+        "auc": "sum(auc)",
+    }
+    # A column has a bounded number of ranges, and so have these lists.
+    parts = {name: pooled_moments(f"collect_list({name})") for name in ("negatives", "positives", "inside")}
+    parts |= {name: f"coalesce(sum({name}), 0)" for name in ("n_low", "n_high")}
+    summed = ranges.groupBy("position").agg(*(F.expr(f"{text} AS {name}") for name, text in (totals | parts).items()))
+
+    covariation = "(positives.mean - negatives.mean) * sqrt(try_divide(positives.n * negatives.n, whole.n))"
+    tails = equal_values("n_low", "low"), equal_values("n_high", "high")
+    return summed.selectExpr("*", f"{pooled_moments('array(negatives, positives)')} AS whole").selectExpr(
+        f"string({sql.lookup(columns, 'position')}) AS feature",
+        *totals,
+        "n_negative + n_positive AS n_values",
+        "IF(whole.n > 0, whole.mean, NULL) AS mean",
+        "IF(whole.n > 1, sqrt(try_divide(whole.squares, whole.n - 1)), NULL) AS std",
+        f"IF(n_negative > 0 AND n_positive > 0, try_divide({covariation}, sqrt(whole.squares)), NULL) AS r",
+        f"{pooled_moments(sql.array(['inside', *tails]))} AS clipped",
+    )

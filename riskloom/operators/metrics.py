@@ -7,63 +7,54 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import as_percent
 from riskloom.operators.columns import name_at
-from riskloom.operators.distributions import count_value_ranges
-from riskloom.operators.skew import rows_per_task
+from riskloom.operators.distributions import column_statistics
 from riskloom.operators.splits import FOLD, SPLIT
 from riskloom.sources.tables import small_table
 
 SCORE = "score"
 METRICS = ("auc", "accuracy", "log_loss")
 
+# Log loss clamps probabilities to this distance from 0 and 1, which keeps it finite.
+LEAST_PROBABILITY = 1e-15
+
 _THRESHOLD = 0.5
-_LEAST_PROBABILITY = 1e-15
 
 
 def predicted_label() -> Column:
-    """1 where the score is strictly above one half, else 0."""
-    return (F.col(SCORE) > _THRESHOLD).cast("int")
+    """``predicted``: 1 where the score is strictly above one half, else 0."""
+    return (F.col(SCORE) > _THRESHOLD).cast("int").alias("predicted")
 
 
-def evaluate(scored: DataFrame, label: str, groups: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
+def evaluate(scored: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative``, exact ``auc`` with ties counting half, ``accuracy`` and ``log_loss``.
 
-    A metric is null where it is undefined. Groups are ordered across the cluster, unless the caller knows from
-    ``largest_group`` that each fits one task.
-    """
-    has_score, positive = F.col(SCORE).isNotNull(), F.col(label).cast("int") == 1
-    counts = scored.groupBy(*groups, SCORE).agg(
-        F.count_if(has_score & positive).alias("pos"), F.count_if(has_score & ~positive).alias("neg")
-    )
-    return _evaluate_counts(counts, groups, largest_group)
-
-
-def _evaluate_counts(counts: DataFrame, groups: Sequence[str], largest_group: int | None = None) -> DataFrame:
-    """Metrics from the class counts ``pos`` and ``neg`` of each distinct score.
-
-    ``wins`` is twice the number of pairs that the scores order correctly, plus the tied pairs. Two neighbouring runs of
-    scores merge by adding their wins and the pairs between them, so scores merge into ranges, and ranges into groups.
+    A metric is null where it is undefined. A group may be of any size: rows are counted per distinct score, and scores
+    are ordered across the cluster. ``wins`` is twice the number of pairs that the scores order correctly, plus the tied
+    pairs. Two neighbouring runs of scores merge by adding their wins and the pairs between them, so scores merge into
+    ranges, and ranges into groups.
     """
 
     def loss(probability: str) -> str:
-        return f"-ln(least(greatest({probability}, {_LEAST_PROBABILITY}D), 1 - {_LEAST_PROBABILITY}D))"
+        return f"-ln(least(greatest({probability}, {LEAST_PROBABILITY}D), 1 - {LEAST_PROBABILITY}D))"
 
     def merge(runs: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-        below = F.sum("neg").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-        between = 2.0 * F.col("pos") * F.coalesce(below, F.lit(0))
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        between = 2.0 * F.col("pos") * F.coalesce(F.sum("neg").over(earlier), F.lit(0))
         totals = (F.sum(name).alias(name) for name in ("pos", "neg", "wins", "correct", "loss"))
         return runs.withColumn("wins", F.col("wins") + between).groupBy(*within).agg(*totals)
 
-    fits_task = largest_group is not None and largest_group <= rows_per_task(counts)
-    if not fits_task:
-        counts = counts.repartitionByRange(*groups, SCORE).withColumn("_range", F.spark_partition_id())
-    runs = counts.selectExpr(
+    has_score, positive = F.col(SCORE).isNotNull(), F.col(label).cast("int") == 1
+    counts = scored.groupBy(*groups, SCORE).agg(
+        F.count_if(has_score & positive).alias("pos"), F.count_if(has_score & ~positive).alias("neg")
+    )
+    runs = counts.repartitionByRange(*groups, SCORE).selectExpr(
         "*",
+        "spark_partition_id() AS _range",
         "double(pos) * neg AS wins",
         f"IF(score > {_THRESHOLD}D, pos, neg) AS correct",
         f"pos * {loss('score')} + neg * {loss('1 - score')} AS loss",
     )
-    whole = merge(runs, groups, SCORE) if fits_task else merge(merge(runs, [*groups, "_range"], SCORE), groups, "_range")
-    return whole.selectExpr(
+    return merge(merge(runs, [*groups, "_range"], SCORE), groups, "_range").selectExpr(
         *groups,
         "coalesce(pos, 0) AS n_positive",
         "coalesce(neg, 0) AS n_negative",
@@ -76,30 +67,18 @@ def _evaluate_counts(counts: DataFrame, groups: Sequence[str], largest_group: in
 def bounded_auc(rows: DataFrame, scorers: Sequence[str], label: str, error: float) -> DataFrame:
     """For each score column, ``auc_estimate`` between ``auc_low`` and ``auc_high``, which surely enclose the true AUC.
 
-    Scores are counted in narrow ranges. Only the pairs within a range are undecided, and with no range holding more
-    than ``error / 2`` of the rows they make up at most ``error`` of all pairs.
+    The bounds are less than ``error`` apart. Tasks shuffle only a sketch of each class's scores, and a sketch whose
+    ranks are off by some share moves the AUC by no more than that share.
     """
-    ranges = count_value_ranges(rows, scorers, label, error / 2).selectExpr(
-        "position",
-        "mixed",
-        f"value AS {SCORE}",
-        "IF(value IS NULL, 0, n_positive) AS pos",
-        "IF(value IS NULL, 0, n_rows - n_positive) AS neg",
-    )
-    undecided = ranges.groupBy("position").agg(F.expr("sum(IF(mixed, double(pos) * neg, 0D)) AS undecided"))
-    slack = F.try_divide("undecided", 2.0 * F.col("n_positive") * F.col("n_negative"))
+    slack = 0.45 * error
     estimate = F.col("auc")
-    return (
-        _evaluate_counts(ranges, ["position"])
-        .join(undecided, "position")
-        .select(
-            name_at(scorers).alias("scorer"),
-            "n_positive",
-            "n_negative",
-            estimate.alias("auc_estimate"),
-            (estimate - F.least(slack, estimate)).alias("auc_low"),
-            (estimate + F.least(slack, 1 - estimate)).alias("auc_high"),
-        )
+    return column_statistics(rows, scorers, label, error=slack).select(
+        F.col("feature").alias("scorer"),
+        "n_positive",
+        "n_negative",
+        estimate.alias("auc_estimate"),
+        (estimate - F.least(F.lit(slack), estimate)).alias("auc_low"),
+        (estimate + F.least(F.lit(slack), 1 - estimate)).alias("auc_high"),
     )
 
 

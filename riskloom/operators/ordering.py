@@ -1,7 +1,6 @@
 """Running totals, order statistics and rankings."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,26 +47,6 @@ def local_running_totals(rows: DataFrame, groups: Sequence[str], order: str, amo
     )
 
 
-def quantile_position(probability: float, count: str) -> str:
-    """SQL for where a quantile lies among ``count`` sorted values, from 0. Decimal arithmetic keeps it exact."""
-    if not 0 <= probability <= 1:
-        raise ValueError(f"A probability must lie between 0 and 1, not {probability}")
-    return f"({Decimal(str(probability)):f}BD * ({count} - 1))"
-
-
-def quantile(probability: float, interpolate: bool = True) -> Column:
-    """Aggregate for the exact quantile of ``value``, over rows that carry the running totals of their weight ``n``.
-
-    Between two values the quantile is interpolated linearly, or with ``interpolate=False`` is the lower one.
-    """
-    position = quantile_position(probability, "n_total")
-    lower = f"min(IF(n > 0 AND n_upto > floor({position}), value, NULL))"
-    if not interpolate:
-        return F.expr(lower)
-    upper = f"min(IF(n > 0 AND n_upto > ceil({position}), value, NULL))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * double({quantile_position(probability, 'sum(n)')} % 1)")
-
-
 def median(weight: str = "n") -> Column:
     """Aggregate for the exact median of ``value``, over rows that carry the running totals of ``weight``."""
     lower = f"min(IF({weight} > 0 AND 2 * {weight}_upto >= {weight}_total, value, NULL))"

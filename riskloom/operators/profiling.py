@@ -117,9 +117,5 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _correlate(pairs: DataFrame, n_positions: int) -> DataFrame:
-    blanks = pairs.sparkSession.range(n_positions, numPartitions=1).selectExpr("int(id) AS position")
-    return (
-        pairs.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(F.expr("count(a, b)").alias("n_rows"), F.expr(pearson("a", "b")).alias("r"))
-    )
+    groups = with_every_position(pairs, n_positions).groupBy("position")
+    return groups.agg(F.expr("count(a, b)").alias("n_rows"), F.expr(pearson("a", "b")).alias("r"))

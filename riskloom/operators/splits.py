@@ -7,6 +7,7 @@ Keys must be unique for the sizes to be exact.
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import accumulate
 
@@ -115,22 +116,30 @@ def split_sizes(rows: DataFrame, label: str, by: str = SPLIT) -> dict[str, dict]
     return {part: {"n_rows": n_rows, "default_rate": rate} for part, n_rows, rate in parts}
 
 
+@dataclass(frozen=True)
 class ClassBalance:
-    """The sizes of the two classes, and row weights that offset their imbalance."""
+    """The sizes of the two classes of ``label``, and row weights that offset their imbalance."""
 
-    def __init__(self, rows: DataFrame, label: str):
-        self._is_positive = F.col(label).cast("int") == 1
-        self.positives, self.negatives = rows.agg(F.count_if(self._is_positive), F.count_if(~self._is_positive)).first()
-        self.total = self.positives + self.negatives
+    label: str
+    negatives: int
+    positives: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str):
+        """Count the classes."""
+        return cls(label, *rows.agg(*(F.count_if(F.col(label).cast("int") == value) for value in (0, 1))).first())
 
     def positive_rate(self) -> Column:
         """The share of positive rows."""
-        return F.try_divide(F.lit(self.positives), F.lit(self.total))
+        return F.try_divide(F.lit(self.positives), F.lit(self.negatives + self.positives))
 
     def balanced_weight(self) -> Column:
         """Gives each class half of a total weight that equals the number of rows."""
-        return F.try_divide(F.lit(self.total / 2), F.when(self._is_positive, self.positives).otherwise(self.negatives))
+        return F.try_divide(F.lit((self.negatives + self.positives) / 2), self._class_size())
 
     def positive_weight(self) -> Column:
         """Leaves negative rows at 1 and lifts positive rows to the same total."""
-        return F.when(self._is_positive, F.try_divide(F.lit(self.negatives), F.lit(self.positives))).otherwise(1.0)
+        return F.try_divide(F.lit(self.negatives), self._class_size())
+
+    def _class_size(self) -> Column:
+        return F.when(F.col(self.label).cast("int") == 1, self.positives).otherwise(self.negatives)

@@ -7,7 +7,7 @@ from riskloom.lending import APPLICANT, TARGET, categories, key_columns, measure
 from riskloom.operators.aggregation import aggregate, statistics_of
 from riskloom.operators.cohorts import COHORT_KEY, COHORT_SIZE, cohort_key, fill_by_cohort
 from riskloom.operators.columns import keep_columns
-from riskloom.operators.distributions import Distributions
+from riskloom.operators.distributions import column_statistics
 from riskloom.operators.encoding import Levels, OneHot, learn_levels
 from riskloom.operators.gaps import dense_columns
 from riskloom.operators.joins import attach_blocks
@@ -82,9 +82,11 @@ def cohort_feature_selection(
     """
     store = Store(spark, out_dir, "cohort_selection")
     imputed = cohort_imputed_applications(spark, data_dir, store.folder).drop(COHORT_SIZE)
-    summary = Distributions.exact(imputed, measures(imputed), TARGET).label_summary()
+    summary = column_statistics(imputed, measures(imputed), TARGET)
     at_ends = mark_ends(summary, "r", "feature", per_end, per_end).where("among_lowest OR among_highest")
-    selection = at_ends.where(F.abs("r") > least_r).select("feature", "r", "median_repaid", "median_default")
+    selection = at_ends.where(F.abs("r") > least_r).selectExpr(
+        "feature", "r", "median_negative AS median_repaid", "median_positive AS median_default"
+    )
     kept = {row.feature: row for row in selection.collect()}
 
     features = [name for name in imputed.columns if name in kept]

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.lending import APPLICANT, OUTSIDE_SCORES, TARGET
-from riskloom.operators.columns import melt, name_at
+from riskloom.operators.columns import melt, name_at, with_every_position
 from riskloom.operators.metrics import SCORE, bounded_auc, evaluate
 from riskloom.operators.splits import SPLIT, ClassBalance, assign_folds, assign_holdout, split_sizes
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table, small_table
+from riskloom.sources.tables import read_table
+
+_CLASS_NAMES = {"n_positive": "n_default", "n_negative": "n_repaid"}
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def stratified_kfold_assign(spark: SparkSession, data_dir: str, n_folds: int = 5
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled application two kinds of weight that offset how rare defaults are."""
     labels = _labels(spark, data_dir)
-    balance = ClassBalance(labels, TARGET)
+    balance = ClassBalance.of(labels, TARGET)
     return labels.withColumns(
         {
             "balanced_weight": balance.balanced_weight(),
@@ -57,15 +59,10 @@ def _outside_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(TARGET, *((1 - F.col(name)).alias(name) for name in OUTSIDE_SCORES))
 
 
-def _every_scorer(metrics: DataFrame) -> DataFrame:
-    scorers = small_table(metrics.sparkSession, [(name,) for name in OUTSIDE_SCORES], "scorer string")
-    complete = scorers.join(metrics, "scorer", "left").fillna(0, ["n_positive", "n_negative"])
-    return complete.withColumnsRenamed({"n_positive": "n_default", "n_negative": "n_repaid"})
-
-
 def _outside_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     risks = melt(_outside_risks(spark, data_dir), [TARGET], OUTSIDE_SCORES).withColumnRenamed("value", SCORE)
-    return _every_scorer(evaluate(risks, TARGET, ["position"]).withColumn("scorer", name_at(OUTSIDE_SCORES)))
+    metrics = evaluate(with_every_position(risks, len(OUTSIDE_SCORES)), TARGET, ["position"])
+    return metrics.withColumn("scorer", name_at(OUTSIDE_SCORES)).withColumnsRenamed(_CLASS_NAMES)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +77,5 @@ def accuracy_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, error: float = 0.002) -> DataFrame:
-    """Estimate each outside credit score's AUC without ordering its values, within bounds that are sure to hold."""
-    return _every_scorer(bounded_auc(_outside_risks(spark, data_dir), OUTSIDE_SCORES, TARGET, error))
+    """Estimate each outside credit score's AUC from small sketches, within bounds that are sure to hold."""
+    return bounded_auc(_outside_risks(spark, data_dir), OUTSIDE_SCORES, TARGET, error).withColumnsRenamed(_CLASS_NAMES)

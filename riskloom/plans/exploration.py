@@ -11,7 +11,7 @@ from riskloom.lending import NO_DATE, OUTSIDE_SCORES, TARGET, categories, key_co
 from riskloom.operators import gaps, profiling
 from riskloom.operators.columns import melt, name_at, numeric_columns
 from riskloom.operators.density import class_densities, pair_densities
-from riskloom.operators.distributions import Distributions
+from riskloom.operators.distributions import column_statistics
 from riskloom.operators.ordering import mark_ends
 from riskloom.plans.applications import ScorePolynomials, lending_ratios
 from riskloom.session import concurrently
@@ -51,7 +51,18 @@ def describe_columns(
     """Give count, mean, spread, extremes and exact quartiles of every numeric column but the keys."""
 
     def describe(rows: DataFrame) -> DataFrame:
-        return Distributions.exact(rows, numeric_columns(rows.drop(*key_columns(rows)))).describe()
+        columns = numeric_columns(rows.drop(*key_columns(rows)))
+        return column_statistics(rows, columns, probabilities=(0.25, 0.5, 0.75)).selectExpr(
+            "feature AS column_name",
+            "n_values AS value_count",
+            "mean AS value_mean",
+            "std AS value_std",
+            "low AS value_min",
+            "quantiles[0] AS q25",
+            "quantiles[1] AS q50",
+            "quantiles[2] AS q75",
+            "high AS value_max",
+        )
 
     return _per_table(spark, data_dir, tables, describe)
 

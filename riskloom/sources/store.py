@@ -4,7 +4,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -47,11 +47,11 @@ class Store:
         paths = (f"{self.folder}/{name}/{version}" for version in reversed(self._versions(name)))
         return next((path for path in paths if self._marker(path) is not None), None)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write Parquet and return the written table."""
+    def write(self, name: str, rows: DataFrame, **notes) -> DataFrame:
+        """Write Parquet and return the written table. Any notes become visible together with it."""
         path = self._next(name)
-        rows.write.partitionBy(*partition_by).parquet(path)
-        self._finish(path, {"format": "parquet", "schema": rows.schema.jsonValue()})
+        rows.write.parquet(path)
+        self._finish(path, {"format": "parquet", "schema": rows.schema.jsonValue(), "notes": notes})
         return self._parquet(path, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -65,13 +65,18 @@ class Store:
         self._finish(path, {"format": "csv", "schema": rows.schema.jsonValue()})
         return self._csv(path, rows.schema)
 
-    def read(self, name: str) -> DataFrame:
-        """The newest complete version of a table, with the schema it was written with."""
-        path = self._require(name)
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The newest complete version of a table, or the given one, with the schema it was written with."""
+        path = f"{self.folder}/{name}/{version}" if version else self._require(name)
         marker = self._marker(path)
         reader = self._csv if marker["format"] == "csv" else self._parquet
         return reader(path, StructType.fromJson(marker["schema"]))
 
+    def notes(self, name: str) -> dict | None:
+        """The notes of the newest complete version of a table and its ``version``, if there is one."""
+        path = self.latest(name)
+        return path and self._marker(path).get("notes", {}) | {"version": path.rpartition("/")[2]}
+
     def resume(self, name: str, build: Callable[[], DataFrame], as_csv: bool = False) -> DataFrame:
         """The table left by an earlier run, or else the result of ``build``, written now."""
         if self.latest(name):
@@ -109,8 +114,7 @@ class Store:
         return json.loads(folders.read_text(self.spark, f"{self._require(name)}/report.json"))
 
     def _parquet(self, path: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows if rows.columns == schema.names else rows.to(schema.toNullable())
+        return self.spark.read.schema(schema).parquet(path)
 
     def _csv(self, path: str, schema: StructType) -> DataFrame:
         # Null is written as an empty field and empty text as "". The reader keeps the two apart only if its spelling

@@ -50,3 +50,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is stored in too few pieces over all cores, ahead of costly work on each row.
+
+    A table of any real size already has more pieces than there are cores, and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.select(key).rdd.getNumPartitions() > cores else rows.repartition(cores, key)

@@ -1 +1,6 @@
-"""Jobs that keep features and scores current as records arrive."""
+"""Keeping features and scores current as rows arrive.
+
+Each job takes its input as a DataFrame and keeps its output and its checkpoint in one ``Store``. Started again on the
+same store after a stop, it neither loses nor repeats input. Features cover all of history, so no row is ever too late
+and there are no watermarks.
+"""
