@@ -67,7 +67,10 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], data_type
     any shuffle.
     """
     packed = rows.select(*keep, as_array(columns, data_type).alias("_cells"))
-    return packed.select(*keep, F.posexplode("_cells").alias("position", "value"))
+    # For a plain explode, Catalyst pushes a test for empty arrays down the plan. That builds every array twice, and
+    # the constraints that it derives double with each computed column.
+    explode = F.posexplode_outer if columns else F.posexplode
+    return packed.select(*keep, explode("_cells").alias("position", "value"))
 
 
 def column_groups(columns: Sequence[str]) -> list[tuple[int, Sequence[str]]]:

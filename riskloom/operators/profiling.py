@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.functions.scalars import right_closed_bin
 from riskloom.functions.statistics import pearson
-from riskloom.operators.columns import as_array, melt, name_at
+from riskloom.operators.columns import as_array, melt, name_at, with_every_position
 from riskloom.operators.encoding import count_levels
 from riskloom.operators.ordering import running_totals
 from riskloom.sources.tables import small_table
