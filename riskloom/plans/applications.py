@@ -19,6 +19,7 @@ from riskloom.sources.tables import read_table
 IDENTITY = (APPLICANT, ORIGIN, TARGET)
 ANOMALY_FLAG = "days_employed_anom"
 ENCODINGS = ("one_hot", "label")
+FEATURE_SETS = ("base", "polynomial", "ratios")
 
 # Categories that have two regular levels, and so get one code each instead of indicators.
 TWO_LEVEL_CATEGORIES = ("code_gender", "flag_own_car", "flag_own_realty")
@@ -223,6 +224,15 @@ def lending_ratios() -> dict[str, Column]:
     )
 
 
+def added_features(train: DataFrame, feature_set: str) -> dict[str, Column]:
+    """What a feature set adds to raw applications: nothing (``'base'``), the ``'polynomial'`` products or ``'ratios'``."""
+    if feature_set not in FEATURE_SETS:
+        raise ValueError(f"feature_set must be one of {FEATURE_SETS}, not {feature_set!r}")
+    if feature_set == "polynomial":
+        return ScorePolynomials.fit(train).products()
+    return lending_ratios() if feature_set == "ratios" else {}
+
+
 def domain_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw application the four ratios that a loan officer would look at."""
     added = lending_ratios()
