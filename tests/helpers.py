@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
@@ -61,3 +62,22 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def ridge_scores_by_hand(folder: Path | str) -> pd.Series:
+    """The ridge baseline's score of every application, by Newton's method on features built in pandas."""
+    parts = [pd.read_parquet(f"{folder}/application_{origin}.parquet") for origin in ("train", "test")]
+    rows = pd.concat(parts).set_index("sk_id_curr")
+    labels, is_train = rows.pop("target").dropna().to_numpy(), np.arange(len(rows)) < len(parts[0])
+    features = pd.get_dummies(rows, dtype=float)
+    features = features.fillna(features[is_train].median()).dropna(axis=1)
+    low, high = features[is_train].min(), features[is_train].max()
+    design = np.c_[(features - low) / (high - low).replace(0, 1), np.ones(len(rows))]
+
+    train, beta = design[is_train], np.zeros(design.shape[1])
+    penalty = np.diag([*np.full(len(beta) - 1, 10_000.0), 0])
+    for _ in range(12):
+        probability = 1 / (1 + np.exp(-train @ beta))
+        hessian = (train.T * probability * (1 - probability)) @ train + penalty
+        beta -= np.linalg.solve(hessian, train.T @ (probability - labels) + penalty @ beta)
+    return pd.Series(1 / (1 + np.exp(-design @ beta)), rows.index)
