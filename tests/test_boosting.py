@@ -66,7 +66,7 @@ def test_tree_shapes_send_rows_where_mllib_does(training):
     forest = RandomForestRegressor(numTrees=3, maxDepth=3, leafCol="leaves", seed=1).fit(training.rows)
     scored = forest.transform(training.rows).collect()
     features = np.array([row.features.toArray() for row in scored]).T
-    for tree, shape in enumerate(tree_shapes(forest)):
+    for tree, shape in enumerate(tree_shapes(forest.toDebugString, 3)):
         leaves = descend(shape, features)
         assert (leaves - leaves.min()).tolist() == [row.leaves[tree] for row in scored]
 
@@ -127,7 +127,7 @@ def test_no_leaf_is_lighter_than_allowed(fits, data, columns):
 def test_one_class_and_an_empty_fold_give_a_constant_model(rows):
     table = TrainingTable(rows.where("y = 0 AND id < 50"), "id", "y", FEATURES)
     (fit,) = boost(table, [Run(replace(SETTINGS, rounds=100, patience=2), held_out=7)])
-    assert fit.curve[3] == {"valid_auc": None, "valid_log_loss": None}
+    assert fit.curve == dict.fromkeys((1, 2), {"valid_auc": None, "valid_log_loss": None})
     assert fit.model.transform(rows).toPandas().score.max() < 1e-6
 
 
