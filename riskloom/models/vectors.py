@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.functions.sql import literal, quoted
 from riskloom.operators.fitted import FittedStep
+from riskloom.operators.skew import tasks_for
 from riskloom.operators.splits import FOLD
 from riskloom.sources.folders import checkpointed
 
@@ -33,8 +34,12 @@ def feature_cells(columns: Sequence[str]) -> Column:
 class Vectorize(FittedStep):
     """Adds the dense vector ``features``. State: the columns that go into it."""
 
+    def cells(self) -> Column:
+        """The vector's content as an array."""
+        return feature_cells(self.learned)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(FEATURES, array_to_vector(feature_cells(self.learned)))
+        return rows.withColumn(FEATURES, array_to_vector(self.cells()))
 
 
 class TrainingTable:
@@ -45,30 +50,28 @@ class TrainingTable:
     a ``fold`` column are all in fold 0.
     """
 
-    def __init__(self, rows: DataFrame, key: str, label: str, features: Sequence[str]):
-        self.features = list(features)
-        self._cores = rows.sparkSession.sparkContext.defaultParallelism
+    def __init__(self, rows: DataFrame, key: str, label: str, features: Sequence[str] | Vectorize):
+        self.vectorizer = features if isinstance(features, Vectorize) else Vectorize(list(features))
+        self.features = list(self.vectorizer.learned)
         marks = (F.col(FOLD) if FOLD in rows.columns else F.lit(0)).alias(FOLD), F.col(label).cast("int").alias(LABEL)
         self._sizes = rows.groupBy(*marks).count().collect()
         self.n_rows = sum(self.class_sizes())
         if not self.n_rows or not self.features:
             raise ValueError("There is nothing to learn from: training needs labelled rows and features")
 
-        packed = rows.select(key, *marks, array_to_vector(feature_cells(self.features)).alias(FEATURES))
-        self.rows = checkpointed(packed.repartition(self.n_tasks(), key).sortWithinPartitions(key).drop(key))
+        packed = self.vectorizer.transform(rows).select(key, *marks, FEATURES)
+        n_tasks = tasks_for(rows, self._n_cells(), _LEAST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK)
+        self.rows = checkpointed(packed.repartition(n_tasks, key).sortWithinPartitions(key).drop(key))
+
+    def tasks_per_fit(self, n_fits: int) -> int:
+        """How many tasks each of several simultaneous fits should use at most. Every task adds to a fit's shuffles."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(cores / n_fits), math.ceil(self._n_cells() / _MOST_CELLS_PER_TASK))
 
-    def n_tasks(self, n_models: int = 1) -> int:
-        """Into how many tasks to divide the rows when so many fits share the cluster."""
-        n_cells = self.n_rows * len(self.features)
-        idle_cores = min(math.ceil(self._cores / n_models), n_cells // _LEAST_CELLS_PER_TASK)
-        return max(math.ceil(n_cells / _MOST_CELLS_PER_TASK), idle_cores)
+    def _n_cells(self) -> int:
+        return self.n_rows * len(self.features)
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """The number of negative and of positive rows outside the held-out fold."""
         fitted = [(label, size) for fold, label, size in self._sizes if fold != held_out]
         return tuple(sum(size for label, size in fitted if label == wanted) for wanted in (0, 1))
-
-    def require_no_gaps(self) -> None:
-        """Raise if any feature has a gap, which a linear model would take for an enormous value."""
-        if not self.rows.where(F.array_contains(F.unwrap_udt(FEATURES)["values"], GAP)).isEmpty():
-            raise ValueError("Missing values in the training rows")

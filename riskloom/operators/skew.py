@@ -1,5 +1,6 @@
-"""Keys that hold too many rows for one task."""
+"""Sizing tasks, and keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from riskloom.sources.tables import small_table
 
 ROWS_PER_TASK_SETTING = "spark.riskloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 1_000_000
+_MAX_TASKS = 200_000
 
 # Bounds what is collected and broadcast. A key that is not among this many largest ones holds less than one part in
 # this many of the rows, which is no more than its share of any shuffle, so the ordinary path handles it.
@@ -20,6 +22,15 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(rows: DataFrame, n_cells: int, least: int, most: int) -> int:
+    """How many tasks give each at most ``most`` cells, and use idle cores as long as each gets ``least``.
+
+    Adaptive execution sizes tasks by shuffled bytes, which says little where the work is per cell.
+    """
+    idle_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_cells // least)
+    return min(max(math.ceil(n_cells / most), idle_cores, 1), _MAX_TASKS)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], cells_per_row: int = 1) -> DataFrame | None:
     """Count the rows of each key and return ``largest_keys`` of the counts."""
     return largest_keys(rows.groupBy(*keys).agg((F.count("*") * cells_per_row).alias("_size")), keys, "_size")

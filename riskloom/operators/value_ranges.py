@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.operators.skew import rows_per_task
+from riskloom.operators.skew import rows_per_task, tasks_for
 
 # Turns some rows of a table into ``(position, values, labels)`` for each series that they hold.
 Reader = Callable[[pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray]]]
@@ -29,8 +29,9 @@ _ENTRY = np.dtype([("value", "f8"), ("count", "i8")])
 _RUNS = "position int, part int, label int, n_rows bigint, n_present bigint, n_below bigint, entries binary"
 _CHUNK_BYTES = 64 << 20
 _SAMPLES_PER_RANGE = 50
-_LEAST_SERIES_PER_TASK = 40
-_MAX_TASKS = 200_000
+
+# Merging even the shortest series takes as long as this many values do.
+_OVERHEAD_PER_SERIES = 10_000
 
 # Bounds the range bounds that are collected and sent to every task.
 _MAX_RANGES = 16_384
@@ -95,10 +96,10 @@ class Series:
         def measure_range(key, group):
             return pa.Table.from_pylist([{"position": key[0].as_py(), **measure(_merged(group))}], arrow_schema)
 
-        # Runs compress well and are costly to merge, so the number of tasks is set by values and not left to bytes.
-        cores = min(runs.sparkSession.sparkContext.defaultParallelism, math.ceil(self.n_series / _LEAST_SERIES_PER_TASK))
-        n_tasks = min(max(math.ceil(self.n_series * self.n_rows / self._values_per_task()), cores, 1), _MAX_TASKS)
-        return runs.repartition(n_tasks, "position", "part").groupBy("position", "part").applyInArrow(measure_range, result)
+        n_values = self.n_series * max(self.n_rows, _OVERHEAD_PER_SERIES)
+        n_tasks = tasks_for(runs, n_values, least=40 * _OVERHEAD_PER_SERIES, most=16_000_000)
+        groups = runs.repartition(n_tasks, "position", "part").groupBy("position", "part")
+        return groups.applyInArrow(measure_range, result)
 
     def _bounds(self, n_ranges: int) -> dict[int, np.ndarray]:
         """Cuts into ranges of similar size. They come from a sample, and decide only where the work is done."""

@@ -17,11 +17,9 @@ from riskloom.sources.tables import small_table, spread
 LASSO_LOSS_WEIGHT = 0.01
 
 
-def _fit(train: DataFrame, n_features: int) -> tuple[LinearPreparation, TrainingTable, PipelineModel]:
-    preparation = LinearPreparation.fit(train, n_features)
-    table = TrainingTable(preparation.transform(spread(train, APPLICANT)), APPLICANT, TARGET, preparation.features)
-    table.require_no_gaps()
-    return preparation, table, fit_lasso(table, LASSO_LOSS_WEIGHT)
+def _fit(train: DataFrame, n_features: int) -> tuple[TrainingTable, PipelineModel]:
+    table = TrainingTable(spread(train, APPLICANT), APPLICANT, TARGET, LinearPreparation.fit(train, n_features))
+    return table, fit_lasso(table, LASSO_LOSS_WEIGHT)
 
 
 def ks_lasso_holdout(
@@ -39,8 +37,8 @@ def ks_lasso_holdout(
     split = assign_holdout(read_ready_features(spark, data_dir), APPLICANT, TARGET, fraction, seed)
     store = Store(spark, out_dir, "lasso_holdout")
     store.report("split_sizes", split_sizes(split, TARGET))
-    preparation, _, model = _fit(split.where(F.col(SPLIT) == "train"), n_features)
-    scored = model.transform(preparation.transform(spread(split, APPLICANT)))
+    _, model = _fit(split.where(F.col(SPLIT) == "train"), n_features)
+    scored = model.transform(spread(split, APPLICANT))
     scores = store.write("scores", scored.select(APPLICANT, TARGET, SPLIT, SCORE))
     auc = evaluate(scores.where(F.col(SPLIT) == "valid"), TARGET).first().auc
     return scores.withColumn("valid_auc", F.lit(auc).cast("double"))
@@ -48,7 +46,7 @@ def ks_lasso_holdout(
 
 def lasso_coefficients(spark: SparkSession, data_dir: str, n_features: int = 600) -> DataFrame:
     """Fit the lasso model on all labelled rows and show each feature's weight, with the objective that it reached."""
-    _, table, model = _fit(read_ready_features(spark, data_dir), n_features)
+    table, model = _fit(read_ready_features(spark, data_dir), n_features)
     objective = lasso_objective(model, table, LASSO_LOSS_WEIGHT)
     lines = [(name, weight, objective) for name, weight in coefficients(model, table.features).items()]
     return small_table(spark, lines, "feature string, coefficient double, objective double")

@@ -6,6 +6,8 @@ not tell of an unclosed quote. Here each line is judged alone with built-in stri
 spoil its neighbours and a large file spreads over many tasks.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
@@ -28,7 +30,7 @@ def type_lines(lines: DataFrame, schema: StructType, required: str) -> DataFrame
     Columns are found by their name in each file's header, in any letter case; those a file lacks are null. ``reason``
     is null for a good line. Only bad lines keep their ``line_text``.
     """
-    names = F.transform("header", lambda name: F.lower(F.ltrim(name, F.lit(_BYTE_ORDER_MARK))))
+    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase + _BYTE_ORDER_MARK, ascii_lowercase))
     layouts = _headers(lines).select(
         "file_name",
         F.size("header").alias("width"),
