@@ -78,11 +78,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         options = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
         options = {"type": kind}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help="default: %(default)s", **options)
+    flag = "--" + parameter.name.replace("_", "-")
+    command.add_argument(flag, default=default, help="default: %(default)s", **options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result, which also goes to ``result`` in the output folder if there is one."""
+    """Run one job and show the start of its result. With an output folder, all of it goes to ``result`` there."""
     options = vars(build_parser().parse_args(arguments))
     job = find_jobs()[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")

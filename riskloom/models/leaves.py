@@ -1,0 +1,76 @@
+"""Setting the leaf values of several successive trees from one pass over the rows."""
+
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.models.curves import MARGINS, for_tasks
+from riskloom.models.trees import Tree, as_columns, descend, split_features, with_leaf_values
+from riskloom.models.vectors import FEATURES, LABEL
+from riskloom.operators.splits import FOLD
+
+# Keeps Newton steps finite for rows whose probability is all but 0 or 1.
+LEAST_CURVATURE = 1e-6
+
+
+class Stage:
+    """The next trees of one model, whose leaves are numbered in one sequence.
+
+    Their sums have a line per leaf: the curvature of the rows that it shares with each leaf of the earlier trees, on
+    the diagonal its own curvature, and last its gradient.
+    """
+
+    def __init__(self, shapes: Sequence[Tree], held_out: int | None, class_weights: np.ndarray):
+        self.shapes, self.held_out, self.class_weights = shapes, held_out, class_weights
+        firsts = np.cumsum([0, *(len(list(split_features(shape))) + 1 for shape in shapes)]).tolist()
+        self.spans, self.n_leaves = list(pairwise(firsts)), firsts[-1]
+
+    def empty_sums(self) -> np.ndarray:
+        """The sums of no rows."""
+        return np.zeros((self.n_leaves, self.n_leaves + 1))
+
+    def add_rows(self, sums: np.ndarray, batch: pa.RecordBatch, columns: np.ndarray, margins: np.ndarray) -> None:
+        """Add the rows of a batch that are not held out."""
+        fitted = batch[FOLD].to_numpy() != self.held_out
+        labels = batch[LABEL].to_numpy()[fitted]
+        probability = np.exp(-np.logaddexp(0, -margins[fitted]))
+        gradient = self.class_weights[labels] * (probability - labels)
+        curvature = self.class_weights[labels] * np.maximum(probability * (1 - probability), LEAST_CURVATURE)
+
+        leaves = [descend(shape, columns)[fitted] - first for shape, (first, _) in zip(self.shapes, self.spans)]
+        for tree, (first, end) in enumerate(self.spans):
+            sums[first:end, -1] += np.bincount(leaves[tree], gradient, end - first)
+            for earlier, (start, stop) in zip(leaves[: tree + 1], self.spans):
+                shared, pairs = sums[first:end, start:stop], leaves[tree] * (stop - start) + earlier
+                shared += np.bincount(pairs, curvature, shared.size).reshape(shared.shape)
+
+    def solve(self, sums: np.ndarray, learning_rate: float, l1: float, l2: float) -> list[Tree]:
+        """The trees, each leaf being a shrunken Newton step on the gradient that the trees before it leave."""
+        values = np.zeros(self.n_leaves)
+        for first, end in self.spans:
+            gradient = sums[first:end, -1] + (sums[first:end, :first] * values[:first]).sum(axis=1)
+            pull = np.sign(gradient) * np.maximum(np.abs(gradient) - l1, 0)
+            resistance = sums.diagonal()[first:end] + l2
+            np.divide(-learning_rate * pull, resistance, out=values[first:end], where=resistance > 0)
+        return [with_leaf_values(shape, values) for shape in self.shapes]
+
+
+def sum_leaves(rows: DataFrame, stages: Sequence[Stage]) -> list[np.ndarray]:
+    """The sums of every stage over all rows, whose ``margins`` hold the log-odds before each of the stages."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [stage.empty_sums() for stage in stages]
+        for batch in batches:
+            columns = as_columns(batch[FEATURES])
+            for stage, sums, margins in zip(stages, totals, as_columns(batch[MARGINS])):
+                stage.add_rows(sums, batch, columns, margins)
+        yield pa.record_batch({"sums": [b"".join(sums.tobytes() for sums in totals)]})
+
+    # Dense arrays of a fixed size add up fastest in a tree of tasks, which only the RDD API offers.
+    by_task = for_tasks(rows).mapInArrow(sum_partition, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    ends = np.cumsum([stage.empty_sums().size for stage in stages])
+    parts = np.split(by_task.treeReduce(np.add, depth=4), ends[:-1])
+    return [sums.reshape(stage.n_leaves, -1) for stage, sums in zip(stages, parts)]

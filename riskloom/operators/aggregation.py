@@ -7,7 +7,7 @@ large share of the table costs no more than any other. Rows with a null key are
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, literal, quoted
@@ -38,10 +38,13 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str
 
 
 def level_shares(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each key and level that it has, null included: ``occurrences``, ``group_size`` and their ``share``."""
-    counts = count_levels(rows, columns, keys).withColumnRenamed("n_rows", "occurrences")
-    sizes = aggregate(rows, keys, {"group_size": "count(1)"})
-    return counts.join(sizes, list(keys)).withColumn("share", F.col("occurrences") / F.col("group_size"))
+    """For each key and level that it has, null included: ``occurrences``, ``group_size`` and their ``share``.
+
+    Sizes are summed from the counts, so the window sees one row per level however many rows a key has.
+    """
+    counts = count_levels(rows.dropna(subset=list(keys)), columns, keys).withColumnRenamed("n_rows", "occurrences")
+    sized = counts.withColumn("group_size", F.sum("occurrences").over(Window.partitionBy(*keys, "column_name")))
+    return sized.withColumn("share", F.col("occurrences") / F.col("group_size"))
 
 
 def level_labels() -> Column:

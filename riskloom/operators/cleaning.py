@@ -29,14 +29,10 @@ class Fill(FittedStep):
         modes = counts.groupBy("column_name").agg(F.min(F.struct(-F.col("n_rows"), "category"))["category"])
         return cls(dict(modes.collect()))
 
-    @property
-    def unfilled(self) -> list[str]:
-        """The columns for which nothing could be learned."""
-        return [name for name, value in self.learned.items() if value is None]
-
     def _transform(self, rows: DataFrame) -> DataFrame:
         def filled(name: str, value: str | float | None) -> str:
-            return f"coalesce({quoted(name) if isinstance(value, str) else f'double({quoted(name)})'}, {literal(value)})"
+            column = quoted(name) if isinstance(value, str) else f"double({quoted(name)})"
+            return f"coalesce({column}, {literal(value)})"
 
         return with_expressions(rows, {name: filled(name, value) for name, value in self.learned.items()})
 

@@ -83,12 +83,10 @@ def pair_densities(rows: DataFrame, columns: Sequence[str], label: str, n_points
                         }
                     )
 
-    partial = complete.mapInArrow(
-        partial_densities,
-        f"feature_a string, feature_b string, {label} int, point_a int, point_b int, x_a double, x_b double, density double",
-    )
-    total = F.sum("density")
-    return partial.groupBy(*partial.columns[:-1]).agg(F.when(total < _NEGLIGIBLE_DENSITY, 0.0).otherwise(total).alias("density"))
+    point = f"feature_a string, feature_b string, {label} int, point_a int, point_b int, x_a double, x_b double"
+    shares = complete.mapInArrow(partial_densities, f"{point}, density double")
+    total = F.when(F.sum("density") < _NEGLIGIBLE_DENSITY, 0.0).otherwise(F.sum("density"))
+    return shares.groupBy(*shares.columns[:-1]).agg(total.alias("density"))
 
 
 def _values(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -41,7 +41,7 @@ def learn_common_levels(first: DataFrame, second: DataFrame, columns: Sequence[s
 
 
 def learn_levels_in_order(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> dict[str, list[str]]:
-    """The non-null levels by first appearance: by their lowest value of each ``order`` expression in turn, null last."""
+    """The non-null levels by first appearance: by their lowest value of each of ``order`` in turn, null last."""
     names = [f"_order_{index}" for index in range(len(order))]
     cells = melt(rows.withColumns(dict(zip(names, order))), names, columns, "string")
     firsts = cells.groupBy("position", "value").agg(*(F.min(name).alias(name) for name in names))

@@ -91,7 +91,7 @@ def split_report(scored: DataFrame, label: str, metrics: str | Sequence[str] = (
     def value(metric: str, split: str) -> Column:
         return F.max(F.when(F.col(SPLIT) == split, F.col(metric))).alias(f"{split}_value")
 
-    lines = (F.struct(F.lit(metric).alias("metric"), value(metric, "train"), value(metric, "valid")) for metric in metrics)
+    lines = (F.struct(F.lit(name).alias("metric"), value(name, "train"), value(name, "valid")) for name in metrics)
     report = evaluate(scored, label, [SPLIT]).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return report.withColumns({f"{split}_text": as_percent(F.col(f"{split}_value")) for split in ("train", "valid")})
 
@@ -119,5 +119,8 @@ def fold_report(scored: DataFrame, label: str, folds: Sequence[int], scores: str
         .withColumn(FOLD, F.explode(lines))
         .unionByName(blanks, allowMissingColumns=True)
         .groupBy(FOLD)
-        .agg(F.expr("avg(IF(NOT held_out, auc, NULL)) AS train_auc"), F.expr("max(IF(held_out, auc, NULL)) AS valid_auc"))
+        .agg(
+            F.expr("avg(IF(NOT held_out, auc, NULL)) AS train_auc"),
+            F.expr("max(IF(held_out, auc, NULL)) AS valid_auc"),
+        )
     )

@@ -51,7 +51,8 @@ def histograms(rows: DataFrame, series: Mapping[str, Series]) -> DataFrame:
         spec = series[names[position]]
         margin = spec.unit / 2 if low == high else 0.0
         spans.append((position, low - margin, high + margin, spec.bins, float(spec.unit)))
-    grid = F.broadcast(small_table(rows.sparkSession, spans, "position int, low double, high double, bins int, unit double"))
+    schema = "position int, low double, high double, bins int, unit double"
+    grid = F.broadcast(small_table(rows.sparkSession, spans, schema))
 
     counted = values.join(grid, "position").selectExpr(
         "position", "int(least(floor((value - low) * bins / (high - low)) + 1, bins)) AS bin_no", "1 AS n_rows"

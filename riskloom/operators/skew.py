@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.sources.tables import small_table
@@ -55,6 +55,10 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, keys, "left")
     n_tasks = F.coalesce("_n_tasks", F.lit(1))
-    spread = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_tasks))
-    copies = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_tasks - 1)))
-    return spread.drop("_n_tasks").join(copies.drop("_n_tasks"), [*keys, "_salt"], "left").drop("_salt")
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_n_tasks")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_tasks))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
+    return spread.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -51,7 +51,8 @@ def assign_folds(
         # Each class hands out its surplus rows where the previous class stopped, which keeps the totals level.
         dealt, result = 0, {}
         for stratum, count in sorted(counts.items()):
-            result[stratum] = [count // n_folds + ((fold - dealt) % n_folds < count % n_folds) for fold in range(n_folds)]
+            even, surplus = divmod(count, n_folds)
+            result[stratum] = [even + ((fold - dealt) % n_folds < surplus) for fold in range(n_folds)]
             dealt += count
         return result
 

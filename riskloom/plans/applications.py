@@ -90,9 +90,11 @@ def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     train, test = store.write_all(train=train, test=test)
 
     tables = {"raw_train": raw_train, "raw_test": raw_test, "train": train, "test": test}
-    counts = dict(zip(tables, concurrently(spark, *(rows.count for rows in tables.values()))))
-    store.report("shapes", {name: {"rows": counts[name], "columns": len(rows.columns)} for name, rows in tables.items()})
-    return list_indicators(stack(train, test), encoder).select(*IDENTITY, *measures(raw_train), ANOMALY_FLAG, "indicators")
+    counts = concurrently(spark, *(rows.count for rows in tables.values()))
+    shapes = ({"rows": count, "columns": len(rows.columns)} for rows, count in zip(tables.values(), counts))
+    store.report("shapes", dict(zip(tables, shapes)))
+    listed = list_indicators(stack(train, test), encoder)
+    return keep_columns(listed, [*IDENTITY, *measures(raw_train), ANOMALY_FLAG, "indicators"])
 
 
 def application_block(train: DataFrame, test: DataFrame, with_null: bool = False) -> tuple[DataFrame, OneHot]:
@@ -144,7 +146,8 @@ def one_hot_common_levels(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     train, test, encoder = encode_pair(*read_applications(spark, data_dir), "one_hot")
     written = stack(*Store(spark, out_dir, "one_hot").write_all(train=train, test=test))
-    return written.select(*IDENTITY, encoder.active_labels().alias("indicators"), F.lit(len(encoder.names)).alias("n_indicators"))
+    total = F.lit(len(encoder.names)).alias("n_indicators")
+    return written.select(*IDENTITY, encoder.active_labels().alias("indicators"), total)
 
 
 def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -166,7 +169,8 @@ def impute_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     fills = concurrently(
         spark, partial(Fill.with_modes, train, categories(train)), partial(Fill.with_medians, train, measures(train))
     )
-    return keep_columns(PipelineModel(fills).transform(stack(train, test)), [*IDENTITY, *categories(train), *measures(train)])
+    filled = PipelineModel(fills).transform(stack(train, test))
+    return keep_columns(filled, [*IDENTITY, *categories(train), *measures(train)])
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +229,7 @@ def lending_ratios() -> dict[str, Column]:
 
 
 def added_features(train: DataFrame, feature_set: str) -> dict[str, Column]:
-    """What a feature set adds to raw applications: nothing (``'base'``), the ``'polynomial'`` products or ``'ratios'``."""
+    """What a feature set adds to applications: nothing (``'base'``), ``'polynomial'`` products or ``'ratios'``."""
     if feature_set not in FEATURE_SETS:
         raise ValueError(f"feature_set must be one of {FEATURE_SETS}, not {feature_set!r}")
     if feature_set == "polynomial":

@@ -78,7 +78,7 @@ def ks_gaps(source: str) -> str:
 
 
 def auc_by(groups: str, source: str) -> str:
-    """A subquery with the rank-sum ``auc`` of ``score`` against ``target`` per group, and its fraction ``wins/pairs``."""
+    """A subquery with the rank-sum ``auc`` of ``score`` per group, and its exact fraction ``wins/pairs``."""
     return f"""(
         SELECT {groups}, sum(target * (2 * lowest + tied - 1)) - sum(target) * (sum(target) + 1) AS wins,
                2 * sum(target) * sum(1 - target) AS pairs, wins / nullif(pairs, 0) AS auc

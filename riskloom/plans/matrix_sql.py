@@ -26,7 +26,8 @@ _APPLICATION = [
 _WIDE = f"""(
     WITH credits_by_block AS ({history_sql.BUREAU_FEATURES}),
     earlier_by_block AS ({history_sql.PREVIOUS_APPLICATION_FEATURES})
-    SELECT base.*, {", ".join(f"{value} AS {name}" for name, value in _HISTORY.items())}, {each("@", PAY_STATUS_NUMBERS)}
+    SELECT base.*, {", ".join(f"{value} AS {name}" for name, value in _HISTORY.items())},
+           {each("@", PAY_STATUS_NUMBERS)}
     FROM ({APPLICATION_FEATURES}) AS base
     {each("LEFT JOIN (FROM credits_by_block WHERE block = '@') AS @ USING (sk_id_curr)", _BUREAU_BLOCKS, " ")}
     {each("LEFT JOIN (FROM earlier_by_block WHERE block = '@') AS @ USING (sk_id_curr)", _PREVIOUS_BLOCKS, " ")}

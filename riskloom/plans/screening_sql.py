@@ -6,7 +6,9 @@ _BOTH = """(
     SELECT 'train' AS origin, * FROM features_train_revised
     UNION ALL BY NAME SELECT 'test' AS origin, * FROM features_test_revised
 )"""
-_CELLS = f"""(SELECT * REPLACE ({finite("v")} AS v) FROM {cells(_BOTH, "sk_id_curr, origin, target", READY_FEATURES)})"""
+_CELLS = f"""(
+    SELECT * REPLACE ({finite("v")} AS v) FROM {cells(_BOTH, "sk_id_curr, origin, target", READY_FEATURES)}
+)"""
 _TRAIN = f"(FROM {_CELLS} WHERE origin = 'train')"
 _CLIPPED = f"""(
     SELECT sk_id_curr, origin, target, c, CASE WHEN v < low THEN low WHEN v > high THEN high ELSE v END AS v

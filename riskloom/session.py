@@ -22,7 +22,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The results of the actions, whose Spark jobs are submitted together so that none waits for another's last task."""
+    """The results of the actions, whose Spark jobs are submitted together to keep all cores busy."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

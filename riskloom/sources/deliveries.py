@@ -112,8 +112,8 @@ def _split(lines: DataFrame) -> DataFrame:
     """Add ``fields``, still quoted. An unclosed quote makes the rest of the line one field."""
     text = F.col("line_text")
     fields = F.when(text.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1))
-    trimmed = lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
-    return trimmed.withColumn("fields", fields.otherwise(F.split(text, ",")))
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", trimmed).withColumn("fields", fields.otherwise(F.split(text, ",")))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _convert(text: Column, data_type: DataType) -> Column:
 
 
 def _whole_decimal(text: Column) -> Column:
-    """The value of text such as ``-12.0`` or ``1.5e3`` if it is whole, judged on its digits since a cast would round."""
+    """The value of text such as ``-12.0`` or ``1.5e3`` if it is whole, judged on its digits as a cast would round."""
     whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))

@@ -1,4 +1,4 @@
-"""The incremental jobs by folder: ``landing_dir`` receives new Parquet files, and ``data_dir`` has the static tables."""
+"""The incremental jobs by folder: ``landing_dir`` receives new Parquet files, ``data_dir`` has the static tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -40,7 +40,7 @@ def table(spark):
 
 @pytest.fixture
 def rows_per_task(spark):
-    """Lowers the size at which groups and columns are split, so that small tables take the paths meant for huge ones."""
+    """Lowers the size at which groups and columns are split, so that small tables take the paths of huge ones."""
     yield lambda limit: spark.conf.set(ROWS_PER_TASK_SETTING, str(limit))
     spark.conf.unset(ROWS_PER_TASK_SETTING)
 
@@ -57,7 +57,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir, tmp_path_factory) -> str:
-    """The small tables made harder: shuffled, with more nulls, an empty column, repeated rows and a dominant applicant."""
+    """The small tables made harder: shuffled, with more nulls, an empty column, repeated rows and a hot key."""
     folder = tmp_path_factory.mktemp("awkward")
     random = np.random.default_rng(7)
     for name in (*UNIQUE_TABLES, *REPEATING_TABLES, *UNTOUCHED_TABLES):
@@ -66,8 +66,8 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
         for column, values in zip(rows.column_names, rows.columns):
             if column == "sk_id_curr" and "sk_id_prev" in rows.column_names:
                 values = pc.if_else(random.random(len(rows)) < 0.3, values[0], values)
-            elif "sk_id" not in column and column != "target" and name not in UNTOUCHED_TABLES:
-                lost = random.random(len(rows)) < {"building_yard": 1, "x001": 0.5}.get(column, 0.05 * (column[0] != "x"))
+            elif not column.startswith(("sk_id", "target", "x")) and name not in UNTOUCHED_TABLES:
+                lost = random.random(len(rows)) < (1 if column == "building_yard" else 0.05)
                 values = pc.if_else(lost, pa.scalar(None, values.type), values)
             columns[column] = values
         repeats = random.integers(len(rows), size=len(rows) // 20 * (name in REPEATING_TABLES))

@@ -84,7 +84,7 @@ def records_by_hand(folder: str):
         texts = lines.sort_values("line_no").set_index("line_id").line_text.str.removesuffix("\r")
         (_, header), *data = ((line_id, split_by_hand(text)) for line_id, text in texts.items() if text)
         whole = {line_id: fields for line_id, fields in data if fields and len(fields) <= len(header)}
-        present = {n: {c: text for c, text in zip(header, fields) if text not in MISSING} for n, fields in whole.items()}
+        present = {n: {c: v for c, v in zip(header, fields) if v not in MISSING} for n, fields in whole.items()}
         yield name, header, present
 
 

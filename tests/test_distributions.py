@@ -84,7 +84,8 @@ def test_sketches_keep_their_error_bound(rows, sample, rows_per_task, limit):
         assert abs(line.auc - pairwise_auc(labels[present], values)) < 0.05
         for probability, estimate in zip(PROBABILITIES, line.lower_quantiles):
             assert estimate in values
-            assert np.mean(values < estimate) <= probability + 0.05 and np.mean(values <= estimate) >= probability - 0.05
+            assert np.mean(values < estimate) <= probability + 0.05
+            assert np.mean(values <= estimate) >= probability - 0.05
 
 
 def test_quantiles_interpolate_and_are_none_without_values(table):

@@ -15,6 +15,7 @@ def store(spark, tmp_path):
 
 def test_csv_round_trip_loses_nothing(store, table):
     texts = [None, "", " ", "nan", "null", 'a,"b"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " pad ", "#x", "é"]
+    texts += ["cr\ronly", "end\r", "\n", '"', '""', "\t", "nul\x00", "\ufeffmark", "x" * 20_000]
     numbers = [0.1, -0.0, 5e-324, 1.7976931348623157e308, float("inf"), None]
     rows = table("text string, x double, id int", *((text, numbers[n % 6], n) for n, text in enumerate(texts)))
     read_back = store.write_csv("t", rows)
