@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,13 @@ class Vectorize(FittedStep):
         return rows.withColumn(FEATURES, array_to_vector(self.cells()))
 
 
+def _compressed(rows: DataFrame, size: int) -> DataFrame:
+    """Make the vectors sparse where that is smaller, as it is for indicators and level shares."""
+    sized = VectorSizeHint(inputCol=FEATURES, size=size, handleInvalid="optimistic").transform(rows)
+    assembled = VectorAssembler(inputCols=[FEATURES], outputCol="_compressed").transform(sized)
+    return assembled.withColumn(FEATURES, F.col("_compressed")).withMetadata(FEATURES, {}).drop("_compressed")
+
+
 class TrainingTable:
     """Labelled rows as ``fold``, ``label`` and ``features``, packed once for any number of fits.
 
@@ -59,14 +67,20 @@ class TrainingTable:
         if not self.n_rows or not self.features:
             raise ValueError("There is nothing to learn from: training needs labelled rows and features")
 
-        packed = self.vectorizer.transform(rows).select(key, *marks, FEATURES)
+        packed = _compressed(self.vectorizer.transform(rows).select(key, *marks, FEATURES), len(self.features))
         n_tasks = tasks_for(rows, self._n_cells(), _LEAST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK)
         self.rows = checkpointed(packed.repartition(n_tasks, key).sortWithinPartitions(key).drop(key))
 
     def tasks_per_fit(self, n_fits: int) -> int:
         """How many tasks each of several simultaneous fits should use at most. Every task adds to a fit's shuffles."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(math.ceil(cores / n_fits), math.ceil(self._n_cells() / _MOST_CELLS_PER_TASK))
+        return max(math.ceil(self._cores() / n_fits), math.ceil(self._n_cells() / _MOST_CELLS_PER_TASK))
+
+    def is_small(self) -> bool:
+        """Whether one task per core covers the table, so that it stays in memory and a pass over it is cheap."""
+        return self._n_cells() <= self._cores() * _MOST_CELLS_PER_TASK
+
+    def _cores(self) -> int:
+        return self.rows.sparkSession.sparkContext.defaultParallelism
 
     def _n_cells(self) -> int:
         return self.n_rows * len(self.features)

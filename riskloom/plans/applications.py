@@ -14,7 +14,7 @@ from riskloom.operators.encoding import LevelCodes, OneHot, learn_common_levels,
 from riskloom.operators.fitted import FittedStep
 from riskloom.session import concurrently
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, spread
 
 IDENTITY = (APPLICANT, ORIGIN, TARGET)
 ANOMALY_FLAG = "days_employed_anom"
@@ -34,9 +34,14 @@ AFFORDABILITY_RATIOS = {
 }
 
 
-def read_applications(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw labelled applications, ready for the wide projections that encode them."""
+    return spread(read_table(spark, data_dir, "application_train"), APPLICANT)
+
+
+def read_applications(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw train and test applications."""
-    return [read_table(spark, data_dir, f"application_{origin}") for origin in ("train", "test")]
+    return read_train(spark, data_dir), read_table(spark, data_dir, "application_test")
 
 
 class RepairAnomalies(FittedStep):

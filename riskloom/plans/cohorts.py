@@ -12,6 +12,7 @@ from riskloom.operators.encoding import Levels, OneHot, learn_levels
 from riskloom.operators.gaps import dense_columns
 from riskloom.operators.joins import attach_blocks
 from riskloom.operators.ordering import mark_ends
+from riskloom.plans.applications import read_train
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table, small_table
 
@@ -41,14 +42,14 @@ def impute_by_cohort(rows: DataFrame, name: str, store: Store) -> DataFrame:
 
 def cohort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application the key and the size of its cohort."""
-    train = read_table(spark, data_dir, "application_train")
+    train = read_train(spark, data_dir)
     keyed = train.select(APPLICANT, cohort_key(cohort_levels(train)).alias(COHORT_KEY))
     return fill_by_cohort(keyed, [], spread_by=[APPLICANT]).select(APPLICANT, COHORT_KEY, COHORT_SIZE)
 
 
 def cohort_imputed_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the numeric gaps of applications with their cohort's means, and write ``application_train_imputed``."""
-    train = read_table(spark, data_dir, "application_train")
+    train = read_train(spark, data_dir)
     store = Store(spark, out_dir, "cohort_applications")
     imputed = store.write("application_train_imputed", impute_by_cohort(train, "application_train", store))
     return keep_columns(imputed, [APPLICANT, TARGET, COHORT_SIZE, *measures(train)])
@@ -65,7 +66,7 @@ def cohort_imputed_history(
 
     Writes ``<table>_imputed`` with all application columns as well.
     """
-    rows, train = read_table(spark, data_dir, table), read_table(spark, data_dir, "application_train")
+    rows, train = read_table(spark, data_dir, table), read_train(spark, data_dir)
     store = Store(spark, out_dir, "cohort_history")
     aggregates = {f"{prefix}_size": "count(1)"} | statistics_of(dict.fromkeys(measures(rows), ("mean", "min", "max")))
     block = aggregate(impute_by_cohort(rows, table, store), [APPLICANT], aggregates)

@@ -1,5 +1,6 @@
 """Raw tables from a folder of Parquet or headed CSV."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -53,9 +54,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table that is stored in too few pieces over all cores, ahead of costly work on each row.
+    """Deal a table of a few megabytes over all cores, ahead of costly work on each row.
 
-    A table of any real size already has more pieces than there are cores, and is left alone.
+    Such a table is usually a single Parquet row group, which one task reads. Larger and tiny tables are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.select(key).rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    megabytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) / 2**20
+    return rows.repartition(min(cores, math.ceil(4 * megabytes)), key) if 1 <= megabytes <= 64 else rows

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from riskloom.models.boosting import BoostingSettings, Run, boost
 from riskloom.models.curves import stopping_point
 from riskloom.models.search import Range, next_trial
-from riskloom.models.trees import descend, tree_shapes
+from riskloom.models.trees import as_columns, descend, tree_shapes
 from riskloom.models.vectors import GAP, TrainingTable
 from tests.helpers import pairwise_auc
 
@@ -62,6 +63,14 @@ def fits(training):
     return dict(zip(RUNS, boost(training, list(RUNS.values()))))
 
 
+def test_sparse_and_dense_training_rows_reach_tasks_alike(table):
+    lines = [(0, 1, 0.0, 0.0, 0.0, 0.0), (1, 0, 1.0, 2.0, None, 4.0), (2, 0, 0.0, 0.0, 5.0, 0.0)]
+    training = TrainingTable(table("id int, y int, a double, b double, c double, d double", *lines), "id", "y", "abcd")
+    vectors = training.rows.select(F.unwrap_udt("features")).toArrow()[0].combine_chunks()
+    assert len(vectors.field("type").unique()) == 2
+    assert as_columns(vectors).T.tolist() == [[0, 0, 0, 0], [1, 2, GAP, 4], [0, 0, 5, 0]]
+
+
 def test_tree_shapes_send_rows_where_mllib_does(training):
     forest = RandomForestRegressor(numTrees=3, maxDepth=3, leafCol="leaves", seed=1).fit(training.rows)
     scored = forest.transform(training.rows).collect()
