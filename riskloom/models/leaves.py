@@ -1,10 +1,12 @@
 """Setting the leaf values of several successive trees from one pass over the rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from riskloom.models.curves import MARGINS, for_tasks
@@ -15,6 +17,9 @@ from riskloom.operators.splits import FOLD
 # Keeps Newton steps finite for rows whose probability is all but 0 or 1.
 LEAST_CURVATURE = 1e-6
 
+_SLICES = "start bigint, tasks bigint, sums binary"
+_SLICE_LENGTH = 32_768
+
 
 class Stage:
     """The next trees of one model, whose leaves are numbered in one sequence.
@@ -58,8 +63,13 @@ class Stage:
         return [with_leaf_values(shape, values) for shape in self.shapes]
 
 
-def sum_leaves(rows: DataFrame, stages: Sequence[Stage]) -> list[np.ndarray]:
-    """The sums of every stage over all rows, whose ``margins`` hold the log-odds before each of the stages."""
+def sum_leaves(rows: DataFrame, stages: Sequence[Stage], n_tasks: int, fan_in: int = 256) -> list[np.ndarray]:
+    """The sums of every stage over all rows, whose ``margins`` hold the log-odds before each of the stages.
+
+    Each of at most ``n_tasks`` tasks sums its own rows. Their results are added up slice by slice, first in groups of
+    ``fan_in`` tasks, so that only the totals are collected.
+    """
+    n_groups = math.ceil(n_tasks / fan_in)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [stage.empty_sums() for stage in stages]
@@ -67,10 +77,18 @@ def sum_leaves(rows: DataFrame, stages: Sequence[Stage]) -> list[np.ndarray]:
             columns = as_columns(batch[FEATURES])
             for stage, sums, margins in zip(stages, totals, as_columns(batch[MARGINS])):
                 stage.add_rows(sums, batch, columns, margins)
-        yield pa.record_batch({"sums": [b"".join(sums.tobytes() for sums in totals)]})
-
-    # Dense arrays of a fixed size add up fastest in a tree of tasks, which only the RDD API offers.
-    by_task = for_tasks(rows).mapInArrow(sum_partition, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    ends = np.cumsum([stage.empty_sums().size for stage in stages])
-    parts = np.split(by_task.treeReduce(np.add, depth=4), ends[:-1])
+        flat, group = np.concatenate(totals, axis=None), TaskContext.get().partitionId() % n_groups
+        for start in range(0, len(flat), _SLICE_LENGTH):
+            sums = flat[start : start + _SLICE_LENGTH]
+            yield pa.record_batch({"start": [start], "tasks": [group], "sums": [sums.tobytes()]})
+
+    def add_up(key, parts):
+        total = sum(map(np.frombuffer, parts["sums"].to_numpy()))
+        return pa.table({"start": [key[0]], "tasks": [0], "sums": [total.tobytes()]})
+
+    slices = for_tasks(rows).coalesce(n_tasks).mapInArrow(sum_partition, _SLICES)
+    for _ in range(2 if n_groups > 1 else 1):
+        slices = slices.groupBy("start", "tasks").applyInArrow(add_up, _SLICES)
+    flat = np.frombuffer(b"".join(row.sums for row in sorted(slices.collect())))
+    parts = np.split(flat, np.cumsum([stage.empty_sums().size for stage in stages])[:-1])
     return [sums.reshape(stage.n_leaves, -1) for stage, sums in zip(stages, parts)]

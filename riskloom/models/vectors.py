@@ -24,6 +24,7 @@ GAP = -1e300
 
 _MOST_CELLS_PER_TASK = 16_000_000
 _LEAST_CELLS_PER_TASK = 300_000
+_CELLS_PER_TREE_TASK = 256_000_000
 
 
 def feature_cells(columns: Sequence[str]) -> Column:
@@ -72,8 +73,11 @@ class TrainingTable:
         self.rows = checkpointed(packed.repartition(n_tasks, key).sortWithinPartitions(key).drop(key))
 
     def tasks_per_fit(self, n_fits: int) -> int:
-        """How many tasks each of several simultaneous fits should use at most. Every task adds to a fit's shuffles."""
-        return max(math.ceil(self._cores() / n_fits), math.ceil(self._n_cells() / _MOST_CELLS_PER_TASK))
+        """How many tasks each of several simultaneous tree fits should use at most.
+
+        Every task shuffles a whole set of histograms however few rows it has, so fits take several partitions per task.
+        """
+        return max(math.ceil(self._cores() / n_fits), math.ceil(self._n_cells() / _CELLS_PER_TREE_TASK))
 
     def is_small(self) -> bool:
         """Whether one task per core covers the table, so that it stays in memory and a pass over it is cheap."""

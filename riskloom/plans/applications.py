@@ -185,6 +185,13 @@ def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_columns(scaled, [*IDENTITY, *measures(train)])
 
 
+def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize the numeric columns of train and test by the train mean and population deviation."""
+    train, test = read_applications(spark, data_dir)
+    scaled = Scale.to_standard(train, measures(train)).transform(stack(train, test))
+    return keep_columns(scaled, [*IDENTITY, *measures(train)])
+
+
 class ScorePolynomials(FittedStep):
     """Appends all products up to degree three of the outside scores and age. State: ``{input: train median}``.
 

@@ -92,6 +92,16 @@ SELECT sk_id_curr, origin, target,
 FROM {BOTH_APPLICATIONS} AS a, low, high
 """
 
+SCALE_STANDARD = f"""
+WITH centre AS (SELECT {each("avg(@) AS @", APPLICATION_NUMBERS)} FROM application_train),
+deviation AS (
+    SELECT {each("CASE WHEN min(@) < max(@) THEN stddev_pop(@) ELSE 1 END AS @", APPLICATION_NUMBERS)}
+    FROM application_train
+)
+SELECT sk_id_curr, origin, target, {each("(a.@ - centre.@) / deviation.@ AS @", APPLICATION_NUMBERS)}
+FROM {BOTH_APPLICATIONS} AS a, centre, deviation
+"""
+
 _INPUTS = [*SCORES, "days_birth"]
 _EXPONENTS = sorted((powers for powers in product((3, 2, 1, 0), repeat=4) if sum(powers) <= 3), key=sum)
 PRODUCTS = {

@@ -1,24 +1,40 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.checkpoint.compress": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
+# Rows of hundreds of columns touch many pages of memory and need much generated code.
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
+
+def build_session() -> SparkSession:
+    """Start or reuse a session on whatever master ``spark-submit`` was given."""
+    return SparkSession.builder.appName("riskloom").config(map=_SETTINGS).getOrCreate()
+
+
+def local_session(cores: int | None = None, memory: str = "6g") -> SparkSession:
+    """Start or reuse a session on this machine alone, by default on all its cores."""
+    cores = cores or os.cpu_count()
+    sizing = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS,
     }
-    builder = SparkSession.builder.appName("riskloom").config(map=defaults | settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("riskloom").master(f"local[{cores}]")
+    return builder.config(map=_SETTINGS | sizing).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

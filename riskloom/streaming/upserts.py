@@ -14,7 +14,8 @@ class UpsertTable:
     """Each batch is written as a new version that holds only its own rows, and a key's newest row wins on reading.
 
     A merge therefore costs what the batch holds and not what the table does, and a stop leaves the last complete
-    table. Once ``max_layers`` versions would have to be read, the next merge folds them into one.
+    table. Once ``max_layers`` versions would have to be read, the next merge folds them into one. Versions older
+    than the last such fold are never read again, and may be cleared by whoever keeps the folder.
     """
 
     def __init__(self, store: Store, name: str, key: str, max_layers: int = 16):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators.skew import ROWS_PER_TASK_SETTING
-from riskloom.session import build_session
+from riskloom.session import local_session
 from riskloom.sources.tables import small_table
 
 UNIQUE_TABLES = (
@@ -27,7 +27,7 @@ UNTOUCHED_TABLES = ("user_behaviour_pay_status", "application_csv_lines")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = local_session(8)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.boosting import BoostingSettings, Run, boost
 from riskloom.models.curves import stopping_point
+from riskloom.models.leaves import Stage, sum_leaves
 from riskloom.models.search import Range, next_trial
 from riskloom.models.trees import as_columns, descend, tree_shapes
 from riskloom.models.vectors import GAP, TrainingTable
@@ -98,6 +99,13 @@ def test_leaf_values_are_penalized_newton_steps_on_the_fitted_rows(fits, data, c
         margin, gradient = margin + step, gradient + curvature * step
 
 
+def test_leaf_sums_are_the_same_however_many_tasks_add_them_up(training):
+    rows = training.rows.withColumn("margins", F.array(F.lit(0.0)))
+    stages = [Stage([[0, 0.0, 0, 1], [2, 0.5, 2, 3]], None, np.ones(2))]
+    (direct,), (by_groups,) = sum_leaves(rows, stages, n_tasks=1), sum_leaves(rows, stages, n_tasks=6, fan_in=2)
+    assert by_groups == pytest.approx(direct) and direct.diagonal().sum() == pytest.approx(2 * 3000 / 4)
+
+
 def test_curve_holds_the_exact_metrics_of_every_round(fits, data, columns):
     fit = fits["staged"]
     margins = fit.base + np.cumsum([descend(tree, columns) for tree in fit.trees], axis=0)

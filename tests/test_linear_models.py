@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from riskloom.plans import baselines, lasso
+from riskloom.plans.screening import LinearPreparation
 from riskloom.plans.screening_sql import STANDARDIZED_TOP_FEATURES
 from riskloom.sources.store import Store
 from tests.helpers import open_tables, pairwise_auc, ridge_scores_by_hand
@@ -43,6 +45,12 @@ def test_lasso_reaches_the_minimum_of_its_objective(spark, small_dir):
     assert 0 < np.count_nonzero(beta) < len(beta) / 2
 
 
+def test_a_gap_that_survives_filling_fails_the_job(table):
+    unfillable = LinearPreparation({"x": [0.0, 1.0, None, 0.0, 1.0]})
+    with pytest.raises(SparkRuntimeException, match="gap survived"):
+        table("x double", (None,)).select(unfillable.cells()).collect()
+
+
 def test_lasso_holdout_reports_the_auc_of_its_own_scores(spark, awkward_dir, tmp_path):
     rows = lasso.ks_lasso_holdout(spark, awkward_dir, tmp_path, n_features=50).toPandas()
     valid = rows[rows.split == "valid"]
