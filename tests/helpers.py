@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from riskloom.plans.screening_sql import STANDARDIZED_TOP_FEATURES
+
 _SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
 
 
@@ -81,3 +83,29 @@ def ridge_scores_by_hand(folder: Path | str) -> pd.Series:
         hessian = (train.T * probability * (1 - probability)) @ train + penalty
         beta -= np.linalg.solve(hessian, train.T @ (probability - labels) + penalty @ beta)
     return pd.Series(1 / (1 + np.exp(-design @ beta)), rows.index)
+
+
+def assert_lasso_is_optimal(coefficients: DataFrame, folder: Path | str) -> None:
+    """The coefficients are sparse, state their objective truly, and do as well as accelerated proximal descent."""
+    with open_tables(folder) as connection:
+        prepared = connection.sql(STANDARDIZED_TOP_FEATURES).filter("origin = 'train'").df()
+    design = np.c_[np.stack(prepared.features), np.ones(len(prepared))]
+    labels = prepared.target.to_numpy(int)
+    weight = 0.01 * len(labels) / (2 * np.bincount(labels)[labels])
+    penalized = np.arange(design.shape[1]) < design.shape[1] - 1
+
+    def objective(beta):
+        return np.abs(beta[penalized]).sum() + weight @ np.logaddexp(0, (1 - 2 * labels) * (design @ beta))
+
+    step = 4 / np.linalg.norm(design * np.sqrt(weight)[:, None], 2) ** 2
+    best = previous = np.zeros(design.shape[1])
+    for n in range(500):
+        ahead = best + n / (n + 3) * (best - previous)
+        moved = ahead - step * ((weight * (1 / (1 + np.exp(-(design @ ahead))) - labels)) @ design)
+        best, previous = np.sign(moved) * np.maximum(np.abs(moved) - step * penalized, 0), best
+
+    found = coefficients.toPandas().set_index("feature")
+    beta = found.coefficient[[*sorted(found.index.drop("intercept")), "intercept"]].to_numpy()
+    assert np.allclose(found.objective, objective(beta), rtol=1e-9, atol=0)
+    assert objective(beta) <= 1.0001 * objective(best), f"{objective(beta)} against {objective(best)}"
+    assert 0 < np.count_nonzero(beta) < len(beta)

@@ -1,15 +1,13 @@
 """The logistic jobs against their objectives, minimized independently in NumPy."""
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from riskloom.plans import baselines, lasso
 from riskloom.plans.screening import LinearPreparation
-from riskloom.plans.screening_sql import STANDARDIZED_TOP_FEATURES
 from riskloom.sources.store import Store
-from tests.helpers import open_tables, pairwise_auc, ridge_scores_by_hand
+from tests.helpers import assert_lasso_is_optimal, pairwise_auc, ridge_scores_by_hand
 
 
 def test_ridge_scores_are_those_of_the_unique_optimum(spark, awkward_dir, tmp_path):
@@ -23,26 +21,9 @@ def test_ridge_scores_are_those_of_the_unique_optimum(spark, awkward_dir, tmp_pa
 
 
 def test_lasso_reaches_the_minimum_of_its_objective(spark, small_dir):
-    with open_tables(small_dir) as connection:
-        prepared = connection.sql(STANDARDIZED_TOP_FEATURES).filter("origin = 'train'").df()
-    design = np.c_[np.stack(prepared.features), np.ones(len(prepared))]
-    labels = prepared.target.to_numpy(int)
-    weight = 0.01 * len(labels) / (2 * np.bincount(labels)[labels])
-    penalized = np.arange(design.shape[1]) < design.shape[1] - 1
-
-    def objective(beta):
-        return np.abs(beta[penalized]).sum() + weight @ np.logaddexp(0, (1 - 2 * labels) * (design @ beta))
-
-    step, best = 4 / np.linalg.norm(design * np.sqrt(weight)[:, None], 2) ** 2, np.zeros(design.shape[1])
-    for _ in range(2000):
-        moved = best - step * ((weight * (1 / (1 + np.exp(-(design @ best))) - labels)) @ design)
-        best = np.sign(moved) * np.maximum(np.abs(moved) - step * penalized, 0)
-
-    found = lasso.lasso_coefficients(spark, small_dir).toPandas().set_index("feature")
-    beta = found.coefficient[[*sorted(found.index.drop("intercept")), "intercept"]].to_numpy()
-    assert found.objective.to_numpy() == pytest.approx(objective(beta), rel=1e-9)
-    assert objective(beta) <= 1.001 * objective(best)
-    assert 0 < np.count_nonzero(beta) < len(beta) / 2
+    found = lasso.lasso_coefficients(spark, small_dir)
+    assert_lasso_is_optimal(found, small_dir)
+    assert found.where("coefficient != 0").count() < found.count() / 2
 
 
 def test_a_gap_that_survives_filling_fails_the_job(table):
