@@ -8,6 +8,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ from riskloom.plans import (
     screening,
     tuning,
 )
-from riskloom.session import build_session
+from riskloom.session import build_session, local_session
 from riskloom.sources.store import Store
 from riskloom.streaming import jobs as incremental
 
@@ -51,6 +52,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk features and models on Apache Spark.")
+    parser.add_argument("--local", metavar="MEMORY", help="run on all cores of this machine with so much memory, as 8g")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job).replace("%", "%%")
@@ -73,7 +75,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if kind is bool:
         options = {"action": argparse.BooleanOptionalAction}
     elif is_dataclass(kind):
-        options = {"type": lambda text: replace(default, **json.loads(text)), "metavar": "JSON"}
+        options = {"type": partial(_changed_settings, default), "metavar": "JSON"}
     elif typing.get_origin(kind) is tuple:
         options = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
@@ -82,6 +84,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(flag, default=default, help="default: %(default)s", **options)
 
 
+def _changed_settings(default, text: str):
+    changes = json.loads(text).items()
+    return replace(default, **{name: tuple(value) if isinstance(value, list) else value for name, value in changes})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result. With an output folder, all of it goes to ``result`` there."""
     options = vars(build_parser().parse_args(arguments))
@@ -89,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = local_session(memory=options["local"]) if options["local"] else build_session()
     result = job(spark, **{name: value for name, value in options.items() if name in job.__annotations__})
     if options["out_dir"] and job.__module__ != incremental.__name__:
         result = Store(spark, options["out_dir"]).write("result", result)

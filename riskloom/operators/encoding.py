@@ -20,6 +20,10 @@ MAX_LEVELS = 20_000
 NULL_LEVEL = "nan"
 
 
+class TooManyLevels(ValueError):
+    """The text has more than ``MAX_LEVELS`` levels."""
+
+
 def count_levels(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` per ``column_name`` and ``category``, null included, within each value of the keys."""
     counts = melt(rows, keys, columns, "string").groupBy(*keys, "position", "value").agg(F.count("*").alias("n_rows"))
@@ -55,7 +59,7 @@ def learn_levels_in_order(rows: DataFrame, columns: Sequence[str], order: Sequen
 def _collect_levels(levels: DataFrame, columns: Sequence[str]) -> list[Row]:
     found = levels.where("value IS NOT NULL").limit(MAX_LEVELS + 1).collect()
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"{list(columns)} hold more than {MAX_LEVELS} levels; leave out identifiers and free text")
+        raise TooManyLevels(f"{list(columns)} hold over {MAX_LEVELS} levels; leave out identifiers and free text")
     return found
 
 
@@ -151,12 +155,6 @@ class LevelCodes(FittedStep):
         }
         return count_levels(with_expressions(rows, uncoded), list(uncoded)).where("category IS NOT NULL")
 
-    def require_known(self, rows: DataFrame) -> None:
-        """Raise if the rows hold a level that has no code."""
-        examples = self.unseen_levels(rows).orderBy("column_name", "category").limit(10).collect()
-        if examples:
-            raise ValueError(f"Unseen levels: {[level_label(row.column_name, row.category) for row in examples]}")
-
     def _codes(self) -> dict[str, str]:
         return {column: level_code(column, **coding) for column, coding in self.learned.items()}
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import elapsed_days, is_sentinel, monomials, ratios, sentinel_to_null
 from riskloom.lending import APPLICANT, NO_DATE, OUTSIDE_SCORES, TARGET, categories, measures
 from riskloom.operators.cleaning import Fill, Scale
+from riskloom.operators.code_tables import CodeTable, fit_label_codes, require_known
 from riskloom.operators.columns import ORIGIN, align_common, align_to_train, keep_columns, stack
 from riskloom.operators.encoding import LevelCodes, OneHot, learn_common_levels, learn_levels_in_order
 from riskloom.operators.fitted import FittedStep
@@ -129,7 +130,9 @@ def application_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return list_indicators(Store(spark, out_dir, "application_features").write("application_features", block), encoder)
 
 
-def encode_pair(train: DataFrame, test: DataFrame, encoding: str) -> tuple[DataFrame, DataFrame, OneHot | LevelCodes]:
+def encode_pair(
+    train: DataFrame, test: DataFrame, encoding: str
+) -> tuple[DataFrame, DataFrame, OneHot | LevelCodes | CodeTable]:
     """Raw train and test with their shared columns made numeric, and the encoder that was used.
 
     ``'one_hot'`` keeps the levels that both tables have. ``'label'`` gives codes learned on train.
@@ -138,7 +141,7 @@ def encode_pair(train: DataFrame, test: DataFrame, encoding: str) -> tuple[DataF
         raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
     train, test = align_common(train, test, TARGET)
     if encoding == "label":
-        encoder = LevelCodes.fit(train, categories(train))
+        encoder = fit_label_codes(train, categories(train), APPLICANT)
     else:
         encoder = OneHot.of(learn_common_levels(train, test, categories(train)), train.columns)
     return encoder.transform(train), encoder.transform(test), encoder
@@ -161,10 +164,10 @@ def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Levels that only test has get a null code and are written to ``unseen_levels``; with ``strict`` they are an error.
     """
     train, test = read_applications(spark, data_dir)
-    codes = LevelCodes.fit(train, categories(train))
-    Store(spark, out_dir, "label_encode").write("unseen_levels", codes.unseen_levels(test))
+    codes = fit_label_codes(train, categories(train), APPLICANT)
+    unseen = Store(spark, out_dir, "label_encode").write("unseen_levels", codes.unseen_levels(test))
     if strict:
-        codes.require_known(test)
+        require_known(unseen)
     return codes.transform(stack(train, test)).select(*IDENTITY, *categories(train))
 
 

@@ -15,7 +15,7 @@ from riskloom.models.leaves import Stage, sum_leaves
 from riskloom.models.search import Range, next_trial
 from riskloom.models.trees import as_columns, descend, tree_shapes
 from riskloom.models.vectors import GAP, TrainingTable
-from tests.helpers import pairwise_auc
+from tests.helpers import is_close, pairwise_auc
 
 FEATURES = ["signal", "gappy", "noise", "constant"]
 SETTINGS = BoostingSettings(learning_rate=0.2, rounds=6, max_leaves=4, trees_per_stage=3, l1=0.5, l2=5)
@@ -130,6 +130,18 @@ def test_saved_model_scores_as_its_trees_say(fits, rows, columns, tmp_path):
     assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-12)
 
 
+def test_losing_every_cached_block_within_a_stage_changes_nothing(spark, training, fits, monkeypatch):
+    def after_a_loss(*arguments):
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id, True)
+        return sum_leaves(*arguments)
+
+    monkeypatch.setattr("riskloom.models.boosting.sum_leaves", after_a_loss)
+    for fit, undisturbed in zip(boost(training, list(RUNS.values())), fits.values()):
+        assert is_close(fit.trees, undisturbed.trees)
+
+
 def test_training_ends_when_patience_runs_out(fits):
     assert (list(fits["stalled"].curve), fits["stalled"].model.n_rounds) == ([1, 2, 3, 4, 5], 1)
 

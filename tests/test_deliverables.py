@@ -1,5 +1,6 @@
 """What the jobs write beside the result that they return."""
 
+import pandas as pd
 import pytest
 
 from riskloom import cli
@@ -46,6 +47,13 @@ def test_wide_summaries_repeat_no_column(spark, tiny_dir, store, job, name):
     assert len(wide) == long.select("sk_id_curr").distinct().count()
 
 
+def test_raw_tables_may_be_csv_files_with_upper_case_names(spark, tiny_dir, tmp_path):
+    for name in ("bureau", "bureau_balance"):
+        rows = pd.read_parquet(f"{tiny_dir}/{name}.parquet")
+        rows.rename(columns=str.upper).to_csv(tmp_path / f"{name}.csv", index=False)
+    assert_rows(history.bureau_features(spark, tmp_path), history.bureau_features(spark, tiny_dir).collect())
+
+
 def test_cohort_imputation_resumes_from_its_checkpoint(spark, tiny_dir, edited_dir, store):
     first = cohorts.cohort_imputed_applications(spark, tiny_dir, store.folder).collect()
     emptied = edited_dir(application_train=lambda rows: rows[:0])

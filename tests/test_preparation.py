@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 
 from riskloom.operators import gaps
 from riskloom.operators.cleaning import Clip, Fill, Scale
+from riskloom.operators.code_tables import CodeTable, fit_label_codes, require_known
 from riskloom.operators.columns import align_common, align_to_train, column_groups, split_labelled, stack
 from riskloom.operators.duplicates import find_duplicates
 from riskloom.operators.encoding import MAX_LEVELS, LevelCodes, OneHot, learn_levels
@@ -40,7 +41,18 @@ def test_label_codes_treat_null_as_nan_and_report_unseen_levels(table):
     assert [code for (code,) in codes.transform(later).collect()] == [0, 1, 1, 2, None]
     assert codes.unseen_levels(later).collect() == [("c", "new", 1)]
     with pytest.raises(ValueError, match="c=new"):
-        codes.require_known(later)
+        require_known(codes.unseen_levels(later))
+
+
+def test_label_codes_of_a_huge_vocabulary_come_from_a_table(spark, rows_per_task):
+    rows_per_task(5000)
+    rows = spark.range(40_000).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS c", "string(id % 2) AS d")
+    codes = fit_label_codes(rows.where("id != 1"), ["c", "d"], "id")
+    assert isinstance(codes, CodeTable)
+    levels = [str(n) if n % 3 else "nan" for n in range(40_000)]
+    by_level = {level: code for code, level in enumerate(sorted(set(levels) - {"1"}))}
+    assert sorted(codes.transform(rows).collect()) == [(n, by_level.get(c), n % 2) for n, c in enumerate(levels)]
+    assert codes.unseen_levels(rows).collect() == [("c", "1", 1)]
 
 
 def test_fitted_steps_give_the_same_rows_after_saving(table, tmp_path):
