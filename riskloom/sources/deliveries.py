@@ -8,11 +8,12 @@ spoil its neighbours and a large file spreads over many tasks.
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from riskloom.operators.skew import hot_keys, salted_join
+from riskloom.sources.folders import checkpointed
 
 # Spellings of a missing value.
 MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -24,6 +25,26 @@ _DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the text files at a path, each file being named by its full path.
+
+    A large file is read in blocks by many tasks, and only the sizes of its blocks are brought together.
+    """
+    lines = checkpointed(
+        spark.read.text(str(path), lineSep="\n").selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "value AS line_text",
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.max("line_id").alias("last_id"), F.count("*").alias("n_lines"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
+    numbered = lines.join(shifts, ["file_name", "block"])
+    return numbered.selectExpr("line_id", "file_name", "line_id + shift AS line_no", "line_text")
+
+
 def type_lines(lines: DataFrame, schema: StructType, required: str) -> DataFrame:
     """One row per non-empty data line: ``line_id``, ``file_name``, the schema's columns, ``reason`` and ``line_text``.
 

@@ -1,7 +1,9 @@
 """Reading doubtful CSV deliveries. The broken lines in these tests are made up."""
 
+import random
 import re
 from collections import Counter
+from contextlib import suppress
 from decimal import Decimal
 
 import pandas as pd
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from riskloom.plans import ingest
-from riskloom.sources.deliveries import infer_types, type_lines
+from riskloom.sources.deliveries import infer_types, read_lines, type_lines
 from riskloom.sources.store import Store
 from tests.helpers import assert_rows
 
@@ -131,3 +133,36 @@ def test_inferred_types_equal_those_found_by_hand(spark, small_dir):
             kind = "bigint" if whole else "double" if all(map(NUMBER.fullmatch, texts)) else "string"
             expected.append((name, number, column, kind, len(records), len(records) - len(texts)))
     assert_rows(ingest.csv_infer_schema(spark, small_dir), expected)
+
+
+def test_random_lines_are_read_as_by_hand(lines_of):
+    plain = ["", "NA", "7", "-0", "+7.", ".5", "1e2", "12e-1", "0e999999999", "1e-999999999", "2147483647.0", "1d", "٣"]
+    plain += ["Infinity", "0x1", "1_0", ' "a"', 'a"b', "\\", "1\r", "0" * 5000 + "1", "1." + "0" * 5000]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in [*plain, "a,b", ",", '"' * 5000]]
+    chance = random.Random(2)
+    texts = [
+        ",".join(chance.choices(plain + quoted, k=chance.randint(1, 4))) + chance.choice(["", "", "", ',"a,""'])
+        for _ in range(3000)
+    ]
+    expected = []
+    for line_id, text in enumerate(texts, 1):
+        fields = split_by_hand(text.removesuffix("\r"))
+        if fields and len(fields) <= 3 and fields[0] not in MISSING:
+            padded = [None if field in MISSING else field for field in [*fields, "", ""]]
+            with suppress(ValueError):
+                expected.append((line_id, *map(convert_by_hand, padded, ("int", "string", "double"))))
+    judged = type_lines(lines_of(f=["A,B,C", *texts]), StructType.fromDDL("a int, b string, c double"), "a")
+    assert len(expected) > 300
+    assert_rows(judged.where("reason IS NULL").select("line_id", "a", "b", "c"), expected)
+
+
+def test_files_are_numbered_line_by_line_across_blocks(spark, tmp_path):
+    files = {"long.csv": ["ID", "", *(f"{n}\r" for n in range(3000))], "short.csv": ["ID", "1"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_bytes("\n".join(texts).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = read_lines(spark, tmp_path).selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text")
+        assert_rows(lines, [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
