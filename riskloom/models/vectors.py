@@ -78,9 +78,9 @@ class TrainingTable:
         return tuple(sum(size for label, size in fitted if label == wanted) for wanted in (0, 1))
 
     def tasks_per_fit(self, n_fits: int) -> int:
-        """How many tasks each of several simultaneous tree fits should use at most.
+        """How many tasks each of several simultaneous fits should use at most.
 
-        Every task shuffles a whole set of histograms however few rows it has, so fits take several partitions per task.
+        A tree fit shuffles a whole set of histograms per task, so on large tables a task takes several partitions.
         """
         return max(math.ceil(self._cores() / n_fits), math.ceil(self._n_cells() / _CELLS_PER_TREE_TASK))
 

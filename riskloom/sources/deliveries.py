@@ -6,12 +6,16 @@ not tell of an unclosed quote. Here each line is judged alone with built-in stri
 spoil its neighbours and a large file spreads over many tasks.
 """
 
+from collections import defaultdict
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
+from riskloom.functions import sql
+from riskloom.functions.sql import literal, quoted
 from riskloom.operators.skew import hot_keys, salted_join
 from riskloom.sources.folders import checkpointed
 
@@ -57,29 +61,31 @@ def type_lines(lines: DataFrame, schema: StructType, required: str) -> DataFrame
         F.size("header").alias("width"),
         F.array(*(F.array_position(names, field.name.lower()).cast("int") for field in schema)).alias("positions"),
     )
-    texts = _records(lines, layouts).select(
+    own_fields = F.expr("transform(positions, position -> get(fields, position - 1))")
+    records = _records(lines, layouts).withColumn("texts", F.transform(own_fields, _content))
+
+    # Columns of one type share one conversion. Spelled out per column, it outgrows what the JVM will compile.
+    by_type = defaultdict(list)
+    for index, field in enumerate(schema):
+        by_type[field.dataType].append(index)
+    converted, values = {}, {}
+    for data_type, indices in by_type.items():
+        texts = F.expr(sql.array(f"texts[{index}]" for index in indices))
+        converted[f"_{data_type.typeName()}"] = F.transform(texts, partial(_convert, data_type))
+        values |= {index: f"_{data_type.typeName()}[{place}]" for place, index in enumerate(indices)}
+
+    faults = [
+        f"IF(texts[{index}] IS NOT NULL AND {values[index]} IS NULL, {literal('unreadable number in ' + name)}, NULL)"
+        for index, name in enumerate(schema.names)
+    ]
+    faults.append(f"IF({values[schema.names.index(required)]} IS NULL, {literal('no ' + required)}, NULL)")
+    judged = records.withColumns(converted).selectExpr(
         "line_id",
         "file_name",
+        *(f"{values[index]} AS {quoted(name)}" for index, name in enumerate(schema.names)),
+        f"coalesce(reason, {', '.join(faults)}) AS reason",
         "line_text",
-        "reason",
-        F.struct(
-            *(
-                _content(F.get("fields", F.col("positions")[index] - 1)).alias(field.name)
-                for index, field in enumerate(schema)
-            )
-        ).alias("text"),
     )
-    text = F.col("text")
-    typed = texts.select("*", *(_convert(text[field.name], field.dataType).alias(field.name) for field in schema))
-    reason = F.coalesce(
-        "reason",
-        *(
-            F.when(text[name].isNotNull() & F.col(name).isNull(), f"unreadable number in {name}")
-            for name in schema.names
-        ),
-        F.when(F.col(required).isNull(), f"no {required}"),
-    )
-    judged = typed.select("line_id", "file_name", *schema.names, reason.alias("reason"), "line_text")
     return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
@@ -159,7 +165,7 @@ def _content(field: Column) -> Column:
     return F.when(~field.isin(*MISSING, *(f'"{spelling}"' for spelling in MISSING)), _unquoted(field))
 
 
-def _convert(text: Column, data_type: DataType) -> Column:
+def _convert(data_type: DataType, text: Column) -> Column:
     """The text as a value of the type; null if it is none."""
     if isinstance(data_type, StringType):
         return text

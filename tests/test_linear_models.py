@@ -15,9 +15,9 @@ def test_ridge_scores_are_those_of_the_unique_optimum(spark, awkward_dir, tmp_pa
     expected = ridge_scores_by_hand(awkward_dir)
     assert scores.score[expected.index].to_numpy() == pytest.approx(expected.to_numpy(), rel=1e-7)
 
-    files = pd.concat(map(pd.read_csv, (tmp_path / "submission").glob("*/*.csv")))
-    assert list(files.columns) == ["SK_ID_CURR", "TARGET"]
-    assert sorted(files.SK_ID_CURR) == sorted(scores[scores.origin == "test"].index)
+    (submitted,) = map(pd.read_csv, (tmp_path / "submission").glob("*/*.csv"))
+    assert list(submitted.columns) == ["SK_ID_CURR", "TARGET"]
+    assert sorted(submitted.SK_ID_CURR) == sorted(scores[scores.origin == "test"].index)
 
 
 def test_lasso_reaches_the_minimum_of_its_objective(spark, small_dir):

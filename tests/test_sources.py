@@ -31,6 +31,7 @@ def test_resume_reuses_a_complete_table(store, spark):
 def test_half_written_version_is_never_read_and_never_removed(store, spark):
     unfinished = Path(store.folder, "t", "v000001")
     spark.range(99).write.parquet(str(unfinished))
+    # A marker cut off in mid-write, made up for the test.
     (unfinished / "_COMPLETE.json").write_text('{"format": "par')
     assert store.latest("t") is None
     assert store.resume("t", lambda: spark.range(3)).count() == 3
