@@ -180,6 +180,10 @@ def test_impossible_settings_are_rejected(wrong):
         BoostingSettings(**wrong)
 
 
+def test_no_stage_outlasts_the_patience():
+    assert [BoostingSettings(learning_rate=0.01, patience=n).stage_length for n in (None, 200, 20)] == [50, 50, 20]
+
+
 def test_search_stays_in_range_never_repeats_and_closes_in_on_the_best():
     space, tried, scores = {"rate": Range(1e-4, 1, "log"), "depth": Range(0, 10, "whole")}, [], []
     for _ in range(15):
