@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from riskloom.sources.folders import new_folder
 
 HOT_KEYS = 4096
+BATCH_BYTES = 8 * 2**20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the Arrow batches that carry texts to Python small, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

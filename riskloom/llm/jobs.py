@@ -5,7 +5,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import line_dedup, packing, sharding, token_files
+from riskloom.llm import (
+    decontamination,
+    html_extraction,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_files,
+)
+from riskloom.llm.example_pages import example_pages
+from riskloom.llm.frames import staged
 from riskloom.llm.tokens import Vocabulary
 from riskloom.sources.folders import new_folder
 from riskloom.sources.tables import read_table
@@ -22,6 +35,23 @@ def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a trigram model of the corpus, holding a seventh of the documents out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all later occurrences of 100-byte strings, and give each document's losses and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_file_export(
     spark: SparkSession, folder: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +62,22 @@ def token_file_export(
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's basic counts, its probability of being good, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    statistics = staged(quality.with_statistics(docs).drop("text"), "text-statistics")
+    judged = quality.judge(statistics, quality.fit_label_model(statistics))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def main_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text, and its length."""
+    tree = html_extraction.train_block_tree(example_pages(spark))
+    extracted = html_extraction.extract_main_text(read_table(spark, folder, "pages"), tree)
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of the documents, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, word_vocabulary(0, tokenizer_dir))
@@ -47,3 +93,15 @@ def corpus_sharding(spark: SparkSession, folder: str, out_dir: str | None = None
     """Write the corpus as shards of bounded size; from those files, give each document's shard."""
     written = sharding.write_shards(read_table(spark, folder, "documents"), out_dir or new_folder(spark, "shards"))
     return written.select("doc_id", "shard", "shard_depth", "n_bytes")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds near copies of benchmark items, and of which."""
+    docs = read_table(spark, folder, "documents")
+    return decontamination.flag_leaks(docs, decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import owners_of, ranges, run_slices
-from riskloom.llm.frames import id_and_text, spare_name
+from riskloom.llm.frames import id_and_text, limit_batches, spare_name
 from riskloom.llm.texts import chunks, numbers
 from riskloom.llm.tokens import Encoder, Vocabulary, id_column
 
@@ -66,6 +66,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     Returns ``doc_id``, ``piece``, ``start`` (the document's ids before it), ``length`` and ``ids`` (32 bits each). A
     null or empty text is one piece that holds the end id. Every row is cut, whatever its id; other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     definition = vocabulary.definition()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

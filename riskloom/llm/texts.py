@@ -49,7 +49,8 @@ def split_words(texts: pa.Array) -> Words:
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of about ``limit`` bytes at most or else a single text."""
-    return slices_up_to(numbers(pc.binary_length(texts).fill_null(0)) + _ROW_OVERHEAD_BYTES, limit)
+    sizes = numbers(pc.binary_length(texts).fill_null(0)) + _ROW_OVERHEAD_BYTES
+    return slices_up_to(sizes, limit)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
