@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import simple8b
 from riskloom.llm.arrays import bounds_of
-from riskloom.llm.frames import id_and_text, releasing_shuffles
+from riskloom.llm.frames import id_and_text, limit_batches, releasing_shuffles
 from riskloom.llm.texts import chunks, numbers
 from riskloom.llm.tokens import Encoder, Vocabulary, id_column
 from riskloom.sources.folders import read_text, write_text
@@ -54,6 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, docs
     CRC-32 of their texts. Other columns are ignored, and an empty table gives a folder without frames.
     """
     spark, docs, definition = docs.sparkSession, id_and_text(docs), vocabulary.definition()
+    limit_batches(spark)
     n_shards = min(max(math.ceil(docs.count() / docs_per_shard), spark.sparkContext.defaultParallelism), MAX_SHARDS)
 
     def to_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +81,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, docs
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids`` (32 bits each)."""
+    limit_batches(spark)
     shard_starts = json.loads(read_text(spark, f"{folder}/manifest.json"))["shard_starts"]
 
     def to_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

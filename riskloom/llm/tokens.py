@@ -1,28 +1,31 @@
 """Turning texts into token ids inside a task."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import bounds_of, part_sums, ranges
-from riskloom.llm.texts import numbers, split_words
+from riskloom.llm.texts import Words, numbers, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096
+_LETTER_BEFORE_PUNCTUATION = r"([A-Za-z])([.,;:!?#$%&*]+)$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``by_word`` only if the tokenizer drops white space and encodes each word on its own. Every distinct word is
-    then encoded once per task, which is several times faster.
+    Set ``by_word`` only if the tokenizer folds case, drops white space and encodes each run of letters on its own.
+    Every distinct word is then encoded once per task, which is several times faster.
     """
 
     path: str
@@ -51,26 +54,31 @@ class Encoder:
         """The ids of all texts in order, each text closed by the end id, and the number of ids of each text."""
         if self._vocabulary.by_word:
             words = split_words(texts)
-            ids, lengths = _concatenate(self._recall(numbers(words.vocabulary).tolist()))
-            starts, lengths = bounds_of(lengths)[words.codes], lengths[words.codes]
-            ids, lengths = ids[ranges(starts, lengths)], part_sums(lengths, words.per_text)
+            parts = split_words(pc.replace_substring_regex(words.vocabulary, _LETTER_BEFORE_PUNCTUATION, r"\1 \2"))
+            folded = pc.if_else(pc.ascii_is_alpha(parts.vocabulary), pc.ascii_lower(parts.vocabulary), parts.vocabulary)
+            ids, lengths = _spell_out(words, *_spell_out(parts, *_concatenate(self._recall(numbers(folded).tolist()))))
         else:
             ids, lengths = _concatenate(self._tokenize(numbers(texts.fill_null("")).tolist(), 1))
         return np.insert(ids, np.cumsum(lengths), self._vocabulary.end_id), lengths + 1
 
     def _recall(self, words: list[str]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = self._tokenize(new_words, _WORDS_PER_CALL)
-        for place, ids in zip(places, new_ids):
-            encoded[place] = ids
-        self._known.update(islice(zip(new_words, new_ids), _REMEMBERED_WORDS - len(self._known)))
-        return encoded
+        unknown = [word for word, ids in zip(words, encoded) if ids is None]
+        # Plain letters need no normalizing and no splitting, which take most of the tokenizer's time.
+        merge = self._tokenizer.model.tokenize
+        learned = {
+            word: array("I", [token.id for token in merge(word)]).tobytes()
+            for word in unknown
+            if word.isascii() and word.isalpha()
+        }
+        others = [word for word in unknown if word not in learned]
+        learned.update(zip(others, self._tokenize(others, _WORDS_PER_CALL)))
+        self._known.update(islice(learned.items(), _REMEMBERED_WORDS - len(self._known)))
+        return [learned[word] if ids is None else ids for word, ids in zip(words, encoded)]
 
     def _tokenize(self, texts: list[str], per_call: int) -> list[bytes]:
         return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
+            array("I", encoding.ids).tobytes()
             for start in range(0, len(texts), per_call)
             for encoding in self._tokenizer.encode_batch_fast(texts[start : start + per_call], add_special_tokens=False)
         ]
@@ -85,4 +93,10 @@ def id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def _concatenate(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID_TYPE), sizes // ID_TYPE.itemsize
+    return np.frombuffer(b"".join(encoded), np.uint32), sizes // ID_TYPE.itemsize
+
+
+def _spell_out(words: Words, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids of each vocabulary entry and their numbers, those of each text."""
+    starts, lengths = bounds_of(lengths)[words.codes], lengths[words.codes]
+    return ids[ranges(starts, lengths)], part_sums(lengths, words.per_text)
