@@ -39,9 +39,10 @@ def learn_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]
 
 
 def learn_common_levels(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted non-null levels that occur in both tables."""
-    ours, theirs = learn_levels(first, columns), learn_levels(second, columns)
-    return {name: sorted(set(ours[name]) & set(theirs[name])) for name in columns}
+    """The sorted non-null levels that occur in both tables. Either table may have any number of others."""
+    ours, theirs = (melt(rows, [], columns, "string").distinct() for rows in (first, second))
+    found = _collect_levels(ours.join(theirs, ["position", "value"], "semi"), columns)
+    return _by_column(sorted(found, key=lambda level: level.value), columns)
 
 
 def learn_levels_in_order(rows: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> dict[str, list[str]]:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.scalars import right_closed_bin
+from riskloom.functions.sql import quoted
 from riskloom.functions.statistics import pearson
-from riskloom.operators.columns import as_array, melt, name_at, with_every_position
+from riskloom.operators.columns import as_array, melt, name_at, numeric_columns, with_every_position, with_expressions
 from riskloom.operators.encoding import count_levels
 from riskloom.operators.ordering import running_totals
 from riskloom.sources.tables import small_table
@@ -120,3 +121,23 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _correlate(pairs: DataFrame, n_positions: int) -> DataFrame:
     groups = with_every_position(pairs, n_positions).groupBy("position")
     return groups.agg(F.expr("count(a, b)").alias("n_rows"), F.expr(pearson("a", "b")).alias("r"))
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """Figures per column by which two copies of a table can be reconciled.
+
+    These are ``n_rows``, ``n_missing``, and ``n_chars`` for text or ``abs_sum`` of the finite values for numbers.
+    """
+    numeric, types = set(numeric_columns(rows)), [kind for _, kind in rows.dtypes]
+    sizes = {name: f"length({quoted(name)})" for name in rows.columns}
+    sizes |= {name: f"abs(double({quoted(name)}))" for name in numeric}
+    cells = melt(with_expressions(rows, sizes), [], rows.columns).withColumn("is_cell", F.lit(True))
+    is_numeric = F.expr(sql.lookup((name in numeric for name in rows.columns), "position"))
+    totals = with_every_position(cells, len(types)).groupBy("position").agg(
+        F.count("is_cell").alias("n_rows"),
+        (F.count("is_cell") - F.count("value")).alias("n_missing"),
+        F.sum(F.when(~is_numeric, F.coalesce("value", F.lit(0)).cast("bigint"))).alias("n_chars"),
+        F.sum(F.when(is_numeric, F.expr(f"coalesce({sql.finite('value')}, 0D)"))).alias("abs_sum"),
+    )
+    named = totals.select(name_at(rows.columns).alias("column_name"), name_at(types).alias("column_type"), "*")
+    return named.drop("position")

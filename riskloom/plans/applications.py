@@ -103,14 +103,19 @@ def clean_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     return keep_columns(listed, [*IDENTITY, *measures(raw_train), ANOMALY_FLAG, "indicators"])
 
 
-def application_block(train: DataFrame, test: DataFrame, with_null: bool = False) -> tuple[DataFrame, OneHot]:
+def application_block(
+    train: DataFrame, test: DataFrame, with_null: bool = False, indicators: bool = True
+) -> tuple[DataFrame, OneHot]:
     """The base of the feature matrix, and its encoder: all eligible applications, encoded, with affordability ratios.
 
-    Levels come from train and test together. Codes follow first appearance: train before test, then by id.
+    Levels come from train and test together. Codes follow first appearance: train before test, then by id. Without
+    ``indicators``, the categories that would get them are left out, and their levels are never learned.
     """
     eligible = stack(train, test).where(~is_sentinel("code_gender", "XNA"))
     appearance = [F.when(F.col(ORIGIN) == "train", F.col(APPLICANT)), F.col(APPLICANT)]
-    levels = learn_levels_in_order(eligible, categories(train), appearance)
+    if not indicators:
+        eligible = eligible.drop(*(name for name in categories(train) if name not in TWO_LEVEL_CATEGORIES))
+    levels = learn_levels_in_order(eligible, categories(eligible), appearance)
     codes = LevelCodes.of({name: levels.pop(name) for name in TWO_LEVEL_CATEGORIES})
     encoder = OneHot.of({name: sorted(known) for name, known in levels.items()}, train.columns, with_null)
     enriched = (

@@ -14,7 +14,7 @@ from riskloom.operators.joins import attach_blocks
 from riskloom.operators.ordering import mark_ends
 from riskloom.plans.applications import read_train
 from riskloom.sources.store import Store
-from riskloom.sources.tables import read_table, small_table
+from riskloom.sources.tables import read_table, small_table, table_version
 
 # A category defines cohorts only if less than this percent of it is missing.
 DENSE_PERCENT = 20
@@ -25,10 +25,10 @@ def cohort_levels(rows: DataFrame) -> Levels:
     return learn_levels(rows, dense_columns(rows, categories(rows), DENSE_PERCENT))
 
 
-def impute_by_cohort(rows: DataFrame, name: str, store: Store) -> DataFrame:
+def impute_by_cohort(rows: DataFrame, name: str, version: str, store: Store) -> DataFrame:
     """The table's numeric columns with gaps filled, its cohort indicators, ``cohort_key`` and ``cohort_size``.
 
-    The encoded table is first written as ``<name>_encoded``, and a later run in the same store resumes from it.
+    The encoded table is first written as ``<name>_encoded``. A later run on the same ``version`` resumes from it.
     """
 
     def encode() -> DataFrame:
@@ -37,7 +37,7 @@ def impute_by_cohort(rows: DataFrame, name: str, store: Store) -> DataFrame:
         return OneHot.of(levels, keyed.columns).transform(keyed).drop(*categories(rows))
 
     spread_by = [*key_columns(rows), *measures(rows)]
-    return fill_by_cohort(store.resume(f"{name}_encoded", encode), measures(rows), spread_by)
+    return fill_by_cohort(store.resume(f"{name}_encoded", encode, [version, DENSE_PERCENT]), measures(rows), spread_by)
 
 
 def cohort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def cohort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_imputed_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the numeric gaps of applications with their cohort's means, and write ``application_train_imputed``."""
-    train = read_train(spark, data_dir)
+    train, version = read_train(spark, data_dir), table_version(spark, data_dir, "application_train")
     store = Store(spark, out_dir, "cohort_applications")
-    imputed = store.write("application_train_imputed", impute_by_cohort(train, "application_train", store))
+    imputed = store.write("application_train_imputed", impute_by_cohort(train, "application_train", version, store))
     return keep_columns(imputed, [APPLICANT, TARGET, COHORT_SIZE, *measures(train)])
 
 
@@ -69,7 +69,8 @@ def cohort_imputed_history(
     rows, train = read_table(spark, data_dir, table), read_train(spark, data_dir)
     store = Store(spark, out_dir, "cohort_history")
     aggregates = {f"{prefix}_size": "count(1)"} | statistics_of(dict.fromkeys(measures(rows), ("mean", "min", "max")))
-    block = aggregate(impute_by_cohort(rows, table, store), [APPLICANT], aggregates)
+    imputed = impute_by_cohort(rows, table, table_version(spark, data_dir, table), store)
+    block = aggregate(imputed, [APPLICANT], aggregates)
     written = store.write(f"{table}_imputed", attach_blocks(train, [block], [APPLICANT]))
     return keep_columns(written, [APPLICANT, TARGET, *aggregates])
 

@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +38,22 @@ def local_session(cores: int | None = None, memory: str = "6g") -> SparkSession:
     return builder.config(map=_SETTINGS | sizing).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the session for a while, and then put back what it had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of the actions, whose Spark jobs are submitted together to keep all cores busy."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

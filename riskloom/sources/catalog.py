@@ -1,10 +1,13 @@
 """Named tables in the session's catalog, queried by SQL text."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import quoted
+from riskloom.sources.folders import new_folder
 from riskloom.sources.store import Store
 
 
@@ -19,6 +22,18 @@ def open_table(store: Store, name: str) -> None:
     store.read(name).createOrReplaceTempView(quoted(name))
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A copy of the rows in the shared folder, bucketed so that any number of joins on the key need not shuffle it."""
+    spark, name = rows.sparkSession, f"riskloom_{key}_{uuid.uuid4().hex[:12]}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).saveAsTable(name, path=new_folder(spark, "buckets"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def query_tables(spark: SparkSession, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
     """The result of any query over stored or catalog tables; ``:name`` in the text takes the argument of that name."""
     rows = spark.sql(statement, args=dict(arguments) if arguments else None)

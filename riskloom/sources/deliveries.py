@@ -18,9 +18,7 @@ from riskloom.functions import sql
 from riskloom.functions.sql import literal, quoted
 from riskloom.operators.skew import hot_keys, salted_join
 from riskloom.sources.folders import checkpointed
-
-# Spellings of a missing value.
-MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+from riskloom.sources.schemas import MISSING
 
 _OPENED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',((?:{_OPENED}"?)?+[^,]*+)'

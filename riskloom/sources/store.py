@@ -4,7 +4,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -58,11 +58,22 @@ class Store:
         """Write several tables at the same time and return them in the given order."""
         return concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
-    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_folder(self, name: str, tables: Mapping[str, Callable[[], DataFrame]]) -> str:
+        """Write tables as ``<table>.parquet`` in one version. Returns its folder, which jobs take as input."""
+        path = self._next(name)
+
+        def write(table: str) -> None:
+            tables[table]().write.parquet(f"{path}/{table}.parquet")
+
+        concurrently(self.spark, *(partial(write, table) for table in tables))
+        self._finish(path, {"format": "folder"})
+        return path
+
+    def write_csv(self, name: str, rows: DataFrame, **notes) -> DataFrame:
         """Write headed CSV that loses nothing, and return what is read back from it."""
         path = self._next(name)
         rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
-        self._finish(path, {"format": "csv", "schema": rows.schema.jsonValue()})
+        self._finish(path, {"format": "csv", "schema": rows.schema.jsonValue(), "notes": notes})
         return self._csv(path, rows.schema)
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
@@ -77,12 +88,16 @@ class Store:
         path = self.latest(name)
         return path and self._marker(path).get("notes", {}) | {"version": path.rpartition("/")[2]}
 
-    def resume(self, name: str, build: Callable[[], DataFrame], as_csv: bool = False) -> DataFrame:
-        """The table left by an earlier run, or else the result of ``build``, written now."""
-        if self.latest(name):
+    def was_made_from(self, name: str, source: list) -> bool:
+        """Whether the newest complete version of a table has these input versions and parameters as its ``source``."""
+        return (self.notes(name) or {}).get("source") == source
+
+    def resume(self, name: str, build: Callable[[], DataFrame], source: list, as_csv: bool = False) -> DataFrame:
+        """The table that an earlier run made from the same source, or else the result of ``build``, written now."""
+        if self.was_made_from(name, source):
             log.info("Resuming from %s/%s", self.folder, name)
             return self.read(name)
-        return self.write_csv(name, build()) if as_csv else self.write(name, build())
+        return (self.write_csv if as_csv else self.write)(name, build(), source=source)
 
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Save fitted stages in MLlib's format."""

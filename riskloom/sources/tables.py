@@ -8,42 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.names import slug
+from riskloom.sources.csv_files import read_csv
 from riskloom.sources.folders import exists, list_names
+from riskloom.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from the folder, or else ``<name>.csv`` in any letter case."""
+    """Read ``<name>.parquet`` from the folder, or else ``<name>.csv``."""
     if exists(spark, f"{folder}/{name}.parquet"):
         return spark.read.parquet(f"{folder}/{name}.parquet")
-    for entry in list_names(spark, str(folder)):
-        if entry.lower() == f"{name}.csv":
-            return read_csv(spark, f"{folder}/{entry}")
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
+    return read_csv_table(spark, folder, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read well-formed headed CSV, naming the columns in lower case. A malformed line is an error.
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the file or folder ``<name>.csv``, in any letter case, with the table's declared types if it has any."""
+    return read_csv(spark, _csv_path(spark, folder, name), SCHEMAS.get(name))
 
-    Without a schema, types are inferred from all lines, which costs a further scan. Deliveries of doubtful quality go
-    through ``riskloom.sources.deliveries`` instead.
-    """
-    rows = spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None,
-        escape='"',
-        positiveInf="inf",
-        negativeInf="-inf",
-        mode="FAILFAST",
-    )
-    return rows.toDF(*map(slug, rows.columns))
-
-
-def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int | None) -> DataFrame:
-    """The first ``limit`` rows in the given order, for trying a job out; all rows if there is no limit."""
-    return rows if limit is None else rows.orderBy(*order_by).limit(limit)
+
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A digest of the paths, sizes and modification times of a table's files. No file is opened."""
+    path = f"{folder}/{name}.parquet"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(path if exists(spark, path) else _csv_path(spark, folder, name))
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def _csv_path(spark: SparkSession, folder: str, name: str) -> str:
+    for entry in list_names(spark, str(folder)):
+        if entry.lower() == f"{name}.csv":
+            return f"{folder}/{entry}"
+    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

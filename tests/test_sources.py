@@ -2,10 +2,11 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.sources.catalog import query_tables, store_table
+from riskloom.sources.catalog import bucketed, query_tables, store_table
 from riskloom.sources.folders import checkpointed, new_folder, shared_folder
 from riskloom.sources.store import Store
-from riskloom.sources.tables import first_rows, read_table
+from riskloom.sources.tables import read_table, table_version
+from tests.helpers import physical_plan
 
 
 @pytest.fixture
@@ -23,9 +24,18 @@ def test_csv_round_trip_loses_nothing(store, table):
     assert repr(read_back.orderBy("id").collect()) == repr(rows.collect())
 
 
-def test_resume_reuses_a_complete_table(store, spark):
-    store.resume("t", lambda: spark.range(3), as_csv=True)
-    assert store.resume("t", lambda: pytest.fail("built twice"), as_csv=True).count() == 3
+def test_resume_reuses_only_a_table_of_the_same_source(store, spark):
+    store.resume("t", lambda: spark.range(3), ["files", 20], as_csv=True)
+    assert store.resume("t", lambda: pytest.fail("built twice"), ["files", 20], as_csv=True).count() == 3
+    assert store.resume("t", lambda: spark.range(4), ["files", 30]).count() == 4
+
+
+def test_a_table_gets_a_new_version_when_its_files_change(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t.parquet"))
+    before = table_version(spark, tmp_path, "t")
+    assert table_version(spark, tmp_path, "t") == before
+    spark.range(3).write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    assert table_version(spark, tmp_path, "t") != before
 
 
 def test_half_written_version_is_never_read_and_never_removed(store, spark):
@@ -34,7 +44,7 @@ def test_half_written_version_is_never_read_and_never_removed(store, spark):
     # A marker cut off in mid-write, made up for the test.
     (unfinished / "_COMPLETE.json").write_text('{"format": "par')
     assert store.latest("t") is None
-    assert store.resume("t", lambda: spark.range(3)).count() == 3
+    assert store.resume("t", lambda: spark.range(3), []).count() == 3
     assert unfinished.exists()
 
 
@@ -53,15 +63,34 @@ def test_stored_tables_answer_any_query(store, spark):
     assert result.first().asDict() == {"total": 6}
 
 
-def test_raw_csv_is_read_with_inferred_types_and_lower_case_names(spark, tmp_path):
-    (tmp_path / "POS_CASH_balance.csv").write_text('SK_ID_CURR,AMT,STATE\n2,inf,"a, b"\n1,1.5,\n')
+def test_raw_csv_gets_declared_or_inferred_types_and_lower_case_names(spark, tmp_path):
+    lines = ["SK_DPD,AMT,N,STATE", '2.0,inf,NA,"a, ""b""\\"', "NULL,1.5,7,"]
+    (tmp_path / "POS_CASH_balance.csv").write_text("\n".join(lines))
     rows = read_table(spark, tmp_path, "pos_cash_balance")
-    assert rows.dtypes == [("sk_id_curr", "int"), ("amt", "double"), ("state", "string")]
-    assert first_rows(rows, ["sk_id_curr"], 1).collect() == [(1, 1.5, None)]
+    assert rows.dtypes == [("sk_dpd", "int"), ("amt", "double"), ("n", "bigint"), ("state", "string")]
+    assert rows.collect() == [(2, float("inf"), None, 'a, "b"\\'), (None, 1.5, 7, None)]
     with pytest.raises(FileNotFoundError):
         read_table(spark, tmp_path, "bureau")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_within_their_row(spark, tmp_path, line_end):
+    (tmp_path / "bureau_balance.csv").write_text(line_end.join(["SK_ID_BUREAU,LOAN_STATE", '1,"a\nb "', '2,"N/A"', ""]))
+    assert read_table(spark, tmp_path, "bureau_balance").collect() == [(1, "a\nb "), (2, None)]
+
+
+def test_a_value_that_does_not_fit_its_declared_type_is_an_error(spark, tmp_path):
+    (tmp_path / "bureau_balance.csv").write_text("SK_ID_BUREAU,MONTHS_BALANCE\n1,2.5\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read_table(spark, tmp_path, "bureau_balance").collect()
+
+
+def test_a_bucketed_table_is_joined_without_shuffling_it(spark):
+    with bucketed(spark.range(100), "id") as static:
+        joined = spark.range(50).selectExpr("id * 3 AS id").join(static.hint("merge"), "id")
+        assert physical_plan(joined).count("Exchange") == 1 and joined.count() == 34
+
+
 def test_scratch_work_goes_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")
