@@ -3,27 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import configured
+from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.store import Store
 
-SCHEMAS = {
-    "application_test": """
-        sk_id_curr bigint, name_contract_type string, code_gender string, flag_own_car string, flag_own_realty string,
-        name_income_type string, name_education_type string, name_family_status string, name_housing_type string,
-        occupation_type string, organization_type string, wall_material string, segment string, cnt_children int,
-        cnt_fam_members double, amt_income_total double, amt_credit double, amt_annuity double, amt_goods_price double,
-        days_birth int, days_employed int, days_registration double, days_id_publish int,
-        days_last_phone_change double, own_car_age double, region_population double, region_rating int,
-        hour_appr_process_start int, ext_source_1 double, ext_source_2 double, ext_source_3 double,
-        building_area double, building_floors double, building_age double, building_yard double,
-        building_parking double, cnt_circle_seen double, cnt_circle_default double, cnt_enquiries_month double,
-        cnt_enquiries_year double, flag_mobile int, flag_email int, flag_address_mismatch int, flag_document_1 int,
-        flag_document_2 int, flag_document_3 int
-    """,
-    "bureau_balance": "sk_id_bureau bigint, months_balance int, loan_state string",
-    "installments_payments": """
-        sk_id_curr bigint, sk_id_prev bigint, num_instalment_version double, num_instalment_number int,
-        days_instalment double, days_entry_payment double, amt_instalment double, amt_payment double
-    """,
+# State grows with the number of applicants, so it is kept off the heap, and a batch checkpoints only what it changed.
+_STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -36,7 +25,9 @@ def run_stream(writer: DataStreamWriter, store: Store, name: str, interval: str
     """Process everything that has arrived and return, or with an interval such as '1 minute' go on until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{store.folder}/checkpoints/{name}"
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    with configured(store.spark, _STATE_IN_ROCKSDB):
+        stream = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    stream.awaitTermination()
 
 
 def append_stream(rows: DataFrame, store: Store, name: str, interval: str | None) -> DataFrame:

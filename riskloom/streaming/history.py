@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.lending import APPLICANT, CREDIT
 from riskloom.operators.aggregation import aggregate, statistics_of
 from riskloom.plans.history import INSTALLMENT_SPEC, POS_CASH_SPEC, payment_measures
+from riskloom.sources.catalog import bucketed
 from riskloom.sources.store import Store
 from riskloom.streaming.upserts import UpsertTable
 
@@ -45,7 +46,8 @@ def follow_installments(payments: DataFrame, store: Store, interval: str | None
 def follow_bureau_months(reports: DataFrame, bureau: DataFrame, store: Store, interval: str | None = None) -> DataFrame:
     """Keep ``bureau_months``, the length of each applicant's bureau history, current from a stream of monthly reports.
 
-    ``bureau`` is the static table of credits. Reports of credits that it lacks are ignored.
+    ``bureau`` is the static table of credits. Reports of credits that it lacks are ignored. Its two keys are stored
+    once, bucketed by credit, so a batch shuffles only its own reports.
     """
 
     # Streaming plans get no skew handling from adaptive execution, so tasks condense their reports before the join.
@@ -58,7 +60,6 @@ def follow_bureau_months(reports: DataFrame, bureau: DataFrame, store: Store, in
         condense, f"{CREDIT} bigint, months_balance_min int, months_balance_max int, count_all bigint"
     )
     firsts = condensed.select(CREDIT).dropDuplicates().withColumn("_first", F.lit(True))
-    owned = condensed.unionByName(firsts, allowMissingColumns=True).join(bureau.select(CREDIT, APPLICANT), CREDIT)
     aggregates = {
         "n_credits": "count(_first)",
         "months_min": "min(months_balance_min)",
@@ -66,7 +67,10 @@ def follow_bureau_months(reports: DataFrame, bureau: DataFrame, store: Store, in
         "size_sum": "sum(count_all)",
         "size_mean": "try_divide(sum(count_all), count(_first))",
     }
-    return UpsertTable(store, "bureau_months", APPLICANT).follow(aggregate(owned, [APPLICANT], aggregates), interval)
+    with bucketed(bureau.select(CREDIT, APPLICANT), CREDIT) as owners:
+        owned = condensed.unionByName(firsts, allowMissingColumns=True).join(owners, CREDIT)
+        months = aggregate(owned, [APPLICANT], aggregates)
+        return UpsertTable(store, "bureau_months", APPLICANT).follow(months, interval)
 
 
 class PosCashFeatures:

@@ -2,8 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans import applications_sql, history_sql
+from riskloom.session import configured
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 from riskloom.streaming import jobs
@@ -53,6 +55,7 @@ def test_payment_features_survive_a_stop_between_merge_and_checkpoint(
     deliver("installments_payments", 1)
     result = jobs.update_installment_features(spark, landing, out_dir)
     assert_matches_sql(result, history_sql.INSTALLMENT_FEATURES, awkward_dir)
+    assert "RocksDBStateStoreProvider" in (out_dir / "checkpoints/installment_features/offsets/1").read_text()
 
 
 def test_a_credit_reported_in_several_batches_counts_once(spark, awkward_dir, deliver, landing, out_dir):
@@ -68,6 +71,17 @@ def test_a_credit_reported_in_several_batches_counts_once(spark, awkward_dir, de
     assert_matches_sql(result, statement, awkward_dir)
 
 
+def test_no_batch_shuffles_the_credits(spark, awkward_dir, deliver, landing, out_dir, monkeypatch, capsys):
+    finish = StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda stream: (finish(stream), stream.explain()))
+    deliver("bureau_balance", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs.update_bureau_months(spark, awkward_dir, landing, out_dir)
+    plan = capsys.readouterr().out
+    static_side = plan[plan.rindex("months_balance") :]
+    assert "SortMergeJoin" in plan and "Bucketed: true" in static_side and "Exchange" not in static_side
+
+
 def test_cleaning_keeps_its_first_model_after_a_restart(spark, awkward_dir, tiny_dir, deliver, landing, out_dir):
     for half, train_dir in enumerate((awkward_dir, tiny_dir)):
         deliver("application_test", half)
