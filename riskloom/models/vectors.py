@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 from riskloom.functions import sql
 from riskloom.functions.sql import literal, quoted
 from riskloom.operators.fitted import FittedStep
-from riskloom.operators.skew import tasks_for
 from riskloom.operators.splits import FOLD
 from riskloom.sources.folders import checkpointed
 
 FEATURES = "features"
 LABEL = "label"
 WEIGHT = "weight"
+ROW = "row_id"
 
 # MLlib's trees accept no gaps. A gap becomes this value below all others, which a single split sets apart.
 GAP = -1e300
 
-_MOST_CELLS_PER_TASK = 16_000_000
-_LEAST_CELLS_PER_TASK = 300_000
-_CELLS_PER_TREE_TASK = 256_000_000
+_CELLS_IN_ONE_PARTITION = 250_000
+_MOST_CELLS_PER_PARTITION = 32_000_000
 
 
 def feature_cells(columns: Sequence[str]) -> Column:
@@ -52,11 +51,11 @@ def _compressed(rows: DataFrame, size: int) -> DataFrame:
 
 
 class TrainingTable:
-    """Labelled rows as ``fold``, ``label`` and ``features``, packed once for any number of fits.
+    """Labelled rows as ``row_id``, ``fold``, ``label`` and ``features``, packed once for any number of fits.
 
     The rows are kept in the shared folder, so a lost executor never sends a fit back to the raw tables. They are laid
-    out by key, so the learners' seeded sampling does not depend on how the input was ordered or divided. Rows without
-    a ``fold`` column are all in fold 0.
+    out by key and table size alone, so the learners' seeded sampling depends neither on how the input was ordered or
+    divided nor on the cluster. Rows without a ``fold`` column are all in fold 0.
     """
 
     def __init__(self, rows: DataFrame, key: str, label: str, features: Sequence[str] | Vectorize):
@@ -69,27 +68,15 @@ class TrainingTable:
             raise ValueError("There is nothing to learn from: training needs labelled rows and features")
 
         packed = _compressed(self.vectorizer.transform(rows).select(key, *marks, FEATURES), len(self.features))
-        n_tasks = tasks_for(rows, self._n_cells(), _LEAST_CELLS_PER_TASK, _MOST_CELLS_PER_TASK)
-        self.rows = checkpointed(packed.repartition(n_tasks, key).sortWithinPartitions(key).drop(key))
+        laid_out = packed.repartition(_n_partitions(self.n_rows * len(self.features)), key).sortWithinPartitions(key)
+        self.rows = checkpointed(laid_out.drop(key).withColumn(ROW, F.monotonically_increasing_id()))
 
     def class_sizes(self, held_out: int | None = None) -> tuple[int, int]:
         """The number of negative and of positive rows outside the held-out fold."""
         fitted = [(label, size) for fold, label, size in self._sizes if fold != held_out]
         return tuple(sum(size for label, size in fitted if label == wanted) for wanted in (0, 1))
 
-    def tasks_per_fit(self, n_fits: int) -> int:
-        """How many tasks each of several simultaneous fits should use at most.
 
-        A tree fit shuffles a whole set of histograms per task, so on large tables a task takes several partitions.
-        """
-        return max(math.ceil(self._cores() / n_fits), math.ceil(self._n_cells() / _CELLS_PER_TREE_TASK))
-
-    def is_small(self) -> bool:
-        """Whether one task per core covers the table, so that it stays in memory and a pass over it is cheap."""
-        return self._n_cells() <= self._cores() * _MOST_CELLS_PER_TASK
-
-    def _cores(self) -> int:
-        return self.rows.sparkSession.sparkContext.defaultParallelism
-
-    def _n_cells(self) -> int:
-        return self.n_rows * len(self.features)
+def _n_partitions(n_cells: int) -> int:
+    """Every pass of a learner ships a whole set of sums from each partition, so partitions grow with the table."""
+    return math.ceil(max(math.sqrt(n_cells / _CELLS_IN_ONE_PARTITION), n_cells / _MOST_CELLS_PER_PARTITION))

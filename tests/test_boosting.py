@@ -1,29 +1,30 @@
-"""Staged boosting against round-by-round arithmetic in NumPy, and against held-out accuracy."""
+"""Boosting against round-by-round arithmetic in NumPy, against MLlib's own scores, and against held-out accuracy."""
 
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import functions as F
 
-from riskloom.models.boosting import BoostingSettings, Run, boost
+from riskloom.models.boosting import Run, boost
 from riskloom.models.curves import stopping_point
-from riskloom.models.leaves import Stage, sum_leaves
 from riskloom.models.search import Range, next_trial
-from riskloom.models.trees import as_columns, descend, tree_shapes
+from riskloom.models.settings import BoostingSettings
 from riskloom.models.vectors import GAP, TrainingTable
-from tests.helpers import is_close, pairwise_auc
+from tests.helpers import is_close, pairwise_auc, physical_plan
 
 FEATURES = ["signal", "gappy", "noise", "constant"]
-SETTINGS = BoostingSettings(learning_rate=0.2, rounds=6, max_leaves=4, trees_per_stage=3, l1=0.5, l2=5)
+SETTINGS = BoostingSettings(learning_rate=0.2, rounds=6, max_depth=2)
 RUNS = {
-    "staged": Run(SETTINGS, held_out=0, measure_at=range(1, 7), measure_train=True),
-    "classic": Run(replace(SETTINGS, rounds=2, trees_per_stage=1, balanced=True), held_out=1),
-    "stalled": Run(replace(SETTINGS, rounds=1000, max_leaves=1, l1=1e9, patience=4), held_out=0),
-    "heavy_leaves": Run(replace(SETTINGS, rounds=3, min_leaf_weight=150)),
+    "plain": Run(SETTINGS, held_out=0, measure_at=range(1, 7), measure_train=True),
+    "penalized": Run(replace(SETTINGS, l1=0.5, l2=5, balanced=True), 0, range(1, 7), measure_train=True),
+    "stalled": Run(replace(SETTINGS, rounds=1000, min_split_gain=10.0, patience=4), held_out=0),
+    "patient": Run(replace(SETTINGS, rounds=1000, max_depth=1, feature_share=1.0, patience=2), held_out=0),
+    "heavy_leaves": Run(replace(SETTINGS, rounds=3, min_leaf_weight=700)),
+    "deep": Run(replace(SETTINGS, rounds=1, max_depth=9, min_leaf_rows=1)),
+    "unlimited": Run(replace(SETTINGS, rounds=1, max_depth=0, min_leaf_rows=1)),
 }
 
 
@@ -42,122 +43,121 @@ def data():
     }
 
 
-@pytest.fixture(scope="module")
-def columns(data):
-    return np.nan_to_num([data[name] for name in FEATURES], nan=GAP, posinf=GAP, neginf=GAP)
-
-
 @pytest.fixture(scope="module")
 def rows(spark, data):
     return spark.createDataFrame(pa.table(data))
 
 
 @pytest.fixture(scope="module")
-def training(rows):
-    table = TrainingTable(rows, "id", "y", FEATURES)
-    table.rows = table.rows.repartition(6, "features").checkpoint()
-    return table
+def fits(rows):
+    return dict(zip(RUNS, boost(TrainingTable(rows, "id", "y", FEATURES), list(RUNS.values()))))
 
 
-@pytest.fixture(scope="module")
-def fits(training):
-    return dict(zip(RUNS, boost(training, list(RUNS.values()))))
+def steps_of(fit, rows) -> np.ndarray:
+    """What each round adds to the log-odds of each row."""
+    leaves = PipelineModel(fit.model.stages[:-1]).transform(rows).orderBy("id").select("leaves").collect()
+    by_round = np.array([row.leaves.toArray() for row in leaves], int).T
+    return np.array([np.take(values, reached) for values, reached in zip(fit.ensemble.leaf_values, by_round)])
 
 
-def test_sparse_and_dense_training_rows_reach_tasks_alike(table):
-    lines = [(0, 1, 0.0, 0.0, 0.0, 0.0), (1, 0, 1.0, 2.0, None, 4.0), (2, 0, 0.0, 0.0, 5.0, 0.0)]
+def test_gaps_become_the_lowest_value_in_sparse_and_dense_rows(table):
+    lines = [(0, 1, 0.0, 0.0, 0.0, 0.0), (1, 0, 1.0, 2.0, None, 4.0), (2, 0, 0.0, 0.0, float("inf"), 0.0)]
     training = TrainingTable(table("id int, y int, a double, b double, c double, d double", *lines), "id", "y", "abcd")
-    vectors = training.rows.select(F.unwrap_udt("features")).toArrow()[0].combine_chunks()
-    assert len(vectors.field("type").unique()) == 2
-    assert as_columns(vectors).T.tolist() == [[0, 0, 0, 0], [1, 2, GAP, 4], [0, 0, 5, 0]]
-
-
-def test_tree_shapes_send_rows_where_mllib_does(training):
-    forest = RandomForestRegressor(numTrees=3, maxDepth=3, leafCol="leaves", seed=1).fit(training.rows)
-    scored = forest.transform(training.rows).collect()
-    features = np.array([row.features.toArray() for row in scored]).T
-    for tree, shape in enumerate(tree_shapes(forest.toDebugString, 3)):
-        leaves = descend(shape, features)
-        assert (leaves - leaves.min()).tolist() == [row.leaves[tree] for row in scored]
-
-
-@pytest.mark.parametrize("name", ["staged", "classic"])
-def test_leaf_values_are_penalized_newton_steps_on_the_fitted_rows(fits, data, columns, name):
-    fit, settings = fits[name], RUNS[name].settings
-    fitted = data["fold"] != RUNS[name].held_out
-    labels, margin = data["y"][fitted], np.full(fitted.sum(), fit.base)
-    weight = len(labels) / (2 * np.bincount(labels)[labels]) if settings.balanced else 1.0
-    for index, tree in enumerate(fit.trees):
-        if index % settings.stage_length == 0:
-            probability = 1 / (1 + np.exp(-margin))
-            gradient, curvature = weight * (probability - labels), weight * probability * (1 - probability)
-        step = descend(tree, columns[:, fitted])
-        assert 1 < len(set(step)) <= settings.max_leaves
+    vectors = [row.features.toArray().tolist() for row in training.rows.collect()]
+    assert vectors == [[0, 0, 0, 0], [1, 2, GAP, 4], [0, 0, GAP, 0]]
+
+
+@pytest.mark.parametrize("l2", [0.0, 0.1])
+def test_the_second_round_splits_on_what_the_first_left(spark, l2):
+    strong, weak, draw = np.mgrid[:2, :2, :100].reshape(3, -1)
+    labels = (draw < 20 + 40 * strong + 20 * weak).astype(np.int32)
+    rows = spark.createDataFrame(pa.table({"id": np.arange(400), "y": labels, "strong": strong, "weak": weak}))
+    stumps = BoostingSettings(learning_rate=1.0, rounds=2, max_depth=1, row_share=1.0, feature_share=1.0, l2=l2)
+    (fit,) = boost(TrainingTable(rows, "id", "y", ["strong", "weak"]), [Run(stumps)])
+    assert fit.ensemble.split_features() == [[0], [1]]
+
+
+def test_leaf_values_are_penalized_newton_steps_from_the_round_before(fits, data, rows):
+    fit, settings, fitted = fits["penalized"], RUNS["penalized"].settings, data["fold"] != 0
+    labels, margin = data["y"][fitted], np.full(fitted.sum(), fit.ensemble.base)
+    weight = len(labels) / (2 * np.bincount(labels)[labels])
+    for step in steps_of(fit, rows)[:, fitted]:
+        probability = 1 / (1 + np.exp(-margin))
+        gradient, curvature = weight * (probability - labels), weight * probability * (1 - probability)
+        assert 1 < len(set(step)) <= 4
         for value in set(step):
             total, resistance = gradient[step == value].sum(), curvature[step == value].sum() + settings.l2
             assert value == pytest.approx(-0.2 * np.sign(total) * max(abs(total) - settings.l1, 0) / resistance)
-        margin, gradient = margin + step, gradient + curvature * step
+        margin = margin + step
 
 
-def test_leaf_sums_are_the_same_however_many_tasks_add_them_up(training):
-    rows = training.rows.withColumn("margins", F.array(F.lit(0.0)))
-    stages = [Stage([[0, 0.0, 0, 1], [2, 0.5, 2, 3]], None, np.ones(2))]
-    (direct,), (by_groups,) = sum_leaves(rows, stages, n_tasks=1), sum_leaves(rows, stages, n_tasks=6, fan_in=2)
-    assert by_groups == pytest.approx(direct) and direct.diagonal().sum() == pytest.approx(2 * 3000 / 4)
-
-
-def test_curve_holds_the_exact_metrics_of_every_round(fits, data, columns):
-    fit = fits["staged"]
-    margins = fit.base + np.cumsum([descend(tree, columns) for tree in fit.trees], axis=0)
-    for round_no, margin in enumerate(margins, 1):
+@pytest.mark.parametrize("name", ["plain", "penalized"])
+def test_curve_holds_the_exact_metrics_of_every_round(fits, data, rows, name):
+    fit = fits[name]
+    for round_no, margin in enumerate(fit.ensemble.base + np.cumsum(steps_of(fit, rows), axis=0), 1):
         for split, ours in (("valid", data["fold"] == 0), ("train", data["fold"] != 0)):
             labels, line = data["y"][ours], fit.curve[round_no]
             assert line[f"{split}_auc"] == pytest.approx(pairwise_auc(labels, margin[ours]))
             assert line[f"{split}_log_loss"] == pytest.approx(np.logaddexp(0, (1 - 2 * labels) * margin[ours]).mean())
 
 
-def test_model_finds_the_planted_signal_and_learns_from_gaps(fits):
-    counts = fits["staged"].model.split_counts()
-    assert fits["staged"].curve[6]["valid_auc"] > 0.8
+@pytest.mark.parametrize("name", ["plain", "penalized"])
+def test_model_finds_the_planted_signal_and_learns_from_gaps(fits, name):
+    counts = fits[name].split_counts()
+    assert fits[name].curve[6]["valid_auc"] > 0.8
     assert min(counts["signal"], counts["gappy"]) > counts["noise"] and counts["constant"] == 0
 
 
-def test_saved_model_scores_as_its_trees_say(fits, rows, columns, tmp_path):
-    fit = fits["staged"]
-    PipelineModel([fit.model]).save(str(tmp_path / "model"))
-    scores = PipelineModel.load(str(tmp_path / "model")).transform(rows).orderBy("id").toPandas().score
-    margin = fit.base + sum(descend(tree, columns) for tree in fit.trees)
-    assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-12)
+def test_saved_model_scores_in_the_jvm_as_mllib_does(fits, rows, tmp_path):
+    fit = fits["plain"]
+    fit.model.save(str(tmp_path / "model"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(rows).orderBy("id")
+    booster = fit.ensemble.stages[0].copy().setProbabilityCol("probability")
+    expected = [row.probability[1] for row in booster.transform(fit.vectorizer.transform(rows)).orderBy("id").collect()]
+    assert scored.toPandas().score.tolist() == pytest.approx(expected, rel=1e-12)
+    assert "Python" not in physical_plan(scored)
+
 
+def test_a_seeded_model_depends_on_neither_cores_nor_input_partitions(rows, monkeypatch):
+    monkeypatch.setattr("riskloom.models.vectors._CELLS_IN_ONE_PARTITION", 1000)
 
-def test_losing_every_cached_block_within_a_stage_changes_nothing(spark, training, fits, monkeypatch):
-    def after_a_loss(*arguments):
-        blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
-        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-            blocks.removeRdd(rdd_id, True)
-        return sum_leaves(*arguments)
+    def leaf_values(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        table = TrainingTable(rows.repartition(cores), "id", "y", FEATURES)
+        assert table.rows.rdd.getNumPartitions() == 4
+        return boost(table, [Run(replace(SETTINGS, rounds=3))])[0].ensemble.leaf_values
 
-    monkeypatch.setattr("riskloom.models.boosting.sum_leaves", after_a_loss)
-    for fit, undisturbed in zip(boost(training, list(RUNS.values())), fits.values()):
-        assert is_close(fit.trees, undisturbed.trees)
+    assert is_close(leaf_values(2), leaf_values(7))
 
 
-def test_training_ends_when_patience_runs_out(fits):
-    assert (list(fits["stalled"].curve), fits["stalled"].model.n_rounds) == ([1, 2, 3, 4, 5], 1)
+def test_training_ends_when_no_split_gains_enough_and_patience_runs_out(fits):
+    assert (list(fits["stalled"].curve), fits["stalled"].model.stages[-1].n_rounds) == ([1, 2, 3, 4, 5], 1)
 
 
-def test_no_leaf_is_lighter_than_allowed(fits, data, columns):
-    curvature = data["y"].mean() * (1 - data["y"].mean())
-    for tree in fits["heavy_leaves"].trees:
-        _, sizes = np.unique(descend(tree, columns), return_counts=True)
-        assert len(sizes) > 1 and sizes.min() * curvature >= 150
+def test_training_outlasts_its_first_budget_while_the_metric_improves(fits):
+    fit = fits["patient"]
+    aucs = [line["valid_auc"] for line in fit.curve.values()]
+    assert 4 < len(aucs) == fit.best_round + 2 and np.argmax(aucs) + 1 == fit.best_round
+
+
+def test_no_leaf_is_lighter_than_allowed(fits, rows):
+    for step in steps_of(fits["heavy_leaves"], rows):
+        _, sizes = np.unique(step, return_counts=True)
+        assert len(sizes) > 1 and sizes.min() >= 700
+
+
+def test_trees_are_as_deep_as_asked(fits):
+    depths = {name: fits[name].ensemble.stages[0].trees[0].depth for name in ("plain", "deep", "unlimited")}
+    assert (depths["plain"], depths["deep"]) == (2, 9) and depths["unlimited"] > 10
 
 
 def test_one_class_and_an_empty_fold_give_a_constant_model(rows):
     table = TrainingTable(rows.where("y = 0 AND id < 50"), "id", "y", FEATURES)
-    (fit,) = boost(table, [Run(replace(SETTINGS, rounds=100, patience=2), held_out=7)])
-    assert fit.curve == dict.fromkeys((1, 2), {"valid_auc": None, "valid_log_loss": None})
-    assert fit.model.transform(rows).toPandas().score.max() < 1e-6
+    runs = [Run(replace(SETTINGS, rounds=100, patience=2, l2=l2), held_out=7) for l2 in (0.0, 1.0)]
+    for fit, highest in zip(boost(table, runs), (0.12, 1e-6)):
+        assert fit.curve == dict.fromkeys((1, 2), {"valid_auc": None, "valid_log_loss": None})
+        scores = fit.model.transform(rows).toPandas().score
+        assert scores.max() < highest and np.ptp(scores) < 1e-12
 
 
 @pytest.mark.parametrize(
@@ -174,16 +174,12 @@ def test_stopping_point(aucs, losses, expected):
     assert stopping_point(curve, ("log_loss", "auc"), patience=2) == expected
 
 
-@pytest.mark.parametrize("wrong", [{"max_leaves": 0}, {"rounds": 0}, {"stop_on": ("recall",)}])
+@pytest.mark.parametrize("wrong", [{"max_depth": -1}, {"rounds": 0}, {"stop_on": ("recall",)}])
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError):
         BoostingSettings(**wrong)
 
 
-def test_no_stage_outlasts_the_patience():
-    assert [BoostingSettings(learning_rate=0.01, patience=n).stage_length for n in (None, 200, 20)] == [50, 50, 20]
-
-
 def test_search_stays_in_range_never_repeats_and_closes_in_on_the_best():
     space, tried, scores = {"rate": Range(1e-4, 1, "log"), "depth": Range(0, 10, "whole")}, [], []
     for _ in range(15):

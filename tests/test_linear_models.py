@@ -1,9 +1,14 @@
 """The logistic jobs against their objectives, minimized independently in NumPy."""
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from riskloom.models.classifiers import fit_ridge
+from riskloom.models.vectors import TrainingTable, Vectorize
 from riskloom.plans import baselines, lasso
 from riskloom.plans.screening import LinearPreparation
 from riskloom.sources.store import Store
@@ -20,6 +25,24 @@ def test_ridge_scores_are_those_of_the_unique_optimum(spark, awkward_dir, tmp_pa
     assert sorted(submitted.SK_ID_CURR) == sorted(scores[scores.origin == "test"].index)
 
 
+class PackedFeatures(Vectorize):
+    def cells(self):
+        return F.col("cells")
+
+
+@pytest.mark.parametrize("width", [40, 4100], ids=["normal equations", "too wide for them"])
+def test_ridge_reaches_its_optimum_at_any_width(spark, width):
+    random, loss_weight = np.random.default_rng(0), 0.01
+    design = (random.random((400, width)) < np.geomspace(0.5, 0.002, width)).astype(float)
+    labels = (random.random(400) < 0.1 + 0.4 * design[:, 0]).astype(np.int32)
+    rows = spark.createDataFrame(pa.table({"id": np.arange(400), "y": labels, "cells": list(design)}))
+    model = fit_ridge(TrainingTable(rows, "id", "y", PackedFeatures(list(map(str, range(width))))), loss_weight)
+    scores = model.transform(rows).orderBy("id").select("score").toPandas().score.to_numpy()
+    # At the optimum the errors cancel, and each weight is the loss weight times its feature's sum of errors.
+    intercepts = np.log(scores / (1 - scores)) - design @ (loss_weight * (labels - scores) @ design)
+    assert abs(np.mean(labels - scores)) < 1e-6 and np.ptp(intercepts) < 1e-5
+
+
 def test_lasso_reaches_the_minimum_of_its_objective(spark, small_dir):
     found = lasso.lasso_coefficients(spark, small_dir)
     assert_lasso_is_optimal(found, small_dir)
