@@ -19,6 +19,7 @@ from riskloom.plans import (
     ensembles,
     evaluation,
     exploration,
+    generated,
     history,
     ingest,
     lasso,
@@ -31,15 +32,16 @@ from riskloom.session import build_session, local_session
 from riskloom.sources.store import Store
 from riskloom.streaming import jobs as incremental
 
-_PREPARING = (ingest, applications, history, rollups, matrix, cohorts, exploration, screening)
+_PREPARING = (ingest, applications, history, rollups, generated, matrix, cohorts, exploration, screening)
 _MODELLING = (evaluation, baselines, lasso, ensembles, tuning)
+_LENDING = (*_PREPARING, *_MODELLING, incremental)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[types.ModuleType] = _LENDING) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules that take a session and return a table."""
     return {
         name: function
-        for module in (*_PREPARING, *_MODELLING, incremental)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -49,12 +51,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = _LENDING) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk features and models on Apache Spark.")
     parser.add_argument("--local", metavar="MEMORY", help="run on all cores of this machine with so much memory, as 8g")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         parameters = inspect.signature(job).parameters
@@ -89,10 +91,10 @@ def _changed_settings(default, text: str):
     return replace(default, **{name: tuple(value) if isinstance(value, list) else value for name, value in changes})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _LENDING) -> None:
     """Run one job and show the start of its result. With an output folder, all of it goes to ``result`` there."""
-    options = vars(build_parser().parse_args(arguments))
-    job = find_jobs()[options.pop("job")]
+    options = vars(build_parser(modules).parse_args(arguments))
+    job = find_jobs(modules)[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 

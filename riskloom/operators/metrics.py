@@ -25,6 +25,21 @@ def predicted_label() -> Column:
     return (F.col(SCORE) > _THRESHOLD).cast("int").alias("predicted")
 
 
+def _loss(probability: str) -> str:
+    return f"-ln(least(greatest({probability}, {LEAST_PROBABILITY}D), 1 - {LEAST_PROBABILITY}D))"
+
+
+def evaluate_by_row(scored: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n_rows``, ``accuracy`` and ``log_loss``. They need no order, so one aggregate gives them."""
+    is_positive = f"int({label}) = 1"
+    loss = _loss(f"IF({is_positive}, score, 1 - score)")
+    return scored.groupBy(*groups).agg(
+        F.count(SCORE).alias("n_rows"),
+        F.expr(f"avg(int((score > {_THRESHOLD}D) = ({is_positive}))) AS accuracy"),
+        F.expr(f"avg(IF(score IS NOT NULL, {loss}, NULL)) AS log_loss"),
+    )
+
+
 def evaluate(scored: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative``, exact ``auc`` with ties counting half, ``accuracy`` and ``log_loss``.
 
@@ -34,9 +49,6 @@ def evaluate(scored: DataFrame, label: str, groups: Sequence[str] = ()) -> DataF
     ranges, and ranges into groups.
     """
 
-    def loss(probability: str) -> str:
-        return f"-ln(least(greatest({probability}, {LEAST_PROBABILITY}D), 1 - {LEAST_PROBABILITY}D))"
-
     def merge(runs: DataFrame, within: Sequence[str], order: str) -> DataFrame:
         earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         between = 2.0 * F.col("pos") * F.coalesce(F.sum("neg").over(earlier), F.lit(0))
@@ -52,7 +64,7 @@ def evaluate(scored: DataFrame, label: str, groups: Sequence[str] = ()) -> DataF
         "spark_partition_id() AS _range",
         "double(pos) * neg AS wins",
         f"IF(score > {_THRESHOLD}D, pos, neg) AS correct",
-        f"pos * {loss('score')} + neg * {loss('1 - score')} AS loss",
+        f"pos * {_loss('score')} + neg * {_loss('1 - score')} AS loss",
     )
     return merge(merge(runs, [*groups, "_range"], SCORE), groups, "_range").selectExpr(
         *groups,

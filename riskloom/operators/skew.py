@@ -31,9 +31,19 @@ def tasks_for(rows: DataFrame, n_cells: int, least: int, most: int) -> int:
     return min(max(math.ceil(n_cells / most), idle_cores, 1), _MAX_TASKS)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], cells_per_row: int = 1) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Count the rows of each key and return ``largest_keys`` of the counts."""
-    return largest_keys(rows.groupBy(*keys).agg((F.count("*") * cells_per_row).alias("_size")), keys, "_size")
+    return largest_keys(rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys, "_size")
+
+
+def hot_keys_and_cells(rows: DataFrame, keys: Sequence[str], cells_per_row: int) -> tuple[DataFrame | None, int]:
+    """The keys with too many cells for one task, if any, and the number of cells of all others, from one aggregate."""
+    sizes = rows.groupBy(*keys).agg((F.count("*") * cells_per_row).alias("_size"))
+    hot_key = F.when(F.col("_size") > rows_per_task(rows), F.struct(*keys)).alias("key")
+    totals = sizes.groupBy(hot_key).agg(F.sum("_size").alias("size"))
+    found = dict(totals.orderBy(F.col("key").isNotNull(), F.desc("size")).limit(_MAX_HOT_KEYS).collect())
+    n_cells = found.pop(None, 0)
+    return small_table(rows.sparkSession, found, rows.select(*keys).schema) if found else None, n_cells
 
 
 def largest_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:

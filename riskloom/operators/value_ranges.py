@@ -2,8 +2,8 @@
 
 Each task sorts its share of a series, counts equal values together and cuts the result at the series' range bounds.
 The pieces travel as packed runs instead of one row per value, and a value that fills most of a series takes one entry
-per run. Every run also tells how many of the task's values lie below it, so the task that merges a range knows the
-ranks of its values in the whole series without a second pass.
+per run. Where a series has several ranges, their totals tell the task that merges one the ranks of its values in the
+whole series.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.operators.skew import rows_per_task, tasks_for
+from riskloom.sources.folders import checkpointed
 
 # Turns some rows of a table into ``(position, values, labels)`` for each series that they hold.
 Reader = Callable[[pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray]]]
@@ -77,7 +79,8 @@ class Series:
         """
         n_parts = min(math.ceil(self.n_rows / self._values_per_task()), _MAX_RANGES)
         if error is None:
-            return self._merge(self._runs(self._bounds(n_parts) if n_parts > 1 else {}), measure, schema)
+            runs = _with_series_counts(self._runs(self._bounds(n_parts))) if n_parts > 1 else self._runs({})
+            return self._merge(runs, measure, schema)
         if not 0 < error < 1:
             raise ValueError(f"The error must lie between 0 and 1, not {error}")
         runs = self._runs({}, error / 2, max(n_parts, 1))
@@ -155,24 +158,43 @@ def _thinned(values: np.ndarray, counts: np.ndarray, error: float) -> np.ndarray
 
 
 def _cut(entries: np.ndarray, bounds: Sequence[float], position: int, part: int, label: int, n_rows: int):
-    """A batch of one run per range, numbered from ``part``. Empty runs are kept for the counts that they carry."""
+    """A batch of one run per range that has values, numbered from ``part``. The first also counts the missing rows."""
     edges = np.concatenate([[0], np.searchsorted(entries["value"], bounds), [len(entries)]])
-    upto = np.concatenate([[0], np.cumsum(entries["count"])])
-    n_runs = len(edges) - 1
+    filled = np.flatnonzero(np.diff(edges)) if len(entries) else np.zeros(1, np.int64)
+    edges, n_runs = np.append(edges[filled], len(entries)), len(filled)
+    n_present = np.diff(np.concatenate([[0], np.cumsum(entries["count"])])[edges])
     buffers = [None, pa.py_buffer((edges * _ENTRY.itemsize).astype(np.int32)), pa.py_buffer(entries.tobytes())]
     return pa.record_batch(
         {
             "position": np.full(n_runs, position, np.int32),
-            "part": np.arange(part, part + n_runs, dtype=np.int32),
+            "part": (part + filled).astype(np.int32),
             "label": np.full(n_runs, label, np.int32),
-            "n_rows": np.full(n_runs, n_rows, np.int64),
-            "n_present": np.full(n_runs, upto[-1], np.int64),
-            "n_below": upto[edges[:-1]],
+            "n_rows": np.append(n_rows - n_present[1:].sum(), n_present[1:]),
+            "n_present": n_present,
+            "n_below": np.zeros(n_runs, np.int64),
             "entries": pa.Array.from_buffers(pa.binary(), n_runs, buffers),
         }
     )
 
 
+def _with_series_counts(runs: DataFrame) -> DataFrame:
+    """The runs with their own counts replaced by those of the whole series, in an empty run per range and label."""
+    runs = checkpointed(runs)
+    sums = (F.expr(f"sum(IF(label = side, {name}, 0)) AS {name}") for name in ("n_rows", "n_present"))
+    totals = runs.withColumn("side", F.explode(F.lit([0, 1]))).groupBy("position", "part", "side").agg(*sums)
+    series = Window.partitionBy("position", "side")
+    counts = totals.select(
+        "position",
+        "part",
+        "side",
+        F.sum("n_rows").over(series),
+        F.sum("n_present").over(series),
+        F.sum("n_present").over(series.orderBy("part")) - F.col("n_present"),
+        F.lit(b""),
+    )
+    return runs.withColumns(dict.fromkeys(("n_rows", "n_present", "n_below"), F.lit(0).cast("bigint"))).union(counts)
+
+
 def _merged(runs: pa.Table) -> ValueRange:
     labels = runs["label"].to_numpy()
     packed = runs["entries"].to_numpy()

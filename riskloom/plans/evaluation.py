@@ -1,11 +1,13 @@
 """Splitting the labelled applications for validation, and judging the outside credit scores."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.lending import APPLICANT, OUTSIDE_SCORES, TARGET
 from riskloom.operators.columns import melt, name_at, with_every_position
-from riskloom.operators.metrics import SCORE, bounded_auc, evaluate
+from riskloom.operators.metrics import SCORE, bounded_auc, evaluate, evaluate_by_row
 from riskloom.operators.splits import SPLIT, ClassBalance, assign_folds, assign_holdout, split_sizes
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
@@ -59,21 +61,20 @@ def _outside_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(TARGET, *((1 - F.col(name)).alias(name) for name in OUTSIDE_SCORES))
 
 
-def _outside_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outside_metrics(spark: SparkSession, data_dir: str, measure: Callable[..., DataFrame]) -> DataFrame:
     risks = melt(_outside_risks(spark, data_dir), [TARGET], OUTSIDE_SCORES).withColumnRenamed("value", SCORE)
-    metrics = evaluate(with_every_position(risks, len(OUTSIDE_SCORES)), TARGET, ["position"])
+    metrics = measure(with_every_position(risks, len(OUTSIDE_SCORES)), TARGET, ["position"])
     return metrics.withColumn("scorer", name_at(OUTSIDE_SCORES)).withColumnsRenamed(_CLASS_NAMES)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each outside credit score ranks defaults."""
-    return _outside_metrics(spark, data_dir).select("scorer", "n_default", "n_repaid", "auc")
+    return _outside_metrics(spark, data_dir, evaluate).select("scorer", "n_default", "n_repaid", "auc")
 
 
 def accuracy_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each outside credit score as a default probability, by accuracy and cross-entropy."""
-    metrics = _outside_metrics(spark, data_dir)
-    return metrics.selectExpr("scorer", "n_default + n_repaid AS n_rows", "accuracy", "log_loss")
+    return _outside_metrics(spark, data_dir, evaluate_by_row).select("scorer", "n_rows", "accuracy", "log_loss")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, error: float = 0.002) -> DataFrame:

@@ -23,23 +23,34 @@ FROM {cells("previous_application", "sk_id_curr", PREVIOUS_TEXT, "VARCHAR")}
 GROUP BY 1, 2, 3 QUALIFY v IS NOT NULL
 """
 
+
+def _loan_features(table: str, loan: str, numbers: list[str]) -> str:
+    return f"""
+    numbers AS (SELECT {loan}, c, {_SEVEN} FROM {cells(table, loan, numbers)} GROUP BY 1, 2),
+    states AS (
+        SELECT {loan}, 'loan_state=' || state AS c, count(*) FILTER (loan_state = state) AS k, count(*) AS n
+        FROM {table}, (SELECT DISTINCT loan_state AS state FROM {table} WHERE loan_state IS NOT NULL)
+        GROUP BY 1, 2
+    ),
+    loans AS (
+        SELECT {loan}, {_SEVEN_AS_ROWS} FROM numbers
+        UNION ALL SELECT {loan}, unnest([c || '_sum', c || '_count', c || '_mean']), unnest([k, n, k / n]) FROM states
+    )
+    """
+
+
 _MONTH_NUMBERS = ["months_balance", "cnt_instalment", "cnt_instalment_future", "sk_dpd", "sk_dpd_def"]
 ROLLUP_CLIENT = f"""
-WITH numbers AS (
-    SELECT sk_id_prev, c, {_SEVEN} FROM {cells("pos_cash_balance", "sk_id_prev", _MONTH_NUMBERS)} GROUP BY 1, 2
-),
-states AS (
-    SELECT sk_id_prev, 'loan_state=' || state AS c, count(*) FILTER (loan_state = state) AS k, count(*) AS n
-    FROM pos_cash_balance, (SELECT DISTINCT loan_state AS state FROM pos_cash_balance WHERE loan_state IS NOT NULL)
-    GROUP BY 1, 2
-),
-loans AS (
-    SELECT sk_id_prev, {_SEVEN_AS_ROWS} FROM numbers
-    UNION ALL SELECT sk_id_prev, unnest([c || '_sum', c || '_count', c || '_mean']), unnest([k, n, k / n]) FROM states
-)
+WITH {_loan_features("pos_cash_balance", "sk_id_prev", _MONTH_NUMBERS)}
 SELECT sk_id_curr, loan_feature, {_SEVEN} FROM pos_cash_balance JOIN loans USING (sk_id_prev) GROUP BY 1, 2
 """
 
+ROLLUP_BUREAU_BALANCE = f"""
+WITH {_loan_features("bureau_balance", "sk_id_bureau", ["months_balance"])}
+SELECT sk_id_curr, loan_feature, {_SEVEN}
+FROM bureau_balance JOIN bureau USING (sk_id_bureau) JOIN loans USING (sk_id_bureau) GROUP BY 1, 2
+"""
+
 ROLLUP_CLIENT_BY_LOAN = f"""
 WITH numbers AS (
     SELECT sk_id_curr, sk_id_prev, c, {_SEVEN}

@@ -1,10 +1,15 @@
 """What the jobs write beside the result that they return."""
 
+from collections import Counter
+
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
-from riskloom.plans import applications, cohorts, exploration, history, matrix, rollups, screening
+from riskloom.operators.encoding import MAX_LEVELS, learn_common_levels
+from riskloom.plans import applications, cohorts, evaluation, exploration, history, ingest, matrix, rollups, screening
+from riskloom.sources.schemas import MISSING, SCHEMAS
 from riskloom.sources.store import Store
 from riskloom.sources.tables import read_table
 from tests.helpers import assert_rows, physical_plan
@@ -47,17 +52,56 @@ def test_wide_summaries_repeat_no_column(spark, tiny_dir, store, job, name):
     assert len(wide) == long.select("sk_id_curr").distinct().count()
 
 
-def test_raw_tables_may_be_csv_files_with_upper_case_names(spark, tiny_dir, tmp_path):
-    for name in ("bureau", "bureau_balance"):
-        rows = pd.read_parquet(f"{tiny_dir}/{name}.parquet")
-        rows.rename(columns=str.upper).to_csv(tmp_path / f"{name}.csv", index=False)
-    assert_rows(history.bureau_features(spark, tmp_path), history.bureau_features(spark, tiny_dir).collect())
+def test_raw_tables_may_be_csv_files_with_line_breaks_and_spelled_out_nulls(spark, small_dir, tmp_path, store):
+    raw, typed = tmp_path / "raw", tmp_path / "typed"
+    raw.mkdir()
+    typed.mkdir()
+    for name in SCHEMAS:
+        stored = pq.read_table(f"{small_dir}/{name}.parquet")
+        rows = stored.to_pandas()
+        rows = rows.mask(rows.isin(MISSING))
+        if "segment" in rows:
+            rows.loc[:3, "segment"] = 'two\nlines, "quoted"'
+        rows.rename(columns=str.upper).to_csv(raw / f"{name}.csv", index=False, na_rep="NA")
+        rows.to_parquet(typed / f"{name}.parquet", schema=stored.schema)
+    for job in (applications.clean_applications, matrix.feature_matrix):
+        assert_rows(job(spark, raw), job(spark, typed).collect())
+
+    totals = ingest.csv_load_raw_tables(spark, raw, store.folder).toPandas().set_index(["table_name", "column_name"])
+    for name in SCHEMAS:
+        loaded, expected = read_table(spark, store.latest("tables"), name), read_table(spark, typed, name)
+        assert loaded.dtypes == expected.dtypes and Counter(loaded.collect()) == Counter(expected.collect())
+    train, of_train = pd.read_parquet(typed / "application_train.parquet"), totals.loc["application_train"]
+    assert (of_train.n_rows == len(train)).all() and of_train.n_missing.to_dict() == train.isna().sum().to_dict()
+    assert of_train.n_chars["segment"] == train.segment.str.len().sum() and pd.isna(of_train.abs_sum["segment"])
+    assert of_train.abs_sum["days_birth"] == train.days_birth.abs().sum() and pd.isna(of_train.n_chars["days_birth"])
+
+
+def test_imputation_resumes_after_a_stop_but_not_on_other_input(spark, tiny_dir, small_dir, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(cohorts, "fill_by_cohort", lambda *_: 1 / 0)
+        cohorts.cohort_imputed_applications(spark, tiny_dir, store.folder)
+    assert cohorts.cohort_imputed_applications(spark, tiny_dir, store.folder).count() == 120
+    assert store.notes("application_train_encoded")["version"] == "v000001"
+    assert cohorts.cohort_imputed_applications(spark, small_dir, store.folder).count() == 1200
+
+
+def test_block_shapes_are_counted_without_another_pass(spark, tiny_dir, store, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a table was scanned to count it"))
+    matrix.feature_matrix(spark, tiny_dir, store.folder)
+    shapes = store.read_report("block_shapes")
+    for block, name in (("bureau", "bureau"), ("installments", "installments_payments")):
+        assert shapes[block]["rows"] == pd.read_parquet(f"{tiny_dir}/{name}.parquet").sk_id_curr.nunique()
+
+
+def test_accuracy_and_log_loss_take_one_scan_and_one_shuffle(spark, tiny_dir):
+    plan = physical_plan(evaluation.accuracy_log_loss(spark, tiny_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_cohort_imputation_resumes_from_its_checkpoint(spark, tiny_dir, edited_dir, store):
-    first = cohorts.cohort_imputed_applications(spark, tiny_dir, store.folder).collect()
-    emptied = edited_dir(application_train=lambda rows: rows[:0])
-    assert_rows(cohorts.cohort_imputed_applications(spark, emptied, store.folder), first)
+def test_common_levels_are_found_among_any_number_of_others(spark):
+    train, test = (spark.range(*span).selectExpr("string(id) AS trade") for span in ((MAX_LEVELS + 9,), (-5, 3)))
+    assert learn_common_levels(train, test, ["trade"]) == {"trade": ["0", "1", "2"]}
 
 
 def test_sparse_features_leave_train_and_test_alike(spark, tiny_dir, store):
