@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training.
 
-A corpus is a table with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text is an empty
-one, a text of any length is processed whole, rows with a null or repeated id are documents like any other, an empty
-table gives an empty result, and an input column that has the name of a result column is replaced by it.
+A corpus is a table with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text is an
+empty one, a text of any length is processed whole, rows with a null or repeated id are documents like any other, an
+empty table gives an empty result, and an input column that has the name of a result column is replaced by it.
 """

@@ -1,9 +1,9 @@
 """Bucketing the windows of a text by content, and finding the repeated ones by sorting each bucket's suffixes.
 
 A window is ``length`` consecutive bytes of one document. Its anchor is its minimizer (Roberts and others, 2004): of its
-substrings of about half that length, the leftmost with the smallest hash. Equal windows have the same anchor at the same
-offset, so suffixes need sorting only against others that do. Neighbouring windows mostly share their anchor, and are
-handled together as a stretch.
+substrings of about half that length, the leftmost with the smallest hash. Equal windows have the same anchor at the
+same offset, so suffixes need sorting only against others that do. Neighbouring windows mostly share their anchor, and
+are handled together as a stretch.
 """
 
 from functools import reduce

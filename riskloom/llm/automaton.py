@@ -6,8 +6,9 @@ prior (MacKay and Peto, 1995), centred on the context ``h'`` that is one token s
     P(w | h) = (c(h w) + m(h) * P(w | h')) / (c(h) + m(h))
 
 For an unseen ``h w`` this is ``m(h) / (c(h) + m(h))`` times ``P(w | h')``, which is the weight of the failure arc. The
-prior's mass ``m`` grows as a power of ``c(h)``, as the number of distinct followers does by Heaps' law. All weights thus
-follow from plain counts, and the part of the automaton that some texts can reach is built from their own n-grams alone.
+prior's mass ``m`` grows as a power of ``c(h)``, as the number of distinct followers does by Heaps' law. All weights
+thus follow from plain counts, and the part of the automaton that some texts can reach is built from their own n-grams
+alone.
 """
 
 from collections.abc import Iterable

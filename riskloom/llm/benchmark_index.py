@@ -88,10 +88,8 @@ class BenchmarkIndex:
         items, offsets = np.repeat(items, n_windows), ranges(np.zeros_like(n_windows), n_windows) * window
         keys = walks.keys(self._symbols[self._codes[(self._bounds[items] + offsets)[:, None] + np.arange(window)]])
         ascending = np.argsort(keys, None)
-        entry = ascending % len(items)
-        return _SizeClass(
-            window, edits, walks, keys.ravel()[ascending], items[entry].astype(np.int32), offsets[entry].astype(np.int32)
-        )
+        items, offsets = (field.astype(np.int32)[ascending % len(field)] for field in (items, offsets))
+        return _SizeClass(window, edits, walks, keys.ravel()[ascending], items, offsets)
 
     def _collisions(
         self, size_class: _SizeClass, stream: np.ndarray, starts: np.ndarray, text_ends: np.ndarray
@@ -107,8 +105,9 @@ class BenchmarkIndex:
             hit = np.flatnonzero(size_class.keys.take(low, mode="clip") == keys)
             n_entries = np.searchsorted(size_class.keys, keys[hit], "right") - low[hit]
             for part in slices_up_to(n_entries, 16 * _AT_ONCE):
-                entries, found = ranges(low[hit[part]], n_entries[part]), np.repeat(hit[part] % len(at), n_entries[part])
-                yield size_class.items[entries], at[found], at[found] - size_class.offsets[entries]
+                entries = ranges(low[hit[part]], n_entries[part])
+                found = np.repeat(at[hit[part] % len(at)], n_entries[part])
+                yield size_class.items[entries], found, found - size_class.offsets[entries]
 
     def _verify(
         self, stream: np.ndarray, bounds: np.ndarray, texts: np.ndarray, items: np.ndarray, begins: np.ndarray
@@ -121,7 +120,8 @@ class BenchmarkIndex:
         for first, last in zip(firsts.tolist(), (firsts + sizes - 1).tolist()):
             text, item = int(texts[first]), int(items[first])
             margin = 2 * self._allowed[item] + cgk.SLACK
-            low, high = np.clip([begins[first] - margin, begins[last] + lengths[first] + margin], *bounds[text : text + 2])
+            low = max(begins[first] - margin, bounds[text])
+            high = min(begins[last] + lengths[first] + margin, bounds[text + 1])
             pattern = self._codes[self._bounds[item] : self._bounds[item + 1]]
             if (edits := cgk.fewest_edits(pattern.tolist(), stream[low:high].tolist())) <= self._allowed[item]:
                 yield text, item, edits

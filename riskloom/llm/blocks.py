@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import bounds_of, run_slices
 from riskloom.llm.frames import BATCH_BYTES, limit_batches, staged
@@ -95,9 +96,8 @@ def corpus_counts(
         for batch in batches:
             for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                 keys, counts = count_keys(unpack(content))
-                counts = counts.astype(np.uint32)
                 parcels = [
-                    {"block": block, "shard": shard, "keys": pack(np.diff(keys[own], prepend=np.uint64(0)), counts[own])}
+                    {"block": block, "shard": shard, "keys": _pack_as_gaps(keys[own], counts[own])}
                     for shard, own in run_slices(shard_of(keys, n_shards))
                 ]
                 if parcels:
@@ -123,7 +123,10 @@ def totals_in(answers: pa.Table) -> np.ndarray:
 
 
 def with_answers(
-    blocks: DataFrame, answers: DataFrame, work: Callable[[int, list[np.ndarray], pa.Table], pa.Table], schema: str
+    blocks: DataFrame,
+    answers: DataFrame,
+    work: Callable[[int, list[np.ndarray], pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """The rows that ``work`` makes of each block's number, its content and the rows addressed to it."""
 
@@ -137,3 +140,7 @@ def with_answers(
 def total(rows: DataFrame, column: str) -> int:
     """The sum of a column of whole numbers; zero without rows."""
     return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _pack_as_gaps(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32))

@@ -45,8 +45,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Rows of ``node`` and ``root`` for links ``(node, other)``. Nodes that are not listed are their own root.
 
     In each round every node merges into its neighbour of least priority, itself included. Priorities are hashed anew
-    each round, so that even a long chain shrinks by a constant share. What is left once ``links_per_task`` links suffice
-    is finished in a task, and the merges are then unwound.
+    each round, so that even a long chain shrinks by a constant share. What is left once ``links_per_task`` links
+    suffice is finished in a task, and the merges are then unwound.
     """
     links, rounds = staged(links.where("node != other"), "links"), []
     for seed in count():
@@ -57,7 +57,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         merges = both_ways.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("root"), F.count("*").alias("degree"))
         rounds.append(merges := staged(merges, "merges"))
         for _ in range(2):
-            links = look_up(links, merges, "node", "root", weight="degree").select("other", "root").toDF("node", "other")
+            renamed = look_up(links, merges, "node", "root", weight="degree")
+            links = renamed.selectExpr("other AS node", "root AS other")
         contracted = links.where("node != other").select(F.greatest("node", "other"), F.least("node", "other"))
         links = staged(contracted.toDF("node", "other").distinct(), "links")
 

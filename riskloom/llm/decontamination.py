@@ -1,9 +1,9 @@
 """Finding the documents that leak benchmark items, verbatim or lightly edited.
 
-A document leaks an item if some run of its words is within ``max_edit_share`` of the item's length in word edits, letter
-case and punctuation aside. Verbatim leaks are always found, those at the very limit of edits with probability ``recall``,
-and nothing is reported without an exact comparison. The benchmark travels to the documents, which are not shuffled to
-be searched.
+A document leaks an item if some run of its words is within ``max_edit_share`` of the item's length in word edits,
+letter case and punctuation aside. Verbatim leaks are always found, those at the very limit of edits with probability
+``recall``, and nothing is reported without an exact comparison. The benchmark travels to the documents, which are not
+shuffled to be searched.
 """
 
 import math
@@ -47,14 +47,15 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
         block = block.sort_by([("text", "ascending"), ("item_id", "ascending")])
         index = BenchmarkIndex(block["text"].combine_chunks(), max_edit_share, recall)
-        matches = per_text(partial(_search, index, block["item_id"].to_pylist()), "array<struct<item_id: long, edits: long>>")
+        search = partial(_search, index, block["item_id"].to_pylist())
+        matches = per_text(search, "array<struct<item_id: long, edits: long>>")
         leaks = docs.select(row_key().alias("doc"), matches.alias("matches")).select("doc", F.inline("matches"))
         found.append(staged(leaks, "leaks"))
     return reduce(DataFrame.union, found)
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` it leaks, and its ``fewest_edits`` from any of them.
+    """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` it leaks, and its ``fewest_edits`` from any.
 
     A null or empty text is clean. Rows are judged by their own texts, even where ids are null or repeated.
     """

@@ -1,7 +1,8 @@
 """A small labelled table of made-up pages, for training the block classifier where no labelled crawl is at hand.
 
 The pages come in the styles found on the web: with semantic elements, with telling class names, with a bare main
-column, and with no hints at all. The classifier never sees words, so one stands for all article text and one for the rest.
+column, and with no hints at all. The classifier never sees words, so one stands for all article text and one for the
+rest.
 """
 
 import random
@@ -55,7 +56,8 @@ def _page(rng: random.Random, style: dict[str, str]) -> tuple[str, str]:
         return "other " * rng.randint(least, most)
 
     def links(most_words: int) -> str:
-        return "<ul>" + "".join(f'<li><a href="/">{filler(1, most_words)}</a>' for _ in range(rng.randint(3, 7))) + "</ul>"
+        items = "".join(f'<li><a href="/">{filler(1, most_words)}</a>' for _ in range(rng.randint(3, 7)))
+        return f"<ul>{items}</ul>"
 
     is_marked = "article" in style
     lengths = [rng.randint(1, 12) if rng.random() < 0.3 else rng.randint(20, 150) for _ in range(rng.randint(1, 12))]

@@ -1,12 +1,12 @@
 """DataFrame steps that the corpus operators share: durable stages, row identity and a join that bears hot keys."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import configured
 from riskloom.sources.folders import new_folder
 
 HOT_KEYS = 4096
@@ -37,15 +37,9 @@ def spare_name(hint: str) -> str:
     return f"{hint}_{uuid.uuid4().int % 10**12}"
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of each action as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return configured(spark, {_RELEASE_SHUFFLES: "true"})
 
 
 def staged(rows: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
@@ -61,7 +55,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, value: str, weight: str
     """Add the ``value`` of each row's key, or null, from a staged table with one row per key.
 
     ``weight`` is the table's count of the rows that have the key. The ``HOT_KEYS`` heaviest keys are answered from a
-    broadcast and their rows are salted, so no key brings more than one row in ``HOT_KEYS`` to the same task.
+    broadcast and their rows are salted, so no key of the table brings more than one row in ``HOT_KEYS`` to one task.
     """
     hot_value, salt = spare_name("hot"), spare_name("salt")
     hot = table.orderBy(F.desc(weight), key).limit(HOT_KEYS).select(key, F.col(value).alias(hot_value))

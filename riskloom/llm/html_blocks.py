@@ -29,7 +29,13 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
-_CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+_CLOSED_BY_SIBLING = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+}
 
 # Elements, and words in classes, ids and roles, by which pages commonly name their parts.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -46,10 +52,10 @@ _MAIN_RANK, _ARTICLE_RANK = 1, 2
 
 
 class Place(NamedTuple):
-    """What the enclosing elements say about a piece of text."""
+    """What the enclosing elements say about a piece of text. Furniture is whatever surrounds an article."""
 
     is_heading: bool = False
-    in_furniture: bool = False
+    furniture_depth: int = 0
     content_rank: int = 0
     in_link: bool = False
     is_unseen: bool = False
@@ -81,12 +87,17 @@ def flatten(html: str) -> list[Block]:
 
 def describe(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` for each block of a page. The ends of the page count as neighbours without words."""
-    best_rank = max((block.place.content_rank for block in blocks if not block.place.in_furniture), default=0)
-    shapes = [(0, 0), *((block.n_words, block.link_density) for block in blocks), (0, 0)]
-    rows = [
-        (*own, *before, *after, place.is_heading, place.in_furniture, place.content_rank, place.content_rank < best_rank)
-        for before, own, after, (*_, place) in zip(shapes, shapes[1:], shapes[2:], blocks)
+    places = [block.place for block in blocks]
+    # Some sites wrap the whole page in a form, or in a division named after its sidebar. That is no furniture.
+    depths = {place.furniture_depth for place in places}
+    wrapping = min(depths) if any(place.is_heading or place.content_rank for place in places) else 0
+    best_rank = max((place.content_rank for place in places if place.furniture_depth == wrapping), default=0)
+    hints = [
+        (place.is_heading, place.furniture_depth > wrapping, place.content_rank, place.content_rank < best_rank)
+        for place in places
     ]
+    shapes = [(0, 0), *((block.n_words, block.link_density) for block in blocks), (0, 0)]
+    rows = [(*own, *before, *after, *hint) for before, own, after, hint in zip(shapes, shapes[1:], shapes[2:], hints)]
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
@@ -112,7 +123,8 @@ class _Flattener(HTMLParser):
             self.handle_data(" ")
         if tag not in _VOID:
             outer = self._open[-1]
-            self._open.append(_Open(tag, _enter(outer.place, tag, dict(attrs)), tag if tag in _BLOCKS else outer.block_tag))
+            place = _enter(outer.place, tag, dict(attrs))
+            self._open.append(_Open(tag, place, tag if tag in _BLOCKS else outer.block_tag))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -126,7 +138,7 @@ class _Flattener(HTMLParser):
         place = self._open[-1].place
         if place.is_unseen:
             return
-        if place.in_furniture != self._place.in_furniture:
+        if place.furniture_depth != self._place.furniture_depth:
             self._end_block()
         if not self._texts:
             self._place = place
@@ -160,9 +172,10 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         is_furniture = rank < _ARTICLE_RANK
     else:
         is_furniture = tag in _FURNITURE_TAGS
+    is_furniture |= bool(names & _FURNITURE_WORDS)
     return Place(
         is_heading=tag in _HEADINGS or (outer.is_heading and tag not in _BLOCKS),
-        in_furniture=tag != "main" and (outer.in_furniture or is_furniture or bool(names & _FURNITURE_WORDS)),
+        furniture_depth=0 if tag == "main" else outer.furniture_depth + is_furniture,
         content_rank=rank,
         in_link=outer.in_link or (tag == "a" and "href" in attributes),
         is_unseen=outer.is_unseen or is_hidden or tag in _NOT_PROSE,

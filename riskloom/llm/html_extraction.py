@@ -37,7 +37,8 @@ class BlockTree(NamedTuple):
         nodes = np.zeros(len(features), np.int64)
         while len(rows := np.flatnonzero(self.left[nodes] >= 0)):
             at = nodes[rows]
-            nodes[rows] = np.where(features[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+            goes_left = features[rows, self.feature[at]] <= self.threshold[at]
+            nodes[rows] = np.where(goes_left, self.left[at], self.right[at])
         return self.is_content[nodes]
 
 
@@ -80,7 +81,8 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     """Every row with the main ``text`` of its ``html``: the content blocks in page order, joined by single spaces.
 
     Character references are decoded. The text is empty for a null or empty page and for one without content. A page of
-    any length is read whole, and rows are independent, so other columns may be null, repeated or already named ``text``.
+    any length is read whole, and rows are independent, so other columns may be null, repeated or already named
+    ``text``.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

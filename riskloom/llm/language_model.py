@@ -1,7 +1,8 @@
 """Scoring documents with an n-gram model learned from the corpus itself.
 
 No n-gram is pruned, so the model grows with the corpus and is never held in one place. Its counts are sharded by hash.
-Each block of documents fetches the counts of its own n-grams, builds its part of the backoff automaton and traverses it.
+Each block of documents fetches the counts of its own n-grams, builds its part of the backoff automaton and traverses
+it.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ ORDER = 3
 _BEGIN, _END = 0, 1
 # The marks are spelled with a space, which no word holds.
 _MARKS = [b" begin", b" end"]
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
+"""
 
 
 class _Block(NamedTuple):
@@ -62,11 +65,8 @@ def score_documents(
         marked.toDF("doc_id", "held_out", "text"), _to_block, "n_tokens long, train_tokens long", block_bytes
     )
     n_tokens, train_tokens = blocks.total(corpus, "n_tokens"), blocks.total(corpus, "train_tokens")
-    counts = [
-        blocks.corpus_counts(corpus, partial(_training_counts, length), n_tokens, keys_per_shard=keys_per_shard)
-        .withColumn("length", F.lit(length))
-        for length in range(1, order + 1)
-    ]
+    count = partial(blocks.corpus_counts, corpus, n_keys=n_tokens, keys_per_shard=keys_per_shard)
+    counts = [count(partial(_training_counts, n)).withColumn("length", F.lit(n)) for n in range(1, order + 1)]
     distinct_tokens = max(blocks.total(counts[0], "measured") - 1, 0)
     score = partial(_score_block, order, train_tokens, train_tokens + distinct_tokens + 1)
     scores = blocks.with_answers(corpus, reduce(DataFrame.union, counts), score, _SCORES)

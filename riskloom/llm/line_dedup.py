@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import look_up, row_key, spare_name, staged
+from riskloom.llm.frames import HOT_KEYS, look_up, row_key, spare_name, staged
 
 MIN_SITES = 8
 SKETCH_BITS = 10
@@ -24,7 +24,8 @@ def boilerplate_lines(
     docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """The lines found on ``min_sites`` sites or more: ``line_hash``, ``occurrences``, ``n_sites`` and ``is_exact``."""
-    return _widespread(_occurrences(docs, site), min_sites, sketch_bits)
+    lines = staged(_occurrences(docs, site), "lines")
+    return _spread(lines, min_sites, sketch_bits).where(F.col("n_sites") >= min_sites)
 
 
 def remove_boilerplate(
@@ -37,11 +38,11 @@ def remove_boilerplate(
     text of nothing but boilerplate becomes empty, and repeated rows are cleaned alike. Other columns pass through.
     """
     lines = staged(_occurrences(docs, site), "lines")
-    boilerplate = staged(_widespread(lines, min_sites, sketch_bits), "boilerplate")
-    marked = look_up(lines.drop("site"), boilerplate, "line_hash", "n_sites", weight="occurrences")
+    spread = staged(_spread(lines, min_sites, sketch_bits), "line-spread")
+    marked = look_up(lines.drop("site"), spread, "line_hash", "n_sites", weight="occurrences")
     key, cuts = spare_name("key"), spare_name("cuts")
     cuts_by_doc = (
-        marked.where(F.col("n_sites").isNotNull())
+        marked.where(F.col("n_sites") >= min_sites)
         .groupBy(F.col("doc").alias(key))
         .agg(F.collect_set("line_no").alias(cuts))
     )
@@ -76,19 +77,21 @@ def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     return lines.where(content != "").select("doc", "line_no", "site", F.xxhash64(content).alias("line_hash"))
 
 
-def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    margin = _DOUBT / math.sqrt(2**sketch_bits)
+def _spread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The lines that may be boilerplate, and also any that are frequent enough to need salting in a join."""
+    margin, n_sites = min_sites * _DOUBT / math.sqrt(2**sketch_bits), F.col("n_sites")
     estimates = lines.groupBy("line_hash").agg(
         F.count("*").alias("occurrences"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("n_sites"),
     )
-    suspects = staged(estimates.where(F.col("n_sites") >= min_sites * (1 - margin)), "line-spread")
-    is_certain = F.col("n_sites") > min_sites * (1 + margin)
-    estimated = look_up(lines, suspects, "line_hash", "n_sites", weight="occurrences")
+    is_frequent = F.col("occurrences") > lines.count() // HOT_KEYS
+    notable = staged(estimates.where((n_sites >= min_sites - margin) | is_frequent), "line-estimates")
+    is_near = F.abs(n_sites - min_sites) <= margin
     recounted = (
-        estimated.where(~is_certain)
+        look_up(lines, notable, "line_hash", "n_sites", weight="occurrences")
+        .where(is_near)
         .groupBy("line_hash")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("site").alias("n_sites"))
+        .withColumn("is_exact", F.lit(True))
     )
-    confirmed = recounted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
-    return suspects.where(is_certain).withColumn("is_exact", F.lit(False)).unionByName(confirmed)
+    return notable.where(~is_near).withColumn("is_exact", F.lit(False)).unionByName(recounted)

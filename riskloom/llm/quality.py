@@ -125,7 +125,7 @@ def expectation_maximisation(rules: Sequence[Rule], votes: np.ndarray, n_docs: n
 
 
 def judge(statistics: DataFrame, model: LabelModel, min_probability: float = 0.5) -> DataFrame:
-    """Add ``quality`` (the posterior), ``base_failed`` (too short or mostly repeats, whatever the votes) and ``kept``."""
+    """Add ``quality`` (the posterior), ``base_failed`` (too short, or mostly repeats) and ``kept``."""
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     judged = statistics.withColumns({"quality": model.probability(), "base_failed": base_failed})

@@ -117,7 +117,7 @@ def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
 def _leaders(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
     """The fingerprint of every row, and for every distinct fingerprint the key of the row that leads its group."""
     limit_batches(docs.sparkSession)
-    prints = staged(docs.select(row_key().alias("doc"), fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
+    prints = staged(docs.select(row_key().alias("doc"), fingerprint(shingle_words).alias("fingerprint")), "prints")
     precedence = F.struct(F.col("doc.doc_id").isNull().alias("lacks_id"), "doc")
     distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n_docs"), F.min(precedence).alias("first"))
     distinct = staged(distinct, "distinct-fingerprints")
@@ -146,7 +146,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(joined.__getitem__, extents), repeat(HASH_SEED)), "<u8")
         tallies, row = set_bits[owner[0] : owner[-1] + 1], (owner - owner[0]) * 256
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-            tallies[:, place] += np.bincount(row + values, minlength=256 * len(tallies)).reshape(-1, 256) @ _BITS_OF_BYTE
+            byte_counts = np.bincount(row + values, minlength=256 * len(tallies)).reshape(-1, 256)
+            tallies[:, place] += byte_counts @ _BITS_OF_BYTE
     majority = 2 * set_bits.reshape(-1, bk_trees.BITS) > n_shingles[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 

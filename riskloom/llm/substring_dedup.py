@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm import anchors, blocks
 from riskloom.llm.anchors import Stretches
@@ -60,8 +61,8 @@ def remove_repeats(
     documents. Null ids rank as the largest id, and rows that share an id rank by the CRC-32 of their texts, so one of
     several identical rows keeps its text. A null text is empty, and other columns are ignored.
 
-    Returns per row ``doc_id``, ``n_bytes``, ``removed`` (maximal spans of bytes), ``kept`` (the other bytes) and ``text``
-    (the same, with a replacement character wherever a cut fell inside a character).
+    Returns per row ``doc_id``, ``n_bytes``, ``removed`` (maximal spans of bytes), ``kept`` (the other bytes) and
+    ``text`` (the same, with a replacement character wherever a cut fell inside a character).
     """
     if not KEY_BYTES <= min_bytes <= anchors.MAX_LENGTH:
         raise ValueError(f"min_bytes must be between {KEY_BYTES} and {anchors.MAX_LENGTH}")
@@ -77,9 +78,10 @@ def remove_repeats(
     n_shards = max(math.ceil(blocks.total(bucket_sizes, "measured") / stretches_per_shard), 1)
 
     send = partial(_send_stretches, min_bytes, crowded, n_shards)
-    parcels = blocks.with_answers(corpus, bucket_sizes, send, "block long, shard long, stretches binary, settled binary")
-    repeats = parcels.groupBy("shard").applyInArrow(lambda own: _sort_shard(min_bytes, own), "block long, repeats binary")
-    cut = blocks.with_answers(corpus, staged(repeats, "repeats", blocks.PARCEL_STORAGE), partial(_cut, min_bytes), _RESULT)
+    shards = blocks.with_answers(corpus, bucket_sizes, send, from_arrow_schema(_PARCELS)).groupBy("shard")
+    repeats = shards.applyInArrow(lambda parcels: _sort_shard(min_bytes, parcels), from_arrow_schema(_REPEATS))
+    repeats = staged(repeats, "repeats", blocks.PARCEL_STORAGE)
+    cut = blocks.with_answers(corpus, repeats, partial(_cut, min_bytes), _RESULT)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -127,7 +129,8 @@ def _unsettled(text: np.ndarray, own: Stretches, is_repeat: np.ndarray, is_crowd
     whole = own.take((part_sums(is_repeat, own.n_windows) < own.n_windows) & ~is_crowded)
     starts = ranges(own.start[is_crowded], own.n_windows[is_crowded])[~is_repeat[np.repeat(is_crowded, own.n_windows)]]
     starts = starts.astype(np.int32)
-    single = Stretches(anchors.hash_substrings(text, starts, length), starts, np.ones_like(starts), np.zeros_like(starts))
+    buckets = anchors.hash_substrings(text, starts, length)
+    single = Stretches(buckets, starts, np.ones_like(starts), np.zeros_like(starts))
     return Stretches(*map(np.concatenate, zip(whole, single)))
 
 

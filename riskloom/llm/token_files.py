@@ -66,7 +66,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, docs
             start += len(ids)
 
     order = [F.asc_nulls_last("doc_id"), F.crc32("text")]
-    frames = docs.repartitionByRange(n_shards, *order).sortWithinPartitions(*order).mapInArrow(to_frames, "frame binary")
+    shards = docs.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+    frames = shards.mapInArrow(to_frames, "frame binary")
     # The text sink passes bytes through untouched, on any file system, and commits only tasks that finish.
     writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", _FRAMES_PER_FILE)
     with releasing_shuffles(spark):

@@ -28,8 +28,8 @@ def prose(rng: random.Random, n_words: int) -> str:
     """Invented words in sentences and lines."""
     parts = []
     for _ in range(n_words):
-        is_function_word = rng.random() < 0.3
-        word = rng.choice(_FUNCTION_WORDS) if is_function_word else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        is_short = rng.random() < 0.3
+        word = rng.choice(_FUNCTION_WORDS) if is_short else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
         parts.append(word + rng.choices([" ", ". ", ".\n"], [25, 2, 1])[0])
     return "".join(parts).rstrip(". \n").capitalize() + "."
 

@@ -69,9 +69,9 @@ def test_leaks_go_and_clean_documents_stay(corpus, table, odd_docs, block_bytes)
     docs = with_clashing_columns(corpus([*clean, *leaking, *leaking]), "doc", "matches", "contaminated")
     leaks = find_leaks(docs, table(BENCHMARK, *items), block_bytes=block_bytes)
     assert bag(drop_leaks(docs, leaks), *Doc._fields) == Counter(clean)
-    flags = Counter((r.doc_id, r.contaminated, tuple(r.item_ids), r.fewest_edits) for r in flag_leaks(docs, leaks).collect())
-    expected = [(doc.doc_id, False, (), None) for doc in clean] + 2 * [(d.doc_id, True, *why) for d, why in leaking.items()]
-    assert flags == Counter(expected)
+    flags = Counter((*row[:2], tuple(row.item_ids), row.fewest_edits) for row in flag_leaks(docs, leaks).collect())
+    flagged = [(doc.doc_id, True, *why) for doc, why in leaking.items()]
+    assert flags == Counter([(doc.doc_id, False, (), None) for doc in clean] + 2 * flagged)
 
 
 def test_empty_tables(corpus, table):

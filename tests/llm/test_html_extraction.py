@@ -24,6 +24,7 @@ LAYOUTS = {
         <div class="entry-content">{STORY}<p class="ad">{OTHER}</div><div class="sidebar"><div class="post">{OTHER}""",
     "headline in a header": f"""<article><header><h1>Big news</h1></header><p>{FIRST}</p><!-- <p>{OTHER}</p> -->
         <script>document.write("</p>{OTHER}")</script><p>In<b>deed</b>.</p><p hidden>{OTHER}</p><p>{SECOND}</p>""",
+    "one big form": f"""<form><div id="menu">{LINKS}</div><div id="story">{STORY}</div><form>{OTHER}</form></form>""",
     "bare table": f"""<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><ul>{LINKS}</ul></table>
         <div>Copyright 1999 by us</div>""",
 }

@@ -3,7 +3,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from riskloom.llm import jobs, jobs_sql
 from riskloom.llm.line_dedup import boilerplate_lines, remove_boilerplate
+from tests.helpers import assert_matches_sql, physical_plan
 from tests.llm.corpora import Doc, bag, prose, with_clashing_columns
 
 
@@ -51,5 +53,11 @@ def test_coarse_sketches_still_decide_exactly_at_the_threshold(corpus):
     assert not lines[2500].is_exact and lines[2500].n_sites == pytest.approx(2500, rel=0.3)
 
 
+def test_the_job_matches_its_statement_without_leaving_the_jvm(spark, small_dir):
+    cleaned = jobs.boilerplate_removal(spark, small_dir)
+    assert_matches_sql(cleaned, jobs_sql.BOILERPLATE_REMOVAL, small_dir)
+    assert cleaned.where("n_removed_lines > 0").count() > 0 and "Python" not in physical_plan(cleaned)
+
+
 def test_no_documents(corpus):
     assert remove_boilerplate(corpus([])).count() == 0

@@ -19,7 +19,8 @@ def counted_by_brute_force(text):
 
 
 def test_statistics_match_brute_force(corpus, odd_docs):
-    docs = [*odd_docs, Doc(900, "a b c x a b c\n \n \n<a|b>\n<a|b>\n<a|b> \nA b c"), Doc(901, "b c"), Doc(902, "a a a a")]
+    texts = ["a b c x a b c\n \n \n<a|b>\n<a|b>\n<a|b> \nA b c", "b c", "a a a a"]
+    docs = [*odd_docs, *(Doc(*numbered) for numbered in enumerate(texts, 900))]
     measured = quality.with_statistics(with_clashing_columns(corpus(docs), "n_words"))
     found = bag(measured, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert found == Counter((doc.doc_id, *counted_by_brute_force(doc.text)) for doc in docs)

@@ -33,8 +33,8 @@ def groups_of(links):
 
 def clustered(rng, n_clusters, size, loose_bits):
     centres = [rng.getrandbits(64) - 2**63 for _ in range(n_clusters)]
-    flips = (sum(1 << bit for bit in rng.sample(range(loose_bits), rng.randint(0, 5))) for _ in range(n_clusters * size))
-    return sorted({rng.choice(centres) ^ flip for flip in flips})
+    flips = (rng.sample(range(loose_bits), rng.randint(0, 5)) for _ in range(n_clusters * size))
+    return sorted({rng.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips})
 
 
 def test_trees_find_exactly_the_neighbours_within_the_radius():

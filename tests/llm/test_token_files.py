@@ -35,7 +35,8 @@ def test_selectors_take_as_many_ids_as_fit():
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_files_hold_what_the_tokenizer_gives_in_id_order(spark, corpus, odd_docs, tmp_path, by_word):
-    vocabulary = word_vocabulary(1) if by_word else Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 50256)
+    byte_level = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50256)
+    vocabulary = word_vocabulary(1) if by_word else byte_level
     tokenizer, expected, stream = Tokenizer.from_file(vocabulary.path), [], []
     for doc in sorted(odd_docs, key=lambda d: (d.doc_id is None, d.doc_id or 0, zlib.crc32((d.text or "").encode()))):
         ids = tokenizer.encode(doc.text or "", add_special_tokens=False).ids + [vocabulary.end_id]
