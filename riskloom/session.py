@@ -32,6 +32,8 @@ def local_session(cores: int | None = None, memory: str = "6g") -> SparkSession:
     sizing = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
+        # Every stage allocates a whole block to ship its tasks, and boosting runs thousands of tiny stages.
+        "spark.broadcast.blockSize": "128k",
         "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS,
     }
     builder = SparkSession.builder.appName("riskloom").master(f"local[{cores}]")
