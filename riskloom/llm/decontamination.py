@@ -34,7 +34,7 @@ def find_leaks(
     """One row per leak: ``doc`` (the document's key, which holds ``doc_id``), ``item_id`` and ``edits``.
 
     The benchmark has an integer ``item_id`` and a ``text``. It is indexed in blocks of about ``block_bytes``, which
-    bounds what the driver and each task hold; every block takes one scan of the documents. An item without words, a
+    bounds what is collected and broadcast; every block takes one scan of the documents. An item without words, a
     null one included, matches nothing. An item with a null id still counts, and a repeated item counts once.
     """
     if not 0 <= max_edit_share < 0.5:

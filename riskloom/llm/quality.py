@@ -18,7 +18,7 @@ from riskloom.llm.text_statistics import STATISTICS, text_statistics
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# The driver sees one count per pattern of votes, which makes 531,441 at most for this many rules.
+# One count is collected per pattern of votes, which makes 531,441 at most for this many rules.
 MAX_RULES = 12
 
 # Beliefs before any data, each worth _PRIOR_DOCS documents. They also fix which of the two classes is the good one.
