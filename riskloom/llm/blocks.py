@@ -1,124 +1,90 @@
 """Exact corpus-wide counts for keys that are too many to be rows, such as every n-gram of every document.
 
-The corpus is staged as blocks of a few megabytes of whole documents. A block adds up its own keys and sends them to
-shards by hash, as one compressed parcel per shard. A shard adds up its parcels and answers each with the totals, in the
-order asked. However frequent a key is, it costs one entry per block, and no text is shuffled to count it.
+The corpus is staged as blocks of a few megabytes of whole documents. A block adds up its own keys and sends them
+towards shards by hash (see ``parcels``), and every stop on the way adds up again. The totals come back the same way, in
+the order asked. However frequent a key is, it costs one entry per parcel, and no text is shuffled to count it.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import bounds_of, run_slices
-from riskloom.llm.frames import BATCH_BYTES, limit_batches, staged
+from riskloom.llm.frames import BATCH_BYTES, limit_batches
+from riskloom.llm.parcels import Route, at_stops, pack, stage_parcels, unpack
 from riskloom.llm.texts import chunks
 
-# Two blocks take in an Arrow batch without leaving a sliver for a third.
-BLOCK_BYTES = 5 * BATCH_BYTES // 8
-KEYS_PER_SHARD = 1_000_000
-
-# Rows are large and already compressed, so row groups are closed early and stored as they are.
-PARCEL_STORAGE = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "16",
-}
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Flat arrays as one parcel. Bytes of equal significance are compressed together, so small numbers cost little."""
-    header = np.array([len(arrays), *(n for array in arrays for n in (ord(array.dtype.char), len(array)))], np.uint32)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(array.nbytes for array in arrays))
-    parts = [header.tobytes()]
-    for array in arrays:
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, compressor.flush()])
-
-
-def unpack(parcel: pa.BinaryScalar) -> list[np.ndarray]:
-    """The arrays of a parcel."""
-    content = memoryview(parcel.as_buffer())
-    header = np.frombuffer(content, np.uint32, 1 + 2 * int(np.frombuffer(content, np.uint32, 1)[0]))
-    planes = np.frombuffer(zstandard.decompress(content[header.nbytes :]), np.uint8)
-    arrays = []
-    for code, length in header[1:].reshape(-1, 2).tolist():
-        kind = np.dtype(chr(code))
-        own, planes = np.split(planes, [length * kind.itemsize])
-        arrays.append(np.stack(own.reshape(kind.itemsize, length), 1).view(kind).ravel())
-    return arrays
-
-
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each 64-bit hash. Ascending hashes have ascending shards."""
-    return (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+_REQUESTS = pa.schema({"sender": pa.int64(), "stop": pa.int64(), "keys": pa.binary()})
+_ANSWERS = pa.schema({"sender": pa.int64(), "stop": pa.int64(), "totals": pa.binary(), "measured": pa.int64()})
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the work is cut up. It bounds the memory of a task and changes no result."""
+
+    # Two blocks take in an Arrow batch without leaving a sliver for a third.
+    block_bytes: int = 5 * BATCH_BYTES // 8
+    keys_per_shard: int = 2**20
+    fan_out: int = 1024
 
 
 def stage_blocks(
-    docs: DataFrame, to_block: Callable[[pa.RecordBatch], dict], figures: str, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, to_block: Callable[[pa.RecordBatch], dict], figures: str, layout: Layout
 ) -> DataFrame:
-    """One durable row per block: a ``block`` number, and the ``content`` parcel and figures that ``to_block`` gives."""
+    """One durable row per block: a scattered ``block`` number, and the ``content`` and figures from ``to_block``."""
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, block_bytes):
+        for chunk in chunks(batches, layout.block_bytes):
             yield pa.RecordBatch.from_pylist([to_block(chunk)])
 
     limit_batches(docs.sparkSession)
     blocks = docs.mapInArrow(build, f"content binary, {figures}")
-    return staged(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", PARCEL_STORAGE)
+    # XXH64 maps distinct 64-bit integers to distinct hashes.
+    return stage_parcels(blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), "blocks")
 
 
 def corpus_counts(
     blocks: DataFrame,
     count_keys: Callable[[list[np.ndarray]], tuple[np.ndarray, np.ndarray]],
     n_keys: int,
+    layout: Layout,
     measure: Callable[[np.ndarray], int] = np.count_nonzero,
-    keys_per_shard: int = KEYS_PER_SHARD,
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Tell every block how often its keys occur in all blocks together.
 
     ``count_keys`` gives a block's distinct hashes in ascending order, and its count of each; ``n_keys`` is about how
-    many all blocks give. Returns rows of ``block``, ``shard``, ``totals`` and ``measured``. The last adds up to the sum
-    of ``measure`` over the totals of the distinct keys.
+    many all blocks give. Returns the answers, and the sum of ``measure`` over the totals of all distinct keys.
     """
-    n_shards = max(math.ceil(n_keys / keys_per_shard), 1)
+    route = Route.to(math.ceil(n_keys / layout.keys_per_shard), layout.fan_out)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-                keys, counts = count_keys(unpack(content))
-                parcels = [
-                    {"block": block, "shard": shard, "keys": _pack_as_gaps(keys[own], counts[own])}
-                    for shard, own in run_slices(shard_of(keys, n_shards))
-                ]
-                if parcels:
-                    yield pa.RecordBatch.from_pylist(parcels)
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        gaps, counts = zip(*map(unpack, parcels["keys"]))
-        codes = pd.factorize(np.concatenate([np.cumsum(part, out=part) for part in gaps]))[0]
-        totals = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
-        asked = np.split(totals.astype(np.min_scalar_type(totals.max()))[codes], bounds_of([*map(len, gaps)])[1:-1])
-        answers = parcels.select(["block", "shard"]).append_column("totals", pa.array(map(pack, asked), pa.binary()))
-        return answers.append_column("measured", pa.array([int(measure(totals))] + [0] * (len(parcels) - 1)))
-
-    parcels = blocks.select("block", "content").mapInArrow(ask, "block long, shard long, keys binary")
-    answers = parcels.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary, measured long")
-    return staged(answers, "counts", PARCEL_STORAGE)
+                yield pa.RecordBatch.from_pylist(_requests(route, 1, block, *count_keys(unpack(content))), _REQUESTS)
+
+    requests, relayed = blocks.select("block", "content").mapInArrow(ask, from_arrow_schema(_REQUESTS)), []
+    for hop in range(2, route.hops + 1):
+        relayed.append(stage_parcels(requests, "requests"))
+        requests = at_stops(relayed[-1], partial(_pass_on, route, hop), _REQUESTS)
+    answers = stage_parcels(at_stops(requests, partial(_answer, measure), _ANSWERS), "counts")
+    measured = total(answers, "measured")
+    for requests in reversed(relayed):
+        met = requests.groupBy("stop").cogroup(answers.groupBy("stop"))
+        answers = stage_parcels(met.applyInArrow(_pass_back, from_arrow_schema(_ANSWERS)), "counts")
+    return answers, measured
 
 
 def totals_in(answers: pa.Table) -> np.ndarray:
-    """One block's answers as one array, in the order of its keys."""
-    parts = [unpack(parcel)[0].astype(np.int64) for parcel in answers.sort_by("shard")["totals"]]
+    """The answers to one sender as one array, in the order of its keys."""
+    parts = [unpack(parcel)[0].astype(np.int64) for parcel in answers.sort_by("sender")["totals"]]
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
@@ -128,13 +94,13 @@ def with_answers(
     work: Callable[[int, list[np.ndarray], pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """The rows that ``work`` makes of each block's number, its content and the rows addressed to it."""
+    """The rows that ``work`` makes of each block's number, its content and the rows whose ``stop`` it is."""
 
     def apply(block: pa.Table, addressed: pa.Table) -> pa.Table:
         return work(block["block"][0].as_py(), unpack(block["content"][0]), addressed)
 
     contents = blocks.select("block", "content").groupBy("block")
-    return contents.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    return contents.cogroup(answers.groupBy("stop")).applyInArrow(apply, schema)
 
 
 def total(rows: DataFrame, column: str) -> int:
@@ -142,5 +108,41 @@ def total(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(column)).first()[0] or 0
 
 
-def _pack_as_gaps(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32))
+def _requests(route: Route, hop: int, sender: int, keys: np.ndarray, counts: np.ndarray) -> list[dict]:
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return [
+        {"sender": sender, "stop": stop, "keys": pack(np.diff(keys[own], prepend=np.uint64(0)), counts[own])}
+        for stop, own in route.deal(hop, sender, keys)
+    ]
+
+
+def _add_up(requests: pa.Table, in_order: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, their totals, and for each request the positions of its keys among them."""
+    gaps, counts = zip(*map(unpack, requests["keys"]))
+    codes, keys = pd.factorize(np.concatenate([np.cumsum(part, out=part) for part in gaps]), sort=in_order)
+    totals = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+    return keys, totals, np.split(codes, np.cumsum([len(part) for part in gaps])[:-1])
+
+
+def _answers(stop: int, requests: pa.Table, asked: list[np.ndarray], totals: np.ndarray) -> list[dict]:
+    totals = totals.astype(np.min_scalar_type(totals.max()))
+    return [
+        {"sender": stop, "stop": sender, "totals": pack(totals[own])}
+        for sender, own in zip(requests["sender"].to_pylist(), asked)
+    ]
+
+
+def _pass_on(route: Route, hop: int, stop: int, requests: pa.Table) -> list[dict]:
+    keys, totals, _ = _add_up(requests, in_order=True)
+    return _requests(route, hop, stop, keys, totals)
+
+
+def _answer(measure: Callable[[np.ndarray], int], stop: int, requests: pa.Table) -> list[dict]:
+    _, totals, asked = _add_up(requests, in_order=False)
+    first, *others = _answers(stop, requests, asked, totals)
+    return [first | {"measured": int(measure(totals))}, *others]
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    *_, asked = _add_up(requests, in_order=True)
+    return pa.Table.from_pylist(_answers(requests["stop"][0].as_py(), requests, asked, totals_in(answers)), _ANSWERS)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from riskloom.llm import blocks
 from riskloom.llm.arrays import bounds_of, changes, extend_hash, part_sums, ranges
 from riskloom.llm.automaton import BackoffAutomaton, Grams
+from riskloom.llm.blocks import Layout
+from riskloom.llm.parcels import pack
 from riskloom.llm.texts import numbers, split_words
 
 ORDER = 3
@@ -42,13 +44,7 @@ class _Block(NamedTuple):
     tokens: np.ndarray
 
 
-def score_documents(
-    docs: DataFrame,
-    held_out: Column,
-    order: int = ORDER,
-    block_bytes: int = blocks.BLOCK_BYTES,
-    keys_per_shard: int = blocks.KEYS_PER_SHARD,
-) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, layout: Layout = Layout()) -> DataFrame:
     """Learn from the documents that are not held out, and score all of them.
 
     Tokens are the words with A to Z in lower case, and then one end mark, which is all that a null or empty text has.
@@ -61,13 +57,15 @@ def score_documents(
     if order < 1:
         raise ValueError("The order of a language model is at least one")
     marked = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)), "text")
-    corpus = blocks.stage_blocks(
-        marked.toDF("doc_id", "held_out", "text"), _to_block, "n_tokens long, train_tokens long", block_bytes
-    )
+    marked = marked.toDF("doc_id", "held_out", "text")
+    corpus = blocks.stage_blocks(marked, _to_block, "n_tokens long, train_tokens long", layout)
     n_tokens, train_tokens = blocks.total(corpus, "n_tokens"), blocks.total(corpus, "train_tokens")
-    count = partial(blocks.corpus_counts, corpus, n_keys=n_tokens, keys_per_shard=keys_per_shard)
-    counts = [count(partial(_training_counts, n)).withColumn("length", F.lit(n)) for n in range(1, order + 1)]
-    distinct_tokens = max(blocks.total(counts[0], "measured") - 1, 0)
+    counts, n_distinct = [], {}
+    for length in range(1, order + 1):
+        answers, n_distinct[length] = blocks.corpus_counts(corpus, partial(_training_counts, length), n_tokens, layout)
+        counts.append(answers.withColumn("length", F.lit(length)))
+    # The begin mark is counted, as a context, but is no token.
+    distinct_tokens = max(n_distinct[1] - 1, 0)
     score = partial(_score_block, order, train_tokens, train_tokens + distinct_tokens + 1)
     scores = blocks.with_answers(corpus, reduce(DataFrame.union, counts), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -85,7 +83,7 @@ def _to_block(docs: pa.RecordBatch) -> dict:
     ids = docs["doc_id"]
     block = _Block(numbers(ids.fill_null(0)), numbers(ids.is_null()), held_out, lengths, word_hashes, tokens)
     return {
-        "content": blocks.pack(*block),
+        "content": pack(*block),
         "n_tokens": int((lengths - 1).sum()),
         "train_tokens": int((lengths - 1)[~held_out].sum()),
     }

@@ -26,16 +26,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm import anchors, blocks
 from riskloom.llm.anchors import Stretches
-from riskloom.llm.arrays import bounds_of, changes, owners_of, part_sums, ranges, run_slices, runs
-from riskloom.llm.frames import id_and_text, staged
+from riskloom.llm.arrays import bounds_of, changes, owners_of, part_sums, ranges, runs
+from riskloom.llm.blocks import Layout
+from riskloom.llm.frames import id_and_text
+from riskloom.llm.parcels import Route, at_stops, groups, pack, stage_parcels, unpack_all
 from riskloom.llm.suffix_sort import KEY_BYTES
 from riskloom.llm.texts import numbers
 
 MIN_BYTES = 100
-STRETCHES_PER_SHARD = 2**17
 
-_PARCELS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "stretches": pa.binary(), "settled": pa.binary()})
-_REPEATS = pa.schema({"block": pa.int64(), "repeats": pa.binary()})
+# A stretch with its text takes as much of a shard's memory as this many counted keys do.
+_KEYS_PER_STRETCH = 8
+_STRETCHES_AT_ONCE = 2**17
+_PARCELS = pa.schema({"stop": pa.int64(), "stretches": pa.binary(), "repeats": pa.binary()})
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 
@@ -49,12 +52,18 @@ class _Block(NamedTuple):
     text: np.ndarray
 
 
-def remove_repeats(
-    docs: DataFrame,
-    min_bytes: int = MIN_BYTES,
-    block_bytes: int = blocks.BLOCK_BYTES,
-    stretches_per_shard: int = STRETCHES_PER_SHARD,
-) -> DataFrame:
+class _Freight(NamedTuple):
+    """Stretches away from their blocks. Each lies ``at`` an offset in ``text``, and keeps its ``start`` at home."""
+
+    text: np.ndarray
+    at: np.ndarray
+    homes: np.ndarray
+    doc_ids: np.ndarray
+    checksums: np.ndarray
+    stretches: Stretches
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout()) -> DataFrame:
     """Cut every byte that is covered by a string of ``min_bytes`` bytes which also starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or a smaller offset in the same document. Matches may overlap but never cross
@@ -66,22 +75,26 @@ def remove_repeats(
     """
     if not KEY_BYTES <= min_bytes <= anchors.MAX_LENGTH:
         raise ValueError(f"min_bytes must be between {KEY_BYTES} and {anchors.MAX_LENGTH}")
-    crowded, per_stretch = stretches_per_shard // 2, anchors.windows_per_stretch(min_bytes)
+    per_shard, per_stretch = layout.keys_per_shard // _KEYS_PER_STRETCH, anchors.windows_per_stretch(min_bytes)
+    crowded = per_shard // 2
 
     def to_be_sent(totals: np.ndarray) -> int:
         return totals[totals > 1].sum() + per_stretch * totals[totals > crowded].sum()
 
     ranked = id_and_text(docs).withColumn("checksum", F.crc32("text"))
-    corpus = blocks.stage_blocks(ranked, _to_block, "n_bytes long", block_bytes)
-    n_anchors = blocks.total(corpus, "n_bytes") // per_stretch
-    bucket_sizes = blocks.corpus_counts(corpus, partial(_count_anchors, min_bytes), n_anchors, to_be_sent)
-    n_shards = max(math.ceil(blocks.total(bucket_sizes, "measured") / stretches_per_shard), 1)
-
-    send = partial(_send_stretches, min_bytes, crowded, n_shards)
-    shards = blocks.with_answers(corpus, bucket_sizes, send, from_arrow_schema(_PARCELS)).groupBy("shard")
-    repeats = shards.applyInArrow(lambda parcels: _sort_shard(min_bytes, parcels), from_arrow_schema(_REPEATS))
-    repeats = staged(repeats, "repeats", blocks.PARCEL_STORAGE)
-    cut = blocks.with_answers(corpus, repeats, partial(_cut, min_bytes), _RESULT)
+    corpus = blocks.stage_blocks(ranked, _to_block, "n_bytes long", layout)
+    count, n_anchors = partial(_count_anchors, min_bytes), blocks.total(corpus, "n_bytes") // per_stretch
+    bucket_sizes, n_sent = blocks.corpus_counts(corpus, count, n_anchors, layout, to_be_sent)
+    out, home = (Route.to(n_stops, layout.fan_out) for n_stops in (math.ceil(n_sent / per_shard), corpus.count()))
+
+    send = partial(_send_stretches, min_bytes, crowded, out)
+    parcels = blocks.with_answers(corpus, bucket_sizes, send, from_arrow_schema(_PARCELS))
+    for hop in range(2, out.hops + 1):
+        parcels = at_stops(parcels, partial(_relay_stretches, min_bytes, out, hop), _PARCELS)
+    parcels = at_stops(parcels, partial(_sort_shard, min_bytes, home), _PARCELS)
+    for hop in range(2, home.hops + 1):
+        parcels = at_stops(parcels, partial(_relay_repeats, home, hop), _PARCELS)
+    cut = blocks.with_answers(corpus, stage_parcels(parcels, "repeats"), partial(_cut, min_bytes), _RESULT)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -96,7 +109,7 @@ def _to_block(docs: pa.RecordBatch) -> dict:
         numbers(pc.binary_length(texts)).astype(np.int64),
         np.frombuffer(b"".join(numbers(texts)), np.uint8),
     )
-    return {"content": blocks.pack(*block), "n_bytes": len(block.text)}
+    return {"content": pack(*block), "n_bytes": len(block.text)}
 
 
 def _count_anchors(length: int, content: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,22 +118,23 @@ def _count_anchors(length: int, content: list[np.ndarray]) -> tuple[np.ndarray,
 
 
 def _send_stretches(
-    length: int, crowded: int, n_shards: int, number: int, content: list[np.ndarray], answers: pa.Table
+    length: int, crowded: int, route: Route, number: int, content: list[np.ndarray], answers: pa.Table
 ) -> pa.Table:
     block = _Block(*content)
     stretches = anchors.find_stretches(block.text, block.lengths, length)
     bucket_sizes = blocks.totals_in(answers)[np.unique(stretches.bucket, return_inverse=True)[1]]
     contested, parcels = np.flatnonzero(bucket_sizes > 1), []
-    for first in range(0, len(contested), STRETCHES_PER_SHARD):
-        chosen = contested[first : first + STRETCHES_PER_SHARD]
+    for first in range(0, len(contested), _STRETCHES_AT_ONCE):
+        chosen = contested[first : first + _STRETCHES_AT_ONCE]
         own = stretches.take(chosen)
         is_repeat = anchors.repeated_windows(block.text, own, length)
-        settled = blocks.pack(*_runs_of_repeats(own, is_repeat)[1:])
-        unsettled = _unsettled(block.text, own, is_repeat, bucket_sizes[chosen] > crowded, length)
-        unsettled = unsettled.take(np.argsort(unsettled.bucket))
-        parcels.append({"block": number, "shard": int(own.bucket[0]) % n_shards, "settled": settled})
-        for shard, part in run_slices(blocks.shard_of(unsettled.bucket, n_shards)):
-            parcels.append({"block": number, "shard": shard, "stretches": _wrap(block, unsettled.take(part), length)})
+        # What is settled already rides along to any one shard, and comes home with that shard's findings.
+        settled = pack(*_runs_of_repeats(np.full(len(chosen), number), own, is_repeat))
+        parcels.append({"stop": number % route.width**route.hops, "repeats": settled})
+        sent = _unsettled(block.text, own, is_repeat, bucket_sizes[chosen] > crowded, length)
+        doc = np.searchsorted(np.cumsum(block.lengths), sent.start, "right")
+        origins = np.full(len(doc), number), block.doc_ids[doc], block.checksums[doc]
+        parcels += _load(length, route, 1, number, _Freight(block.text, sent.start, *origins, sent))
     return pa.Table.from_pylist(parcels, _PARCELS)
 
 
@@ -134,52 +148,68 @@ def _unsettled(text: np.ndarray, own: Stretches, is_repeat: np.ndarray, is_crowd
     return Stretches(*map(np.concatenate, zip(whole, single)))
 
 
-def _wrap(block: _Block, stretches: Stretches, length: int) -> bytes:
-    doc = np.searchsorted(np.cumsum(block.lengths), stretches.start, "right")
-    text, ends = memoryview(block.text), stretches.start + stretches.n_windows + length - 1
-    covered = b"".join([text[start:end] for start, end in zip(stretches.start.tolist(), ends.tolist())])
-    return blocks.pack(np.frombuffer(covered, np.uint8), block.doc_ids[doc], block.checksums[doc], *stretches)
-
-
-def _sort_shard(length: int, parcels: pa.Table) -> pa.Table:
-    settled = parcels.select(["block", "settled"]).drop_null().rename_columns(_REPEATS.names).cast(_REPEATS)
-    parcels = parcels.select(["block", "stretches"]).drop_null()
-    if not len(parcels):
-        return settled
-    opened = [blocks.unpack(parcel) for parcel in parcels["stretches"]]
-    senders = np.repeat(parcels["block"].to_numpy(), [len(fields[-1]) for fields in opened])
-    text, doc_ids, checksums, *fields = map(np.concatenate, zip(*opened))
-    at_home = Stretches(*fields)
-    here = at_home._replace(start=bounds_of(at_home.n_windows + length - 1)[:-1])
-    precedence = np.lexsort([at_home.start, senders, checksums, doc_ids])
-    is_repeat = anchors.repeated_windows(text, here.take(precedence), length)
-
-    stretch, starts, sizes = _runs_of_repeats(at_home.take(precedence), is_repeat)
-    senders = senders[precedence][stretch]
-    by_sender = np.argsort(senders, kind="stable")
-    replies = [
-        {"block": block, "repeats": blocks.pack(starts[by_sender[part]], sizes[by_sender[part]])}
-        for block, part in run_slices(senders[by_sender])
-    ]
-    return pa.concat_tables([settled, pa.Table.from_pylist(replies, _REPEATS)])
-
-
-def _runs_of_repeats(stretches: Stretches, is_repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of repeated windows: its stretch, the start of its first window, and its number of windows."""
+def _load(length: int, route: Route, hop: int, sender: int, freight: _Freight) -> list[dict]:
+    text, ends = memoryview(freight.text), freight.at + freight.stretches.n_windows + length - 1
+    fields, parcels = (freight.homes, freight.doc_ids, freight.checksums, *freight.stretches), []
+    for stop, own in route.deal(hop, sender, freight.stretches.bucket):
+        # Stretches of one bucket are alike, and compress best side by side.
+        own = own[np.argsort(freight.stretches.bucket[own])]
+        covered = b"".join([text[start:end] for start, end in zip(freight.at[own].tolist(), ends[own].tolist())])
+        parcel = pack(np.frombuffer(covered, np.uint8), *(field[own] for field in fields))
+        parcels.append({"stop": stop, "stretches": parcel})
+    return parcels
+
+
+def _unload(length: int, parcels: pa.Table) -> _Freight | None:
+    if not (arrays := unpack_all(parcels["stretches"])):
+        return None
+    text, homes, doc_ids, checksums, *fields = arrays
+    stretches = Stretches(*fields)
+    return _Freight(text, bounds_of(stretches.n_windows + length - 1)[:-1], homes, doc_ids, checksums, stretches)
+
+
+def _relay_stretches(length: int, route: Route, hop: int, stop: int, parcels: pa.Table) -> list[dict]:
+    freight, settled = _unload(length, parcels), parcels.select(["stop", "repeats"]).drop_null().to_pylist()
+    return settled + (_load(length, route, hop, stop, freight) if freight else [])
+
+
+def _sort_shard(length: int, home: Route, stop: int, parcels: pa.Table) -> list[dict]:
+    replies = _relay_repeats(home, 1, stop, parcels)
+    if freight := _unload(length, parcels):
+        precedence = np.lexsort([freight.stretches.start, freight.homes, freight.checksums, freight.doc_ids])
+        stretches = freight.stretches.take(precedence)
+        is_repeat = anchors.repeated_windows(freight.text, stretches._replace(start=freight.at[precedence]), length)
+        replies += _send_home(home, 1, stop, *_runs_of_repeats(freight.homes[precedence], stretches, is_repeat))
+    return replies
+
+
+def _runs_of_repeats(homes: np.ndarray, stretches: Stretches, is_repeat: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each run of repeated windows: its block, the start of its first window there, and its number of windows."""
     first_window, begins_run = bounds_of(stretches.n_windows)[:-1], changes(is_repeat)
     begins_run[first_window] = True
     firsts, sizes = runs(begins_run)
     firsts, sizes = firsts[is_repeat[firsts]], sizes[is_repeat[firsts]]
     stretch = np.searchsorted(first_window, firsts, "right") - 1
-    return stretch, (stretches.start[stretch] + firsts - first_window[stretch]).astype(np.int32), sizes.astype(np.int32)
+    starts = stretches.start[stretch] + firsts - first_window[stretch]
+    return homes[stretch], starts.astype(np.int32), sizes.astype(np.int32)
+
+
+def _send_home(route: Route, hop: int, sender: int, homes: np.ndarray, *fields: np.ndarray) -> list[dict]:
+    dealt = groups(homes) if hop == route.hops else route.deal(hop, sender, homes.view(np.uint64))
+    return [{"stop": stop, "repeats": pack(*(field[own] for field in (homes, *fields)))} for stop, own in dealt]
+
+
+def _relay_repeats(route: Route, hop: int, stop: int, parcels: pa.Table) -> list[dict]:
+    repeats = unpack_all(parcels["repeats"])
+    return _send_home(route, hop, stop, *repeats) if repeats else []
 
 
 def _cut(length: int, _number: int, content: list[np.ndarray], replies: pa.Table) -> pa.Table:
     block = _Block(*content)
     doc_starts = bounds_of(block.lengths)
-    starts, sizes = np.concatenate([np.zeros((2, 0), np.int64), *map(blocks.unpack, replies["repeats"])], 1)
+    _, starts, sizes = unpack_all(replies["repeats"]) or np.zeros((3, 0), np.int32)
     # Runs of windows never share a window, so their starts and their ends are in the same order.
-    starts, ends = np.sort(starts), np.sort(starts + sizes + length - 1)
+    starts, ends = np.sort([starts, starts + sizes + length - 1]).astype(np.int64)
     doc = np.searchsorted(doc_starts, starts, "right") - 1
     firsts, merged = runs(changes(doc) | (starts > np.roll(ends, 1)))
     doc, starts, ends = doc[firsts], starts[firsts], ends[firsts + merged - 1]

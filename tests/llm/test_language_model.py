@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import jobs
 from riskloom.llm.automaton import PRIOR_GROWTH, PRIOR_MASS
+from riskloom.llm.blocks import Layout
 from riskloom.llm.language_model import score_documents
 from tests.llm.corpora import Doc, bag, with_clashing_columns, words_of
 
@@ -37,8 +38,8 @@ class PlainModel:
         return sum(math.log10(self.probability(tokens[max(end - order, 0) : end])) for end in range(2, len(tokens) + 1))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_the_sharded_automaton_scores_as_the_formula_does(corpus, odd_docs, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 100), (3, 2), (4, 100)])
+def test_the_sharded_automaton_scores_as_the_formula_does(corpus, odd_docs, order, fan_out):
     def is_held_out(doc):
         return doc.doc_id is not None and doc.doc_id % 4 == 0
 
@@ -50,7 +51,7 @@ def test_the_sharded_automaton_scores_as_the_formula_does(corpus, odd_docs, orde
         for tokens in [model.tokens(doc.text)[1:]]
     ]
     docs = with_clashing_columns(corpus(odd_docs), "score", "block", "held_out")
-    scores = score_documents(docs, F.col("doc_id") % 4 == 0, order, block_bytes=20_000, keys_per_shard=7000)
+    scores = score_documents(docs, F.col("doc_id") % 4 == 0, order, Layout(20_000, 7000, fan_out))
     found = sorted(map(tuple, scores.drop("perplexity").collect()), key=lambda row: str(row[:4]))
     for row, wanted in zip(found, sorted(expected, key=lambda row: str(row[:4])), strict=True):
         assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm.blocks import Layout
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import Doc, bag, prose, with_clashing_columns
@@ -42,7 +43,7 @@ def test_deep_shallow_sorting_gives_the_suffix_array(pieces, depth):
     assert is_new.tolist() == [this != before for this, before in zip(prefixes, [None, *prefixes])]
 
 
-@pytest.mark.parametrize("layout", [{}, {"block_bytes": 9000, "stretches_per_shard": 40}], ids=["whole", "crowded"])
+@pytest.mark.parametrize("layout", [Layout(), Layout(9000, 320, fan_out=12)], ids=["whole", "crowded and relayed"])
 def test_cuts_match_brute_force(corpus, odd_docs, layout):
     rng = random.Random(3)
     passage, line = prose(rng, 70), "A line of some seventy bytes that stands in a great many documents here."
@@ -53,14 +54,14 @@ def test_cuts_match_brute_force(corpus, odd_docs, layout):
         Doc(3000, "a" * 40_000),
         *(Doc(3001 + n, "b" * size) for n, size in enumerate([99, 99, 100, 100, 101])),
     ]
-    cut = remove_repeats(with_clashing_columns(corpus(docs), "kept", "checksum", "block"), **layout)
+    cut = remove_repeats(with_clashing_columns(corpus(docs), "kept", "checksum", "block"), layout=layout)
     assert outcomes(cut) == Counter(cut_by_brute_force(docs, 100))
 
 
 def test_short_strings_over_a_tiny_alphabet(corpus):
     rng = random.Random(4)
     docs = [Doc(n, "".join(rng.choices("aé", k=rng.randint(0, 120)))) for n in range(80)]
-    assert outcomes(remove_repeats(corpus(docs), 19, block_bytes=3000)) == Counter(cut_by_brute_force(docs, 19))
+    assert outcomes(remove_repeats(corpus(docs), 19, Layout(3000))) == Counter(cut_by_brute_force(docs, 19))
 
 
 def test_a_cut_inside_a_character_leaves_valid_text(corpus):
