@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, docs
     manifest = {
         "end_id": vocabulary.end_id,
         "block_ids": simple8b.BLOCK_IDS,
-        "shard_starts": bounds_of(_shard_sizes(spark, folder, n_shards)).tolist(),
+        "shard_starts": bounds_of(_shard_sizes(spark, folder)).tolist(),
     }
     write_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
 
@@ -134,11 +134,11 @@ def _frames_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Frame]:
             yield from read_frames(memoryview(content.as_buffer()))
 
 
-def _shard_sizes(spark: SparkSession, folder: str, n_shards: int) -> np.ndarray:
+def _shard_sizes(spark: SparkSession, folder: str) -> np.ndarray:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in _frames_in(batches):
             yield pa.record_batch({"shard": [frame.shard], "n_ids": [frame.lengths.sum()]})
 
     frames = _files(spark, folder).mapInArrow(measure, "shard long, n_ids long")
     totals = dict(frames.groupBy("shard").sum("n_ids").collect())
-    return np.array([totals.get(shard, 0) for shard in range(n_shards)])
+    return np.array([totals.get(shard, 0) for shard in range(max(totals, default=-1) + 1)], np.int64)
