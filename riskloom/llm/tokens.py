@@ -1,6 +1,7 @@
 """Turning texts into token ids inside a task."""
 
 import os
+import string
 from array import array
 from dataclasses import dataclass
 from itertools import islice
@@ -8,7 +9,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from riskloom.llm.arrays import bounds_of, part_sums, ranges
 from riskloom.llm.texts import Words, numbers, split_words
@@ -17,15 +18,17 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096
-_LETTER_BEFORE_PUNCTUATION = r"([A-Za-z])([.,;:!?#$%&*]+)$"
+# Latin-1 letters, which every Unicode version classifies and folds alike, and the punctuation that often follows them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?#$%&*"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``by_word`` only if the tokenizer folds case, drops white space and encodes each run of letters on its own.
-    Every distinct word is then encoded once per task, which is several times faster.
+    Set ``by_word`` only for byte-level BPE that folds case, drops white space and encodes each run of letters on its
+    own. Every distinct word is then encoded once per task, which is several times faster.
     """
 
     path: str
@@ -54,27 +57,26 @@ class Encoder:
         """The ids of all texts in order, each text closed by the end id, and the number of ids of each text."""
         if self._vocabulary.by_word:
             words = split_words(texts)
-            parts = split_words(pc.replace_substring_regex(words.vocabulary, _LETTER_BEFORE_PUNCTUATION, r"\1 \2"))
-            folded = pc.if_else(pc.ascii_is_alpha(parts.vocabulary), pc.ascii_lower(parts.vocabulary), parts.vocabulary)
-            ids, lengths = _spell_out(words, *_spell_out(parts, *_concatenate(self._recall(numbers(folded).tolist()))))
+            parts = _plain_parts(words.vocabulary)
+            ids, lengths = _spell_out(words, *_spell_out(parts, *_concatenate(self._recall(parts.vocabulary))))
         else:
             ids, lengths = _concatenate(self._tokenize(numbers(texts.fill_null("")).tolist(), 1))
         return np.insert(ids, np.cumsum(lengths), self._vocabulary.end_id), lengths + 1
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, encoded) if ids is None]
-        # Plain letters need no normalizing and no splitting, which take most of the tokenizer's time.
-        merge = self._tokenizer.model.tokenize
-        learned = {
-            word: array("I", [token.id for token in merge(word)]).tobytes()
-            for word in unknown
-            if word.isascii() and word.isalpha()
-        }
-        others = [word for word in unknown if word not in learned]
-        learned.update(zip(others, self._tokenize(others, _WORDS_PER_CALL)))
-        self._known.update(islice(learned.items(), _REMEMBERED_WORDS - len(self._known)))
-        return [learned[word] if ids is None else ids for word, ids in zip(words, encoded)]
+    def _recall(self, words: pa.Array) -> list[bytes]:
+        spellings, is_letters = numbers(words), numbers(pc.equal(pc.utf8_ltrim(words, _LETTERS), ""))
+        encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
+        is_new = np.equal(encoded, None)
+        encoded[is_new & is_letters] = self._merge(spellings[is_new & is_letters].tolist())
+        encoded[is_new & ~is_letters] = self._tokenize(spellings[is_new & ~is_letters].tolist(), _WORDS_PER_CALL)
+        self._known.update(islice(zip(spellings[is_new], encoded[is_new]), _REMEMBERED_WORDS - len(self._known)))
+        return encoded.tolist()
+
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Runs of small letters go straight to the model. Normalizing and splitting would take most of the time."""
+        as_bytes, tokenize = normalizers.ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        spelled = as_bytes(" ".join(words)).split(as_bytes(" ")) if words else []
+        return [array("I", [token.id for token in tokenize(word)]).tobytes() for word in spelled]
 
     def _tokenize(self, texts: list[str], per_call: int) -> list[bytes]:
         return [
@@ -91,6 +93,14 @@ def id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+def _plain_parts(words: pa.Array) -> Words:
+    """Each ordinary word as its letters in lower case and its closing punctuation; any other word as it is."""
+    words = words.cast(pa.string())
+    letters, rest = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+    is_ordinary = pc.equal(pc.ascii_ltrim(rest, _PUNCTUATION), "")
+    return split_words(pc.if_else(is_ordinary, pc.binary_join_element_wise(pc.utf8_lower(letters), rest, " "), words))
+
+
 def _concatenate(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     return np.frombuffer(b"".join(encoded), np.uint32), sizes // ID_TYPE.itemsize

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from riskloom.llm import simple8b
 from riskloom.llm.jobs import word_vocabulary
 from riskloom.llm.token_files import read_frames, read_token_files, write_token_files
-from riskloom.llm.tokens import Vocabulary
+from riskloom.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import with_clashing_columns
 
 RUNS_OF_IDS = st.lists(st.tuples(st.integers(0, 32), st.integers(-2, 0), st.integers(1, 300)), max_size=12)
@@ -33,6 +34,17 @@ def test_selectors_take_as_many_ids_as_fit():
     assert len(coded.words) == 1 and coded.escapes.tolist() == [4_000_000_000]
 
 
+def test_encoding_word_by_word_changes_no_id():
+    rng, vocabulary = np.random.default_rng(0), word_vocabulary(0)
+    pieces = [*map(chr, range(1, 0x180)), *" .,!aZé\n" * 30]
+    pieces += ["'s", "'LL", "\u0301", "ΟΣ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choice(pieces, rng.integers(40))) for _ in range(3000)]
+    encodings = Tokenizer.from_file(vocabulary.path).encode_batch(texts, add_special_tokens=False)
+    encoder = Encoder(vocabulary, vocabulary.definition())
+    for _ in ("new words", "remembered words"):
+        assert encoder.encode(pa.array(texts))[0].tolist() == [n for one in encodings for n in (*one.ids, 0)]
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_files_hold_what_the_tokenizer_gives_in_id_order(spark, corpus, odd_docs, tmp_path, by_word):
     byte_level = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50256)
