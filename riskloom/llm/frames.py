@@ -29,7 +29,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Rows with the same id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Typed as it reads back from Parquet. A join would otherwise cast it, and shuffle again for that.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def spare_name(hint: str) -> str:
