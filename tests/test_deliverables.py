@@ -86,9 +86,12 @@ def test_imputation_resumes_after_a_stop_but_not_on_other_input(spark, tiny_dir,
     assert cohorts.cohort_imputed_applications(spark, small_dir, store.folder).count() == 1200
 
 
-def test_block_shapes_are_counted_without_another_pass(spark, tiny_dir, store, monkeypatch):
-    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a table was scanned to count it"))
+def test_blocks_are_counted_without_another_scan(spark, tiny_dir, store, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: plans.append(physical_plan(rows)) or count(rows))
     matrix.feature_matrix(spark, tiny_dir, store.folder)
+    assert len(plans) == 7 and not any("FileScan" in plan or "Exchange" in plan for plan in plans)
     shapes = store.read_report("block_shapes")
     for block, name in (("bureau", "bureau"), ("installments", "installments_payments")):
         assert shapes[block]["rows"] == pd.read_parquet(f"{tiny_dir}/{name}.parquet").sk_id_curr.nunique()
