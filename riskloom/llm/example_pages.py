@@ -1,8 +1,8 @@
 """A small labelled table of made-up pages, for training the block classifier where no labelled crawl is at hand.
 
 The pages come in the styles found on the web: with semantic elements, with telling class names, with a bare main
-column, and with no hints at all. The classifier never sees words, so one stands for all article text and one for the
-rest.
+column, with only a headline to go by, and with no hints at all. The classifier never sees words, so one stands for all
+article text and one for the rest.
 """
 
 import random
@@ -35,14 +35,15 @@ _STYLES = (
     },
     {"article": "article", "comments": "section"},
     {"menu": "nav", "advert": "aside", "article": 'div id="content"', "comments": "section", "footer": "footer"},
-    {"menu": "nav", "advert": 'div class="ad"', "comments": 'div class="comments"', "footer": "footer"},
+    {"headline": "h2", "menu": "nav", "advert": 'div class="ad"', "comments": 'div id="comments"', "footer": "footer"},
     {},
+    {"headline": "h2"},
 )
 
 
-def example_pages(spark: SparkSession, pages_per_style: int = 40) -> DataFrame:
-    """Rows of ``html`` and the ``main_text`` that should be extracted from it. They are the same on every call."""
-    rng = random.Random(0)
+def example_pages(spark: SparkSession, pages_per_style: int = 160, seed: int = 0) -> DataFrame:
+    """Rows of ``html`` and the ``main_text`` that should be extracted from it. A seed always gives the same rows."""
+    rng = random.Random(seed)
     pages = [_page(rng, style) for style in _STYLES for _ in range(pages_per_style)]
     return small_table(spark, pages, "html string, main_text string")
 
@@ -55,16 +56,20 @@ def _page(rng: random.Random, style: dict[str, str]) -> tuple[str, str]:
     def filler(least: int, most: int) -> str:
         return "other " * rng.randint(least, most)
 
+    def few() -> int:
+        return rng.randint(1, rng.choice((2, 12, 12)))
+
     def links(most_words: int) -> str:
         items = "".join(f'<li><a href="/">{filler(1, most_words)}</a>' for _ in range(rng.randint(3, 7)))
         return f"<ul>{items}</ul>"
 
     is_marked = "article" in style
-    lengths = [rng.randint(1, 12) if rng.random() < 0.3 else rng.randint(20, 150) for _ in range(rng.randint(1, 12))]
+    short_share = rng.choice((0.1, 0.4, 1.0 if is_marked else 0.4))
+    lengths = [few() if rng.random() < short_share else rng.randint(20, 150) for _ in range(few())]
     if not is_marked:
         lengths[0], lengths[-1] = rng.randint(20, 150), rng.randint(20, 150)
-    headline = rng.randint(1, 12)
-    body = [f"<h1>{'story ' * headline}</h1>"]
+    headline, heading = few() * (rng.random() < 0.85), style.get("headline", "h1")
+    body = [f"<{heading}>{'story ' * headline}</{heading}>"]
     for length in lengths:
         linked = round(length * rng.uniform(0, 0.8 if is_marked else 0.3) - 0.5) if rng.random() < 0.3 else 0
         body.append(f'<p>{"story " * (length - linked)}<a href="/">{"story " * linked}</a></p>')
@@ -72,13 +77,13 @@ def _page(rng: random.Random, style: dict[str, str]) -> tuple[str, str]:
     body.append(part("links", links(8), 0.2))
     comments = "".join(f"<p>{filler(3, 120)}</p>" for _ in range(rng.randint(1, 5)))
     column = part("article", "".join(body)) + part("comments", comments, 0.6 * ("comments" in style))
-    parts = [
+    top = [
         part("header", filler(1, 6), 0.7),
         part("notice", filler(5, 60 if is_marked else 16), 0.4),
         part("menu", links(2)),
         part("advert", filler(2, 16), 0.6),
-        part("column", column),
-        part("sidebar", f"<h3>{filler(1, 3)}</h3>{links(8)}", 0.7),
-        part("footer", filler(3, 16)),
     ]
-    return f"<html><body>{''.join(parts)}</body></html>", " ".join(["story"] * (headline + sum(lengths)))
+    bottom = [part("sidebar", f"<h3>{filler(1, 3)}</h3>{links(8)}", 0.7), part("footer", filler(3, 16))]
+    # Some pages begin or end with the article, or the tree would learn that the first and last blocks never count.
+    top, bottom = ("".join(parts) * (rng.random() < 0.75) for parts in (top, bottom))
+    return f"<html><body>{top}{part('column', column)}{bottom}</body></html>", "story " * (headline + sum(lengths))

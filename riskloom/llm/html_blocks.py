@@ -40,9 +40,10 @@ _CLOSED_BY_SIBLING = {
 # Elements, and words in classes, ids and roles, by which pages commonly name their parts.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu menubar modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply respond share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
@@ -50,11 +51,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _MAIN_RANK, _ARTICLE_RANK = 1, 2
 
+# Headings that open the readers' part of a page, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|commentaires?|kommentare?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (responses?|repl(y|ies))|(leave|post|add) a (comment|reply)",
+    re.IGNORECASE,
+)
+# The element around the headline is taken for the article once it holds this share of the page's prose.
+_ARTICLE_SHARE = 1 / 3
+
 
 class Place(NamedTuple):
     """What the enclosing elements say about a piece of text. Furniture is whatever surrounds an article."""
 
-    is_heading: bool = False
+    heading: str = ""
     furniture_depth: int = 0
     content_rank: int = 0
     in_link: bool = False
@@ -62,18 +72,23 @@ class Place(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with white space collapsed."""
+    """Text between two block-level tags, with white space collapsed.
+
+    ``shared_depth`` counts the block-level elements that hold both this block and the one before it.
+    """
 
     text: str
     n_words: int
     link_density: float
     place: Place
+    shared_depth: int
 
 
 class _Open(NamedTuple):
     tag: str
     place: Place
     block_tag: str
+    depth: int
 
 
 def flatten(html: str) -> list[Block]:
@@ -90,26 +105,61 @@ def describe(blocks: list[Block]) -> np.ndarray:
     places = [block.place for block in blocks]
     # Some sites wrap the whole page in a form, or in a division named after its sidebar. That is no furniture.
     depths = {place.furniture_depth for place in places}
-    wrapping = min(depths) if any(place.is_heading or place.content_rank for place in places) else 0
+    wrapping = min(depths) if any(place.heading or place.content_rank for place in places) else 0
     best_rank = max((place.content_rank for place in places if place.furniture_depth == wrapping), default=0)
+    candidates = [place.furniture_depth == wrapping and place.content_rank == best_rank for place in places]
+    article = range(len(blocks)) if best_rank == _ARTICLE_RANK else _around_headline(blocks, candidates)
+    article = _before_comments(blocks, candidates, article)
+    outranked = (place.content_rank < best_rank or at not in article for at, place in enumerate(places))
     hints = [
-        (place.is_heading, place.furniture_depth > wrapping, place.content_rank, place.content_rank < best_rank)
-        for place in places
+        (bool(place.heading), place.furniture_depth > wrapping, place.content_rank, is_outranked)
+        for place, is_outranked in zip(places, outranked)
     ]
     shapes = [(0, 0), *((block.n_words, block.link_density) for block in blocks), (0, 0)]
     rows = [(*own, *before, *after, *hint) for before, own, after, hint in zip(shapes, shapes[1:], shapes[2:], hints)]
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _around_headline(blocks: list[Block], candidates: list[bool]) -> range:
+    """The blocks of the smallest element with the headline and enough prose; all, unless there is just one headline."""
+    prose = np.array([block.n_words * (1 - block.link_density) for block in blocks]) * candidates
+    headlines = [at for at, block in enumerate(blocks) if block.place.heading == "h1" and prose[at]]
+    if len(headlines) != 1:
+        return range(len(blocks))
+    (headline,), depths = headlines, np.array([block.shared_depth for block in blocks])
+    before, after = np.minimum.accumulate(depths[headline:0:-1])[::-1], np.minimum.accumulate(depths[headline + 1 :])
+    closeness = np.concatenate([before, [depths.max() + 1], after])
+    prose[headline] = 0
+    if not prose.any():
+        return range(len(blocks))
+    held_at_depth = np.cumsum(np.bincount(closeness, prose)[::-1])[::-1]
+    inside = np.flatnonzero(closeness >= np.flatnonzero(held_at_depth >= _ARTICLE_SHARE * prose.sum())[-1])
+    return range(inside[0], inside[-1] + 1)
+
+
+def _before_comments(blocks: list[Block], candidates: list[bool], article: range) -> range:
+    """The article up to the first heading that announces comments and follows some of its prose."""
+    has_begun = False
+    for at in article:
+        block = blocks[at]
+        if not candidates[at] or block.link_density == 1:
+            continue
+        if has_begun and block.place.heading and _COMMENTS_HEADING.fullmatch(block.text):
+            return range(article.start, at)
+        has_begun |= not block.place.heading
+    return article
+
+
 class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Open("", Place(), "")]
+        self._open = [_Open("", Place(), "", 0)]
         self._n_open = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
         self._place = Place()
+        self._shared_depth = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -124,7 +174,9 @@ class _Flattener(HTMLParser):
         if tag not in _VOID:
             outer = self._open[-1]
             place = _enter(outer.place, tag, dict(attrs))
-            self._open.append(_Open(tag, place, tag if tag in _BLOCKS else outer.block_tag))
+            # Sections divide one text; they do not set texts apart.
+            depth = outer.depth + (tag in _BLOCKS and tag != "section")
+            self._open.append(_Open(tag, place, tag if tag in _BLOCKS else outer.block_tag, depth))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -133,6 +185,7 @@ class _Flattener(HTMLParser):
         wanted = self._n_open[tag] - 1
         while self._n_open[tag] > wanted >= 0:
             self._n_open[self._open.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def handle_data(self, data):
         place = self._open[-1].place
@@ -153,7 +206,9 @@ class _Flattener(HTMLParser):
     def _end_block(self):
         if words := "".join(self._texts).split():
             text = " ".join(words)
-            self.blocks.append(Block(text, len(words), self._link_chars / (len(text) - len(words) + 1), self._place))
+            link_density = self._link_chars / (len(text) - len(words) + 1)
+            self.blocks.append(Block(text, len(words), link_density, self._place, self._shared_depth))
+            self._shared_depth = self._open[-1].depth
         self._texts, self._link_chars = [], 0
 
 
@@ -174,7 +229,7 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
         is_furniture = tag in _FURNITURE_TAGS
     is_furniture |= bool(names & _FURNITURE_WORDS)
     return Place(
-        is_heading=tag in _HEADINGS or (outer.is_heading and tag not in _BLOCKS),
+        heading=tag if tag in _HEADINGS else "" if tag in _BLOCKS else outer.heading,
         furniture_depth=0 if tag == "main" else outer.furniture_depth + is_furniture,
         content_rank=rank,
         in_link=outer.in_link or (tag == "a" and "href" in attributes),

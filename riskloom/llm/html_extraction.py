@@ -20,7 +20,7 @@ from riskloom.llm.texts import per_text
 from riskloom.sources.folders import new_folder
 
 MAX_TRAINING_PAGES = 2000
-MAX_DEPTH = 8
+MAX_DEPTH = 12
 
 
 class BlockTree(NamedTuple):

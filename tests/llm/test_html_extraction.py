@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from riskloom.llm.example_pages import example_pages
-from riskloom.llm.html_blocks import describe, flatten
-from riskloom.llm.html_extraction import extract_main_text, train_block_tree
+from riskloom.llm.html_blocks import FEATURES, describe, flatten
+from riskloom.llm.html_extraction import extract_main_text, label_blocks, train_block_tree
 from riskloom.sources.tables import read_table
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
@@ -27,12 +27,24 @@ LAYOUTS = {
     "one big form": f"""<form><div id="menu">{LINKS}</div><div id="story">{STORY}</div><form>{OTHER}</form></form>""",
     "bare table": f"""<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><ul>{LINKS}</ul></table>
         <div>Copyright 1999 by us</div>""",
+    "meaningless classes": f"""<div class="x1">{OTHER}</div><div class="x2"><ul>{LINKS}</ul></div><div class="x3">
+        <div class="x4">{STORY}</div><div class="x5"><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div>""",
+    "headline apart from its text": f"""<div><div><h1>Big news</h1></div>
+        <div><p>{FIRST}<p>Indeed.<p>{SECOND}</div></div><div>{OTHER}</div>""",
+    "sections": f"""<div><section><h1>Big news</h1><p>{FIRST}</section><section><p>Indeed.<p>{SECOND}</section></div>
+        <div>{OTHER}</div>""",
+    "comments under a heading": f"""<ul>{LINKS}</ul>{STORY}<h3>5 Comments</h3>{f"<p>{OTHER}" * 5}""",
+    "comments inside the article": f"""<article>{STORY}<h2>Kommentare (1)</h2><p>{OTHER}</article>""",
+    "comments announced in a sidebar": f"""<article><h1>Big news</h1><p>{FIRST}<aside><h3>Comments</h3>{OTHER}</aside>
+        <p>Indeed.<p>{SECOND}</article>""",
+    "no hints at all": f"""<ul>{LINKS}</ul>{STORY.replace("h1", "h2")}<ul>{LINKS}</ul><p>Copyright 1999 by us""",
 }
 
 
-@pytest.fixture(scope="module")
-def tree(spark):
-    return train_block_tree(example_pages(spark))
+@pytest.fixture(scope="module", params=[0, 1])
+def tree(spark, request):
+    """Trees from different draws of the training pages, so that no result rests on a lucky one."""
+    return train_block_tree(example_pages(spark, seed=request.param))
 
 
 def test_blocks_know_their_own_and_their_neighbours_words_and_links():
@@ -48,6 +60,11 @@ def test_layouts_that_were_not_trained_on(tree, layout):
     assert kept == ["Big news", FIRST, "Indeed.", SECOND]
 
 
+def test_accuracy_on_held_out_pages(spark, tree):
+    blocks = label_blocks(example_pages(spark, pages_per_style=30, seed=99)).toPandas()
+    assert (tree.classify(blocks[list(FEATURES)].to_numpy()) == blocks["label"]).mean() > 0.99
+
+
 def test_articles_of_stored_pages_come_out_whole(spark, tree, small_dir):
     for page in extract_main_text(read_table(spark, small_dir, "pages"), tree).collect():
         article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
