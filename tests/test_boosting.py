@@ -91,6 +91,14 @@ def test_leaf_values_are_penalized_newton_steps_from_the_round_before(fits, data
         margin = margin + step
 
 
+def test_penalized_trees_are_one_stage_that_scores_alike_when_loaded(fits, rows, tmp_path):
+    fit = fits["penalized"]
+    assert [stage.getNumTrees for stage in fit.ensemble.stages] == [RUNS["penalized"].settings.rounds]
+    fit.model.save(str(tmp_path / "model"))
+    before, after = (model.transform(rows) for model in (fit.model, PipelineModel.load(str(tmp_path / "model"))))
+    assert dict(before.select("id", "score").collect()) == dict(after.select("id", "score").collect())
+
+
 @pytest.mark.parametrize("name", ["plain", "penalized"])
 def test_curve_holds_the_exact_metrics_of_every_round(fits, data, rows, name):
     fit = fits[name]
