@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
 from riskloom.models.boosting import Run, boost
-from riskloom.models.curves import stopping_point
+from riskloom.models.curves import measure_rounds, stopping_point
 from riskloom.models.search import Range, next_trial
 from riskloom.models.settings import BoostingSettings
 from riskloom.models.vectors import GAP, TrainingTable
@@ -109,6 +109,16 @@ def test_curve_holds_the_exact_metrics_of_every_round(fits, data, rows, name):
             assert line[f"{split}_log_loss"] == pytest.approx(np.logaddexp(0, (1 - 2 * labels) * margin[ours]).mean())
 
 
+def test_curve_is_exact_over_many_ranges_without_a_row_per_round(spark, fits, rows, rows_per_task, monkeypatch):
+    fit, plans, collect = fits["plain"], [], type(rows).collect
+    marked = rows.selectExpr("*", "y AS label", "IF(fold = 0, 'valid', 'train') AS split")
+    monkeypatch.setattr(type(rows), "collect", lambda frame: plans.append(physical_plan(frame)) or collect(frame))
+    rows_per_task(100)
+    curve = measure_rounds(fit.vectorizer.transform(marked), fit.ensemble, [5, 2], ("train", "valid"))
+    assert curve == {round_no: pytest.approx(fit.curve[round_no], rel=1e-12) for round_no in (2, 5)}
+    assert plans and not any("posexplode" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("name", ["plain", "penalized"])
 def test_model_finds_the_planted_signal_and_learns_from_gaps(fits, name):
     counts = fits[name].split_counts()
