@@ -206,3 +206,16 @@ def test_search_stays_in_range_never_repeats_and_closes_in_on_the_best():
     assert len({tuple(trial.values()) for trial in tried}) == 15
     assert all(1e-4 <= trial["rate"] <= 1 and trial["depth"] in range(11) for trial in tried)
     assert max(scores) > -0.05 and max(scores[5:]) > max(scores[:5])
+
+
+def test_penalized_models_share_their_checkpoints_and_equal_those_grown_alone(rows, monkeypatch):
+    table = TrainingTable(rows, "id", "y", FEATURES)
+    runs = [Run(replace(SETTINGS, rounds=4, l2=1.0 + n, positive_weight=1.0 + n), n % 3) for n in range(5)]
+    runs.insert(0, Run(replace(SETTINGS, rounds=2, l1=3.0)))
+    kept, keep = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame: kept.append(frame) or keep(frame))
+    together = boost(table, runs)
+    assert len(kept) == 4
+    for position in (0, 5):
+        (alone,) = boost(table, [runs[position]])
+        assert is_close(together[position].ensemble.leaf_values, alone.ensemble.leaf_values)
