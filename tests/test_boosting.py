@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
-from riskloom.models.boosting import Run, boost
+from riskloom.models.boosting import Booster, Run, boost
 from riskloom.models.curves import measure_rounds, stopping_point
 from riskloom.models.search import Range, next_trial
 from riskloom.models.settings import BoostingSettings
@@ -219,3 +219,19 @@ def test_penalized_models_share_their_checkpoints_and_equal_those_grown_alone(ro
     for position in (0, 5):
         (alone,) = boost(table, [runs[position]])
         assert is_close(together[position].ensemble.leaf_values, alone.ensemble.leaf_values)
+
+
+def test_many_rows_reach_the_same_stop_without_starting_over(fits, rows, monkeypatch):
+    restarted, budgets, fit_once = fits["patient"], [], Booster.fit
+    monkeypatch.setattr("riskloom.models.boosting._ROWS_FOR_SHORTEST_BUDGET", 2000 / (len(restarted.curve) / 3) ** 4)
+    monkeypatch.setattr(Booster, "fit", lambda self, on: budgets.append(self.getMaxIter()) or fit_once(self, on))
+    (fit,) = boost(TrainingTable(rows, "id", "y", FEATURES), [RUNS["patient"]])
+    assert len(budgets) == 1 and fit.best_round == restarted.best_round
+    assert fit.curve == {round_no: pytest.approx(line, rel=1e-12) for round_no, line in restarted.curve.items()}
+
+
+@pytest.mark.parametrize(("n_fits", "expected"), [(1, 8), (2, 4), (10, 3)])
+def test_fits_side_by_side_divide_the_tasks_of_one(rows, monkeypatch, n_fits, expected):
+    monkeypatch.setattr("riskloom.models.vectors._CELLS_IN_ONE_PARTITION", 200)
+    table = TrainingTable(rows, "id", "y", FEATURES, n_fits)
+    assert (table.rows.rdd.getNumPartitions(), table.rows.count()) == (expected, 3000)
