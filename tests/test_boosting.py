@@ -12,6 +12,7 @@ from riskloom.models.boosting import Booster, Run, boost
 from riskloom.models.curves import measure_rounds, stopping_point
 from riskloom.models.search import Range, next_trial
 from riskloom.models.settings import BoostingSettings
+from riskloom.models.trees import describe_trees
 from riskloom.models.vectors import GAP, TrainingTable
 from tests.helpers import is_close, pairwise_auc, physical_plan
 
@@ -235,3 +236,16 @@ def test_fits_side_by_side_divide_the_tasks_of_one(rows, monkeypatch, n_fits, ex
     monkeypatch.setattr("riskloom.models.vectors._CELLS_IN_ONE_PARTITION", 200)
     table = TrainingTable(rows, "id", "y", FEATURES, n_fits)
     assert (table.rows.rdd.getNumPartitions(), table.rows.count()) == (expected, 3000)
+
+
+def test_a_fit_leaves_the_picklers_of_other_threads_alone(rows, monkeypatch):
+    pickled = property(lambda _: pytest.fail("The weights were fetched through MLlib's picklers"))
+    monkeypatch.setattr("pyspark.ml.classification.GBTClassificationModel.treeWeights", pickled)
+    (fit,) = boost(TrainingTable(rows, "id", "y", FEATURES), [Run(replace(SETTINGS, rounds=2))])
+    assert len(fit.ensemble.leaf_values) == 2
+
+
+def test_a_model_that_is_read_back_with_trees_missing_is_refused(rows, monkeypatch):
+    monkeypatch.setattr("riskloom.models.boosting.describe_trees", lambda *model: describe_trees(*model)[:-1])
+    with pytest.raises(ValueError, match="shorter"):
+        boost(TrainingTable(rows, "id", "y", FEATURES), [Run(replace(SETTINGS, rounds=2))])
